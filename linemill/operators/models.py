@@ -72,9 +72,9 @@ def next_day_forecast(hourly: DataFrame) -> DataFrame:
     model = Pipeline(stages=[formula, LinearRegression(regParam=1e-3, elasticNetParam=0.0)]).fit(train)
 
     provinces = hourly.select("province_id").distinct()
-    future_hours = F.transform(
-        F.sequence(F.lit(0), F.lit(23)), lambda h: (last_day + 1) * day_ms + h * HOUR_MS)
-    future = provinces.select("province_id", F.explode(future_hours).cast("bigint").alias("hour_ms"))
+    future = provinces.select("province_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h"))
+    future = future.select(
+        "province_id", ((last_day + 1) * day_ms + F.col("_h") * HOUR_MS).cast("bigint").alias("hour_ms"))
     future = features(future).withColumn("y", F.lit(0.0)).withColumn("sum_flow", F.lit(0).cast("bigint"))
     pred = model.transform(future)
     return pred.groupBy("province_id").agg(
