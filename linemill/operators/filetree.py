@@ -12,6 +12,7 @@ import gzip
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from linemill.operators.ordering import top_k
@@ -102,7 +103,7 @@ def _decode(content: bytes, gz: bool) -> str:
     return raw.decode("utf-8", errors="replace")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def decode_text(content: pd.Series, gz: pd.Series) -> pd.Series:
     """Bytes to text: gunzip when flagged, then UTF-8 with U+FFFD per ill-formed
     maximal subpart."""
