@@ -29,11 +29,11 @@ def ingest_files(files: DataFrame, dst: str) -> DataFrame:
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Data files under ``root`` as ``(path, modified_at, content)`` with paths made
-    relative to ``root``. Spark's file listing leaves out names starting with ``_``
-    or ``.``."""
+    relative to ``root``. Spark's file listing leaves out empty files and names
+    starting with ``_`` or ``.``; a stored table keeps those."""
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     base = raw.select(F.col("path"), F.col("modificationTime").alias("modified_at"), "content")
-    rel = F.regexp_extract(F.url_decode(F.col("path")), r"^.*?" + _root_pattern(root) + r"/(.*)$", 1)
+    rel = F.regexp_extract(F.col("path"), r"^.*?" + _root_pattern(root) + r"/(.*)$", 1)
     return base.select(rel.alias("path"), "modified_at", "content")
 
 
