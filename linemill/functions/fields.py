@@ -114,3 +114,18 @@ def format_record(labelled: list[tuple[str, Column | str]]) -> Column:
 def append_field(line: Column | str, value: Column | str) -> Column:
     """The line, a tab, then the value; a missing value prints as ``null``."""
     return F.concat(_col(line), F.lit("\t"), F.coalesce(_col(value), F.lit("null")))
+
+
+def evaluate_once(df, *exprs: Column, carry: list[str] | None = None):
+    """Columns ``carry`` (default: all) plus ``exprs``, each computed once per row.
+
+    The optimizer copies a derived column's expression into any filter placed on
+    it, so a validity filter on parsed fields would split and parse the line again.
+    Columns produced by a generator are plain inputs to later steps and are never
+    copied, so the split or parse below happens once per row. Carried columns pass
+    beside the generator, so filters on them still reach the scan and unused ones
+    are still pruned.
+    """
+    names = df.columns if carry is None else carry
+    cols = [F.col(f"`{c}`") for c in names]
+    return df.select(*cols, F.inline(F.array(F.struct(*exprs))))

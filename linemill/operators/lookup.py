@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions import append_field, field_at, split_fields
+from linemill.functions import append_field, evaluate_once, field_at, split_fields
 from linemill.operators.joins import sized_join
 
 TAB = "\t"
 
 
-def classify_entries(lines: DataFrame, line: str = "line", index: int = 2) -> DataFrame:
-    """Adds ``p_id`` (field ``index``) and ``reason`` (NULL when the line has it)."""
-    df = lines.withColumn("_f", split_fields(F.col(line), TAB))
+def classify_entries(lines: DataFrame, line: str = "line", index: int = 2,
+                     keep: list[str] | None = None) -> DataFrame:
+    """The ``keep`` columns (default: all), ``p_id`` (field ``index``) and ``reason``
+    (NULL when the line has that field)."""
+    keep = list(lines.columns) if keep is None else list(keep)
+    df = evaluate_once(lines, split_fields(F.col(line), TAB).alias("_f"), carry=keep)
     return df.select(
-        *lines.columns,
+        *keep,
         field_at("_f", index).alias("p_id"),
         F.when(F.size("_f") < index, F.lit("too_few_fields")).alias("reason"),
     )
@@ -23,7 +26,7 @@ def classify_entries(lines: DataFrame, line: str = "line", index: int = 2) -> Da
 
 def with_key(lines: DataFrame, line: str = "line", index: int = 2) -> DataFrame:
     """Valid entry lines as ``(value, p_id)``: the raw line and its key field."""
-    return classify_entries(lines, line, index).where(F.col("reason").isNull()).select(
+    return classify_entries(lines, line, index, keep=[line]).where(F.col("reason").isNull()).select(
         F.col(line).alias("value"), "p_id")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions import (
+    evaluate_once,
     field_at,
     float_text,
     format_record,
@@ -30,50 +31,58 @@ TAGGED_COLUMNS = ["order_id", "date_string", "p_id", "amount", "pname", "categor
 RECORD_LABELS = ["order_id", "dateString", "p_id", "amount", "pname", "category_id", "price", "flag"]
 
 
-def classify_orders(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Adds typed order fields and ``reason`` (NULL when the line is valid)."""
-    df = lines.withColumn("_f", split_fields(F.col(line), TAB))
-    n = F.size("_f")
-    order_id = parse_integer(field_at("_f", 1), "int")
-    amount = parse_integer(field_at("_f", 4), "int")
+def classify_orders(lines: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:
+    """The ``keep`` columns (default: all), typed order fields and ``reason``
+    (NULL when the line is valid)."""
+    keep = list(lines.columns) if keep is None else list(keep)
+    df = evaluate_once(lines, split_fields(F.col(line), TAB).alias("_f"), carry=keep)
+    df = evaluate_once(
+        df, F.size("_f").alias("_n"),
+        parse_integer(field_at("_f", 1), "int").alias("_order_id"),
+        parse_integer(field_at("_f", 4), "int").alias("_amount"),
+    )
     reason = (
-        F.when(n < 4, F.lit("too_few_fields"))
-        .when(order_id.isNull(), F.lit("bad_order_id"))
-        .when(amount.isNull(), F.lit("bad_amount"))
+        F.when(F.col("_n") < 4, F.lit("too_few_fields"))
+        .when(F.col("_order_id").isNull(), F.lit("bad_order_id"))
+        .when(F.col("_amount").isNull(), F.lit("bad_amount"))
     )
     return df.select(
-        *lines.columns, order_id.alias("order_id"), field_at("_f", 2).alias("date_string"),
-        field_at("_f", 3).alias("p_id"), amount.alias("amount"), reason.alias("reason"),
+        *keep, F.col("_order_id").alias("order_id"), field_at("_f", 2).alias("date_string"),
+        field_at("_f", 3).alias("p_id"), F.col("_amount").alias("amount"), reason.alias("reason"),
     )
 
 
-def classify_products(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Adds typed product fields and ``reason`` (NULL when the line is valid)."""
-    df = lines.withColumn("_f", split_fields(F.col(line), TAB))
-    n = F.size("_f")
-    category = parse_integer(field_at("_f", 3), "int")
-    price = parse_decimal_float(field_at("_f", 4))
+def classify_products(lines: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:
+    """The ``keep`` columns (default: all), typed product fields and ``reason``
+    (NULL when the line is valid)."""
+    keep = list(lines.columns) if keep is None else list(keep)
+    df = evaluate_once(lines, split_fields(F.col(line), TAB).alias("_f"), carry=keep)
+    df = evaluate_once(
+        df, F.size("_f").alias("_n"),
+        parse_integer(field_at("_f", 3), "int").alias("_category"),
+        parse_decimal_float(field_at("_f", 4)).alias("_price"),
+    )
     reason = (
-        F.when(n < 4, F.lit("too_few_fields"))
-        .when(category.isNull(), F.lit("bad_category_id"))
-        .when(price.isNull(), F.lit("bad_price"))
+        F.when(F.col("_n") < 4, F.lit("too_few_fields"))
+        .when(F.col("_category").isNull(), F.lit("bad_category_id"))
+        .when(F.col("_price").isNull(), F.lit("bad_price"))
     )
     return df.select(
-        *lines.columns, field_at("_f", 1).alias("p_id"), field_at("_f", 2).alias("pname"),
-        category.alias("category_id"), price.alias("price"), reason.alias("reason"),
+        *keep, field_at("_f", 1).alias("p_id"), field_at("_f", 2).alias("pname"),
+        F.col("_category").alias("category_id"), F.col("_price").alias("price"), reason.alias("reason"),
     )
 
 
 def parse_orders(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid order lines: the ``keep`` columns, then the four order fields."""
     keep = ["file_name", "line_no"] if keep is None else keep
-    return classify_orders(lines).where(F.col("reason").isNull()).select(*keep, *ORDER_COLUMNS)
+    return classify_orders(lines, keep).where(F.col("reason").isNull()).select(*keep, *ORDER_COLUMNS)
 
 
 def parse_products(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid product lines: the ``keep`` columns, then the four product fields."""
     keep = ["file_name", "line_no"] if keep is None else keep
-    return classify_products(lines).where(F.col("reason").isNull()).select(*keep, *PRODUCT_COLUMNS)
+    return classify_products(lines, keep).where(F.col("reason").isNull()).select(*keep, *PRODUCT_COLUMNS)
 
 
 def invalid_lines(classified: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.functions import field_at, parse_integer, province_of, split_fields
+from linemill.functions import evaluate_once, field_at, parse_integer, province_of, split_fields
 
 TAB = "\t"
 HOUR_MS = 3_600_000
@@ -24,18 +24,25 @@ DAY_MS = 86_400_000
 MAX_EVENT_MS = 9_223_372_036_854_775
 
 
-def classify_flow(log: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``phone, up_flow, down_flow, event_ms`` and ``reason`` (NULL when valid).
+def classify_flow(log: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:
+    """The ``keep`` columns (default: all) plus ``phone, up_flow, down_flow,
+    event_ms`` and ``reason`` (NULL when valid).
 
     ``reason`` is ``too_few_fields`` (fewer than three fields), else ``bad_up_flow``,
-    else ``bad_down_flow``.
+    else ``bad_down_flow``. Each line is split and parsed once, and only the kept
+    columns are read.
     """
-    fields = split_fields(F.col(line), TAB)
-    df = log.withColumn("_f", fields)
-    n = F.size("_f")
-    up = parse_integer(field_at("_f", -3))
-    down = parse_integer(field_at("_f", -2))
-    event = parse_integer(field_at("_f", 1))
+    keep = list(log.columns) if keep is None else list(keep)
+    df = evaluate_once(log, split_fields(F.col(line), TAB).alias("_f"), carry=keep)
+    df = evaluate_once(
+        df,
+        F.size("_f").alias("_n"),
+        field_at("_f", 2).alias("_phone"),
+        parse_integer(field_at("_f", -3)).alias("_up"),
+        parse_integer(field_at("_f", -2)).alias("_down"),
+        parse_integer(field_at("_f", 1)).alias("_event"),
+    )
+    n, up, down, event = F.col("_n"), F.col("_up"), F.col("_down"), F.col("_event")
     reason = (
         F.when(n < 3, F.lit("too_few_fields"))
         .when(up.isNull(), F.lit("bad_up_flow"))
@@ -43,8 +50,8 @@ def classify_flow(log: DataFrame, line: str = "line") -> DataFrame:
     )
     valid = n >= 3
     return df.select(
-        *log.columns,
-        F.when(valid, field_at("_f", 2)).alias("phone"),
+        *keep,
+        F.when(valid, F.col("_phone")).alias("phone"),
         F.when(valid, up).alias("up_flow"),
         F.when(valid, down).alias("down_flow"),
         F.when(valid & (F.abs(event) <= MAX_EVENT_MS), event).alias("event_ms"),
@@ -55,21 +62,24 @@ def classify_flow(log: DataFrame, line: str = "line") -> DataFrame:
 def parse_flow(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid lines only: the ``keep`` columns, then ``phone, up_flow, down_flow``."""
     keep = ["source_file", "line_no"] if keep is None else keep
-    return classify_flow(log).where(F.col("reason").isNull()).select(
+    return classify_flow(log, keep).where(F.col("reason").isNull()).select(
         *keep, "phone", "up_flow", "down_flow"
     )
 
 
 def flow_line_check(log: DataFrame) -> DataFrame:
     """Invalid lines: ``source_file, line_no, line, reason``."""
-    return classify_flow(log).where(F.col("reason").isNotNull()).select(
+    return classify_flow(log, ["source_file", "line_no", "line"]).where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "line", "reason"
     )
 
 
-def timed_flow(log: DataFrame) -> DataFrame:
-    """Valid lines with an event time: adds ``event_ms`` to the parsed columns."""
-    return classify_flow(log).where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
+def timed_flow(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Valid lines with an event time: the ``keep`` columns (default: none) and
+    ``phone, up_flow, down_flow, event_ms``."""
+    keep = [] if keep is None else keep
+    return classify_flow(log, keep).where(F.col("reason").isNull() & F.col("event_ms").isNotNull()).select(
+        *keep, "phone", "up_flow", "down_flow", "event_ms")
 
 
 def with_total(df: DataFrame) -> DataFrame:
@@ -113,7 +123,7 @@ def province_summary(flow: DataFrame) -> DataFrame:
 
 def flow_totals_dedup(log: DataFrame) -> DataFrame:
     """Totals after collapsing rows equal in every column (redeliveries) to one."""
-    return flow_totals(parse_flow(log.distinct()))
+    return flow_totals(parse_flow(log.distinct(), keep=[]))
 
 
 def event_hour(ms: str = "event_ms"):

@@ -60,10 +60,8 @@ def run_word_count_combined_job(lines: DataFrame, dst: str, file_col: str = "fil
 # Traffic totals ---------------------------------------------------------------
 
 def _flow_and_quarantine(log: DataFrame, quarantine: str | None) -> DataFrame:
-    classified = traffic.classify_flow(log)
-    _quarantine(classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason"),
-                quarantine)
-    return classified.where(F.col("reason").isNull()).select("phone", "up_flow", "down_flow")
+    _quarantine(traffic.flow_line_check(log), quarantine)
+    return traffic.parse_flow(log, keep=[])
 
 
 def run_flow_totals_job(log: DataFrame, dst: str, quarantine: str | None = None) -> DataFrame:
@@ -101,14 +99,15 @@ def run_order_join_job(mixed: DataFrame, dst: str, quarantine: str | None = None
     """Join order lines to product lines read from one folder and write labelled
     records ordered by p_id. Files named ``order*`` hold orders, all others products."""
     routed = orders.route_by_file(mixed)
-    o = orders.classify_orders(routed.where(F.col("kind") == "order").drop("kind"))
-    p = orders.classify_products(routed.where(F.col("kind") == "product").drop("kind"))
+    order_lines = routed.where(F.col("kind") == "order")
+    product_lines = routed.where(F.col("kind") == "product")
     if quarantine:
-        bad = orders.invalid_lines(o).select("file_name", "line_no", "line", "reason").unionByName(
-            orders.invalid_lines(p).select("file_name", "line_no", "line", "reason"))
+        cols = ["file_name", "line_no", "line"]
+        bad = orders.invalid_lines(orders.classify_orders(order_lines, cols)).select(*cols, "reason").unionByName(
+            orders.invalid_lines(orders.classify_products(product_lines, cols)).select(*cols, "reason"))
         _quarantine(bad, quarantine)
-    valid_o = o.where(F.col("reason").isNull())
-    valid_p = orders.latest_product(p.where(F.col("reason").isNull()))
+    valid_o = orders.parse_orders(order_lines, keep=[])
+    valid_p = orders.latest_product(orders.parse_products(product_lines, keep=[]))
     joined = _saved(orders.render_record(orders.join_orders_products(valid_o, valid_p)))
     write_lines(joined, dst, "record", order_by=["p_id"])
     return joined
@@ -117,9 +116,9 @@ def run_order_join_job(mixed: DataFrame, dst: str, quarantine: str | None = None
 def run_order_lookup_job(entries: DataFrame, lookup_lines: DataFrame, dst: str,
                          quarantine: str | None = None) -> DataFrame:
     """Append the lookup name (or ``null``) to every entry line that has a product id."""
-    classified = lookup.classify_entries(entries)
-    _quarantine(classified.where(F.col("reason").isNotNull()).drop("p_id"), quarantine)
-    keyed = classified.where(F.col("reason").isNull()).select(F.col("line").alias("value"), "p_id")
+    bad = lookup.classify_entries(entries, keep=["file_name", "line_no", "line"])
+    _quarantine(bad.where(F.col("reason").isNotNull()).drop("p_id"), quarantine)
+    keyed = lookup.with_key(entries)
     joined = _saved(lookup.with_out_line(lookup.lookup_join(keyed, lookup_from_lines(lookup_lines))))
     write_lines(joined, dst, "out")
     return joined

@@ -66,7 +66,7 @@ def phone_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Per log file: lines, timed lines, lines over an hour late and the largest delay."""
-    return traffic.late_line_report(traffic.classify_flow(_log(spark, root)))
+    return traffic.late_line_report(traffic.classify_flow(_log(spark, root), ["source_file", "received_at"]))
 
 
 def flow_anomaly_days(spark: SparkSession, root: str) -> DataFrame:

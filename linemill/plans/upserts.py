@@ -34,11 +34,11 @@ def run_catalog_upsert(product_lines: DataFrame, table: str, quarantine: str | N
     spark = product_lines.sparkSession
     versions = snapshots.committed_versions(table)
     current = snapshots.read_latest(spark, table, CATALOG_SCHEMA)
-    classified = orders.classify_products(product_lines)
     if quarantine:
-        orders.invalid_lines(classified).select("file_name", "line_no", "line", "reason").write.mode(
+        cols = ["file_name", "line_no", "line"]
+        orders.invalid_lines(orders.classify_products(product_lines, cols)).select(*cols, "reason").write.mode(
             "append").parquet(quarantine)
-    incoming = classified.where(F.col("reason").isNull()).select(
+    incoming = orders.parse_products(product_lines, keep=["file_name", "line_no"]).select(
         "p_id", "pname", "category_id", "price", "file_name", "line_no")
     rows = current.unionByName(incoming)
     cols = ["pname", "category_id", "price", "file_name", "line_no"]
@@ -59,12 +59,12 @@ def run_daily_upsert(log: DataFrame, table: str, quarantine: str | None = None)
     current = snapshots.read_latest(spark, daily_path, DAILY_SCHEMA)
     ledger = snapshots.read_upto(spark, ledger_path, LEDGER_SCHEMA, version)
 
-    classified = traffic.classify_flow(log)
     if quarantine:
+        classified = traffic.classify_flow(log, ["source_file", "line_no", "line"])
         reason = F.coalesce(F.col("reason"), F.when(F.col("event_ms").isNull(), F.lit("no_event_time")))
         bad = classified.select("source_file", "line_no", "line", reason.alias("reason"))
         bad.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
-    timed = classified.where(F.col("reason").isNull() & F.col("event_ms").isNotNull())
+    timed = traffic.timed_flow(log, keep=["source_file", "line_no"])
     fresh = timed.dropDuplicates(["source_file", "line_no"]).join(
         ledger, ["source_file", "line_no"], "left_anti").select(
         "source_file", "line_no", "phone", "up_flow", "down_flow", "event_ms")
