@@ -63,26 +63,42 @@ def directory_sizes(files: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_files(files: DataFrame) -> DataFrame:
-    """Groups of two or more files with byte-identical content.
+def _candidate_copies(files: DataFrame) -> DataFrame:
+    """``(path, length, _digest, content)`` of files whose (length, SHA-256) repeats.
 
-    Files are first grouped by (length, SHA-256) without moving their bytes; only
-    members of a candidate group are then compared on the bytes themselves, so
-    the result is exact.
+    Grouping on the digest moves no file bytes; only candidates bring their
+    content along, for the exact byte comparison that follows.
     """
     keyed = files.select(
-        "path", F.octet_length("content").cast("bigint").alias("length"),
-        F.sha2("content", 256).alias("_digest"),
-    )
+        "path", F.octet_length("content").cast("bigint").alias("length"), F.sha2("content", 256).alias("_digest"))
     candidates = keyed.groupBy("length", "_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     members = keyed.join(candidates.select("length", "_digest"), ["length", "_digest"])
-    exact = members.join(files.select("path", "content"), "path")
-    groups = exact.groupBy("length", "_digest", "content").agg(
+    return members.join(files.select("path", "content"), "path")
+
+
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """Groups of two or more files with byte-identical content:
+    ``(first_path, length, copies, paths)``, paths sorted."""
+    groups = _candidate_copies(files).groupBy("length", "_digest", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("path")).alias("paths")
     ).where(F.col("copies") >= 2)
     return groups.select(F.col("paths")[0].alias("first_path"), "length", "copies", "paths")
 
 
+def duplicate_file_members(files: DataFrame) -> DataFrame:
+    """``(first_path, path, length)``: one row per file that has a byte-identical copy.
+
+    The long form of ``duplicate_files``: no group is gathered into one row, so a
+    group holding a large share of all files is spread over many tasks. The group's
+    first path comes from a per-group minimum joined back on the content key.
+    """
+    cands = _candidate_copies(files)
+    key = ["length", "_digest", "content"]
+    groups = cands.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("path").alias("first_path"))
+    groups = groups.where(F.col("_n") >= 2).drop("_n")
+    return cands.join(groups, key).select("first_path", "path", "length")
+
+
 def largest_files(files: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` largest files, ties by path: ``(position, path, length)``."""
     inv = file_inventory(files)

@@ -170,11 +170,20 @@ def category_sales(joined: DataFrame) -> DataFrame:
 
 
 def daily_order_summary(orders: DataFrame) -> DataFrame:
-    """Per order date: distinct orders, lines, units and distinct products."""
-    return orders.groupBy("date_string").agg(
-        F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("order_lines"),
-        F.sum("amount").cast("bigint").alias("amount"), F.countDistinct("p_id").alias("products"),
-    )
+    """Per order date: distinct orders, lines, units and distinct products.
+
+    Each distinct count is a plain two-level aggregation (per date and order, per
+    date and product); the two per-date results, one row per date, are joined.
+    """
+    per_order = orders.groupBy("date_string", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount"))
+    by_orders = per_order.groupBy("date_string").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("_lines").cast("bigint").alias("order_lines"),
+        F.sum("_amount").cast("bigint").alias("amount"))
+    by_products = orders.select("date_string", "p_id").distinct().groupBy("date_string").agg(
+        F.count(F.lit(1)).alias("products"))
+    return by_orders.join(by_products, "date_string").select(
+        "date_string", "orders", "order_lines", "amount", "products")
 
 
 def order_line_dedup(orders: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def heavy_hitters(df: DataFrame, item: str, min_share: float = 0.01, k: int = 49
     With ``k`` counters the estimates are at most N/(k+1) below the truth. An item is
     reported when its estimate reaches ``min_share`` minus a margin of 2.5 error
     bounds, so every item at ``min_share`` is reported and none below
-    ``min_share - 3.5 N/(k+1)``.
+    ``min_share - 2.5 N/(k+1)``.
     """
     item_name = item_name or item
     shared_dir(df.sparkSession)

@@ -36,6 +36,11 @@ def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
     return filetree.duplicate_files(_files(spark, root))
 
 
+def duplicate_file_members(spark: SparkSession, root: str) -> DataFrame:
+    """Every file that has a byte-identical copy, with its group's first path."""
+    return filetree.duplicate_file_members(_files(spark, root))
+
+
 def largest_files(spark: SparkSession, root: str) -> DataFrame:
     """The twenty largest files."""
     return filetree.largest_files(_files(spark, root), 20)
@@ -83,6 +88,11 @@ SELECT min(path) AS first_path, CAST(any_value(octet_length(content)) AS BIGINT)
 FROM file_store GROUP BY content HAVING count(*) >= 2
 """
 
+DUPLICATE_FILE_MEMBERS_SQL = """
+SELECT min(path) OVER (PARTITION BY content) AS first_path, path, CAST(octet_length(content) AS BIGINT) AS length
+FROM file_store QUALIFY count(*) OVER (PARTITION BY content) >= 2
+"""
+
 LARGEST_FILES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY octet_length(content) DESC, path) AS BIGINT) AS position,
        path, CAST(octet_length(content) AS BIGINT) AS length

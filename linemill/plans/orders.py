@@ -96,6 +96,20 @@ def product_co_order_pairs(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_order_pairs(orders.order_products(parse_orders(spark, root)))
 
 
+def order_line_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every order feed line that cannot be parsed, with the reason."""
+    cols = ["file_name", "line_no", "line"]
+    classified = orders.classify_orders(_order_lines(spark, root), cols)
+    return orders.invalid_lines(classified).select(*cols, "reason")
+
+
+def product_line_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every product feed line that cannot be parsed, with the reason."""
+    cols = ["file_name", "line_no", "line"]
+    classified = orders.classify_products(_product_lines(spark, root), cols)
+    return orders.invalid_lines(classified).select(*cols, "reason")
+
+
 def product_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of products linked by shared orders."""
     return graph.connected_components(orders.order_products(parse_orders(spark, root)))
@@ -145,6 +159,21 @@ WITH of AS (
 
 PARSE_ORDERS_SQL = ORDERS_SQL + "SELECT * FROM valid_orders"
 
+ORDER_LINE_CHECK_SQL = ORDERS_SQL + """
+SELECT o.file_name, o.line_no, f.line,
+       CASE WHEN o.n < 4 THEN 'too_few_fields' WHEN o.order_id IS NULL THEN 'bad_order_id' ELSE 'bad_amount' END AS reason
+FROM orders o JOIN order_feed f USING (file_name, line_no)
+WHERE o.n < 4 OR o.order_id IS NULL OR o.amount IS NULL
+"""
+
+PRODUCT_LINE_CHECK_SQL = ORDERS_SQL + """
+SELECT p.file_name, p.line_no, f.line,
+       CASE WHEN p.n < 4 THEN 'too_few_fields' WHEN p.category_id IS NULL THEN 'bad_category_id'
+            ELSE 'bad_price' END AS reason
+FROM products p JOIN product_feed f USING (file_name, line_no)
+WHERE p.n < 4 OR p.category_id IS NULL OR p.price IS NULL
+"""
+
 PARSE_PRODUCTS_SQL = ORDERS_SQL + "SELECT * FROM valid_products"
 
 ROUTE_BY_FILE_SQL = """
