@@ -38,15 +38,14 @@ def connected_components(memberships: DataFrame, order_col: str = "order_id", it
     for _ in range(max_rounds):
         order_label = edges.join(labels, "p").groupBy("o").agg(F.min("label").alias("ol"))
         via_orders = edges.join(order_label, "o").groupBy("p").agg(F.min("ol").alias("nl"))
-        new = labels.join(via_orders, "p", "left").select(
-            "p", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        hop = new.select(F.col("p").alias("label"), F.col("label").alias("jump"))
-        new = new.join(hop, "label", "left").select(
-            "p", F.least("label", F.coalesce("jump", "label")).alias("label"))
+        moved = labels.join(via_orders, "p", "left").select(
+            "p", F.col("label").alias("_old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
+        hop = moved.select(F.col("p").alias("label"), F.col("label").alias("_jump"))
+        new = moved.join(hop, "label", "left").select(
+            "p", F.least("label", F.coalesce("_jump", "label")).alias("label"),
+            (F.least("label", F.coalesce("_jump", "label")) != F.col("_old")).alias("_changed"))
         new = new.checkpoint(eager=True)
-        changed = (new.alias("n").join(labels.alias("l"), "p")
-                   .where(F.col("n.label") != F.col("l.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+        labels = new.select("p", "label")
+        if new.where("_changed").limit(1).count() == 0:
             break
     return labels.select(F.col("p").alias(item_col), F.col("label").alias("component"))

@@ -121,9 +121,19 @@ def province_summary(flow: DataFrame) -> DataFrame:
     return with_total(agg)
 
 
-def flow_totals_dedup(log: DataFrame) -> DataFrame:
-    """Totals after collapsing rows equal in every column (redeliveries) to one."""
-    return flow_totals(parse_flow(log.distinct(), keep=[]))
+def flow_totals_dedup(log: DataFrame, line_key: tuple[str, ...] | None = ("source_file", "line_no")) -> DataFrame:
+    """Totals after collapsing redelivered copies of a row to one.
+
+    A redelivered row equals another in every column. When rows equal in
+    ``line_key`` are always copies (true of gateway logs, where a line is
+    identified by its file and line number), lines are parsed first and only the
+    small parsed rows are de-duplicated on that key, so the raw text is never
+    shuffled. With ``line_key=None`` whole raw rows are compared.
+    """
+    if line_key is None:
+        return flow_totals(parse_flow(log.distinct(), keep=[]))
+    parsed = parse_flow(log, keep=list(line_key)).dropDuplicates(list(line_key))
+    return flow_totals(parsed)
 
 
 def event_hour(ms: str = "event_ms"):
