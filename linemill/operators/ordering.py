@@ -56,6 +56,16 @@ def top_k(df: DataFrame, k: int, *order: Column, dtype: str = "int", name: str =
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(dtype))
 
 
+def last_per_key(df: DataFrame, key: str | list[str], order: str | list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` value (a later row
+    replaces an earlier one). Partial maxima are taken before the shuffle."""
+    keys = [key] if isinstance(key, str) else list(key)
+    orders = [order] if isinstance(order, str) else list(order)
+    rest = [c for c in df.columns if c not in keys]
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in orders])).alias("_last")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest])
+
+
 def sort_within_buckets(df: DataFrame, bucket: str, *keys: str) -> DataFrame:
     """Keep each bucket together and ordered by the keys."""
     return df.repartitionByRange(bucket, *keys).sortWithinPartitions(bucket, *keys)
