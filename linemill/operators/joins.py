@@ -40,14 +40,22 @@ def broadcast_limit(spark) -> int:
     return max(value, DEFAULT_BROADCAST_BYTES) if value >= 0 else 0
 
 
+def fits_broadcast(small: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether ``small`` measures within the broadcast budget."""
+    limit = broadcast_limit(small.sparkSession) if max_bytes is None else max_bytes
+    return limit > 0 and measured_bytes(small) <= limit
+
+
 def sized_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_bytes: int | None = None) -> DataFrame:
+               max_bytes: int | None = None, broadcast: bool | None = None) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only if it measures under budget.
 
     Beyond the budget the join is a shuffle sort-merge join, where adaptive
-    execution splits skewed keys of ``big``.
+    execution splits skewed keys of ``big``. Pass ``broadcast`` to reuse an
+    earlier measurement.
     """
-    limit = broadcast_limit(big.sparkSession) if max_bytes is None else max_bytes
-    if limit > 0 and measured_bytes(small) <= limit:
+    if broadcast is None:
+        broadcast = fits_broadcast(small, max_bytes)
+    if broadcast:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -106,14 +106,15 @@ def latest_product(products: DataFrame) -> DataFrame:
     )
 
 
-def join_orders_products(orders: DataFrame, products: DataFrame) -> DataFrame:
+def join_orders_products(orders: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Inner many-to-one join on exact p_id; each order keeps flag ``0``.
 
     ``products`` must hold one row per p_id (see ``latest_product``), so order rows
     are never multiplied. The product side is broadcast when it measures small
     enough, else both sides are shuffled and adaptive execution splits hot ids.
     """
-    joined = sized_join(orders.select(*ORDER_COLUMNS), products.select(*PRODUCT_COLUMNS), "p_id", "inner")
+    joined = sized_join(orders.select(*ORDER_COLUMNS), products.select(*PRODUCT_COLUMNS), "p_id", "inner",
+                        broadcast=broadcast)
     return joined.select(*ORDER_COLUMNS, "pname", "category_id", "price", F.lit("0").alias("flag"))
 
 
