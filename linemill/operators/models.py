@@ -48,16 +48,24 @@ def hourly_province_traffic(timed: DataFrame) -> DataFrame:
         F.sum(F.col("up_flow") + F.col("down_flow")).alias("sum_flow"))
 
 
-def next_day_forecast(hourly: DataFrame) -> DataFrame:
+def next_day_forecast(hourly: DataFrame, min_day_share: float = 0.5) -> DataFrame:
     """Forecast the total traffic of the day after the history, per province.
 
-    One linear model is fitted on all hourly totals with a level, a daily trend and
-    an hour-of-day profile for each province (RFormula interactions). Its
-    predictions for the 24 hours of the next UTC day are summed.
+    One linear model is fitted on the hourly totals with a level, a daily trend and
+    an hour-of-day profile for each province (RFormula interactions). Days whose
+    total is under ``min_day_share`` of the median day are left out of the fit:
+    they lie before the log's span or are still filling and hold only late lines,
+    and would bend the trend. The predictions for the 24 hours of the next UTC day
+    are summed.
     """
     day_ms = 24 * HOUR_MS
-    start = hourly.select(F.min("hour_ms")).scalar()
-    last_day = hourly.select(F.max(F.floor(F.col("hour_ms") / day_ms))).scalar()
+    day = F.floor(F.col("hour_ms") / day_ms)
+    last_day = hourly.select(F.max(day)).scalar()
+    day_totals = hourly.groupBy(day.alias("_day")).agg(F.sum("sum_flow").alias("_total"))
+    median_day = day_totals.select(F.percentile_approx("_total", 0.5)).scalar()
+    full_days = day_totals.where(F.col("_total") >= min_day_share * median_day).select("_day")
+    history = hourly.withColumn("_day", day).join(full_days, "_day").drop("_day")
+    start = history.select(F.min("hour_ms")).scalar()
 
     def features(df):
         return df.select(
@@ -67,11 +75,11 @@ def next_day_forecast(hourly: DataFrame) -> DataFrame:
             F.format_string("h%02d", F.floor((F.col("hour_ms") % day_ms) / HOUR_MS).cast("int")).alias("hod"),
         )
 
-    train = features(hourly).withColumn("y", F.col("sum_flow").cast("double"))
+    train = features(history).withColumn("y", F.col("sum_flow").cast("double"))
     formula = RFormula(formula="y ~ prov + prov:t + prov:hod", featuresCol="features", labelCol="label")
     model = Pipeline(stages=[formula, LinearRegression(regParam=1e-3, elasticNetParam=0.0)]).fit(train)
 
-    provinces = hourly.select("province_id").distinct()
+    provinces = history.select("province_id").distinct()
     future = provinces.select("province_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h"))
     future = future.select(
         "province_id", ((last_day + 1) * day_ms + F.col("_h") * HOUR_MS).cast("bigint").alias("hour_ms"))
