@@ -192,12 +192,13 @@ def flow_anomaly_days(timed: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def phone_sessions(timed: DataFrame, gap_ms: int = 30 * 60 * 1000, split_ms: int = HOUR_MS) -> DataFrame:
+def phone_sessions(timed: DataFrame, gap_ms: int = 30 * 60 * 1000, split_ms: int = 10 * 60 * 1000) -> DataFrame:
     """Activity sessions per phone: a new session starts where the gap to the
     previous event of the phone exceeds ``gap_ms``.
 
-    A phone's timeline is cut into ``split_ms`` slices so that no task ever holds
-    all lines of one busy phone. Gaps are found inside each slice; a small
+    A phone's timeline is cut into ``split_ms`` slices (ten minutes by default) so
+    that no task ever holds all lines of one busy phone; a phone active all week
+    spreads over about a thousand slices. Gaps are found inside each slice; a small
     per-slice summary (first and last event, last session start) carries the
     previous slice's state across slice borders. Sessions are then plain
     aggregates keyed by (phone, session start).
