@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.sources.fs import open_fs
+
 
 def ingest_files(files: DataFrame, dst: str) -> DataFrame:
     """Write ``(path, length, content)`` to ``dst`` as Parquet, replacing any earlier
@@ -55,18 +57,9 @@ def check_relative(path: str) -> str:
     return path
 
 
-def _open_fs(root: str):
-    from pyarrow import fs as pafs
-    if "://" in root and not root.startswith("file://"):
-        return pafs.FileSystem.from_uri(root)
-    local = root[len("file://"):] if root.startswith("file://") else root
-    local = local[len("file:"):] if local.startswith("file:") else local
-    return pafs.LocalFileSystem(), local
-
-
 def _writer(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _open_fs(root)
+        fs, base = open_fs(root)
         for batch in batches:
             paths, lengths = [], []
             for rel, content in zip(batch["path"], batch["content"]):

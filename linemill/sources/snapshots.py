@@ -11,20 +11,13 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(path: str):
-    from pyarrow import fs as pafs
-    if "://" in path and not path.startswith("file://"):
-        return pafs.FileSystem.from_uri(path)
-    local = path[len("file://"):] if path.startswith("file://") else path
-    local = local[len("file:"):] if local.startswith("file:") else local
-    return pafs.LocalFileSystem(), local
+from linemill.sources.fs import open_fs
 
 
 def committed_versions(path: str) -> list[int]:
     """Committed snapshot numbers under ``path``, ascending."""
     from pyarrow import fs as pafs
-    fs, base = _fs(path)
+    fs, base = open_fs(path)
     info = fs.get_file_info(base)
     if info.type != pafs.FileType.Directory:
         return []
