@@ -123,8 +123,11 @@ def test_read_lines_sources(spark, tmp_dir):
         fh.write(b"skipped\n")
     lines = sorted(r.value for r in read_lines(spark, os.path.join(tmp_dir, "in")).collect())
     assert lines == ["a", "b", "c"]
+
+    with open(os.path.join(tmp_dir, "in", "order a+b%20 文.txt"), "wb") as fh:
+        fh.write(b"d\n")
     tagged = {r.file_name for r in read_tagged_lines(spark, os.path.join(tmp_dir, "in")).collect()}
-    assert tagged == {"order_1.txt"}
+    assert tagged == {"order_1.txt", "order a+b%20 文.txt"}
     with open(os.path.join(tmp_dir, "lookup.txt"), "w", encoding="utf-8") as fh:
         fh.write("k1,old\nk2,mug,extra\nk1,new\n\nk3,late\n")
     got = sorted(tuple(r) for r in read_lookup(spark, os.path.join(tmp_dir, "lookup.txt")).collect())
