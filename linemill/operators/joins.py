@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def _row_bytes(df: DataFrame):
@@ -30,7 +30,9 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def broadcast_limit(spark) -> int:
-    """The broadcast budget: the session's broadcast threshold, at least 64 MiB."""
+    """The broadcast budget: the session's broadcast threshold, at least 32 MiB (0 when
+    broadcasting is switched off). A hashed broadcast table takes about twice the
+    measured bytes."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")
     digits = "".join(ch for ch in raw if ch.isdigit() or ch == "-")
     try:
