@@ -5,13 +5,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from linemill.plans import filetree, jobs, lookup, orders, text, traffic, upserts
+from linemill.plans import filetree, jobs, lookup, orders, quality, text, traffic, upserts
 
 
 def catalog() -> dict:
     """Query name to ``(spark, data_dir) -> DataFrame`` function, for the batch queries."""
     out = {}
-    for module in (text, traffic, orders, lookup, filetree, jobs, upserts):
+    for module in (text, traffic, orders, lookup, filetree, jobs, upserts, quality):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or name.startswith("run_") or not callable(fn):

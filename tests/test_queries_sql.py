@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from linemill.plans import filetree, jobs, lookup, orders, text, traffic, upserts
+from linemill.plans import filetree, jobs, lookup, orders, quality, text, traffic, upserts
 from tests.sql_compare import duckdb_rows, spark_rows
 
-MODULES = [text, traffic, orders, lookup, filetree, jobs, upserts]
+MODULES = [text, traffic, orders, lookup, filetree, jobs, upserts, quality]
 
 
 def _cases():
