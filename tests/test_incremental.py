@@ -109,9 +109,9 @@ def test_windowed_stream_drops_too_late_lines(spark, tmp_dir):
     late = [("gw/b.dat", 1, datetime(2026, 3, 2), f"{BASE_MS}\t13600000001\t100\t100\t200")]
     landing, out, ckpt = (os.path.join(tmp_dir, d) for d in ("landing", "out", "ckpt"))
     _land(_log(spark, rows), landing, 0)
-    streams.run_flow_windowed_stream(spark, landing + "/*", out, ckpt)
+    streams.run_flow_windowed_stream(spark, landing + "/*", out, ckpt, max_files=1)
     _land(_log(spark, late), landing, 1)
-    streams.run_flow_windowed_stream(spark, landing + "/*", out, ckpt)
+    streams.run_flow_windowed_stream(spark, landing + "/*", out, ckpt, max_files=1)
     result = streams.read_windowed(spark, out)
     first = result.where(F.col("window_start") == F.timestamp_millis(F.lit(BASE_MS))).collect()
     assert [(r.lines, r.sum_flow) for r in first] == [(1, 2)]
