@@ -116,3 +116,17 @@ def test_windowed_stream_drops_too_late_lines(spark, tmp_dir):
     first = result.where(F.col("window_start") == F.timestamp_millis(F.lit(BASE_MS))).collect()
     assert [(r.lines, r.sum_flow) for r in first] == [(1, 2)]
     assert result.count() == 7
+
+
+def test_change_log_compaction_keeps_the_table(spark, tmp_dir):
+    lines = [("f.txt", i + 1, line) for i, line in enumerate(["a b", "b c", "c a", "a"] * 3)]
+    df = spark.createDataFrame(lines, streams.TEXT_SCHEMA)
+    landing, out, ckpt = (os.path.join(tmp_dir, d) for d in ("landing", "out", "ckpt"))
+    _land(df.where("line_no <= 4"), landing, 0)
+    streams.run_word_count_stream(spark, landing + "/*", out, ckpt, max_files=1)
+    upto = streams.compact_change_log(spark, out, ["word"], ["cnt"])
+    _land(df.where("line_no > 4"), landing, 1)
+    streams.run_word_count_stream(spark, landing + "/*", out, ckpt, max_files=1)
+    assert upto >= 0
+    expected = words.word_count(words.words(df))
+    assert _sorted(streams.read_word_counts(spark, out)) == _sorted(expected)
