@@ -147,15 +147,15 @@ def split_by_flag(records: DataFrame) -> DataFrame:
 
 
 def unmatched_orders(orders: DataFrame, product_ids: DataFrame) -> DataFrame:
-    """Order lines whose p_id matches no product id exactly."""
+    """Order lines whose p_id matches no product id exactly (a measured anti-join)."""
     ids = product_ids.select("p_id").distinct()
-    return orders.join(ids, "p_id", "left_anti").select("file_name", "line_no", "order_id", "p_id")
+    return sized_join(orders, ids, "p_id", "left_anti").select("file_name", "line_no", "order_id", "p_id")
 
 
 def products_without_orders(products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Products that no order line refers to."""
+    """Products that no order line refers to (a measured anti-join)."""
     refs = orders.select("p_id").distinct()
-    return products.join(refs, "p_id", "left_anti").select("p_id", "pname")
+    return sized_join(products, refs, "p_id", "left_anti").select("p_id", "pname")
 
 
 def category_sales(joined: DataFrame) -> DataFrame:

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 
 def open_fs(path: str):
-    """``(filesystem, path inside it)`` for a local path, a ``file:`` URI or any URI pyarrow knows."""
+    """``(filesystem, path inside it)`` for a local path, a ``file:`` URI or any URI pyarrow knows.
+
+    A path without a scheme is taken as local (or a shared mount). Where Spark's
+    default file system is HDFS or an object store, pass fully qualified URIs
+    (``hdfs://...``, ``s3://...``) so Spark and these helpers see the same place.
+    """
     from pyarrow import fs as pafs
 
     if "://" in path and not path.startswith("file://"):
