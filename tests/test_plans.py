@@ -59,3 +59,16 @@ def test_scans_read_only_needed_columns(spark, root, capsys):
 def test_filters_reach_the_scan(spark, root, capsys):
     plan = _plan(orders.parse_orders(spark, root).where(F.col("file_name") == "order_x.txt"), capsys)
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,order_x.txt)]" in plan
+
+
+def test_sessions_never_group_a_whole_phone(spark, root, capsys):
+    plan = _plan(traffic.phone_sessions(spark, root), capsys)
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(phone" in line]
+    assert exchanges
+    window_exchange = [line for line in exchanges if "slice" in line]
+    assert window_exchange, exchanges
+
+
+def test_duplicate_detection_groups_digests_before_bytes(spark, root, capsys):
+    plan = _plan(filetree.duplicate_files(spark, root), capsys)
+    assert "sha2" in plan
