@@ -34,7 +34,10 @@ def main(argv: list[str] | None = None) -> int:
 
     queries = catalog()
     if args.command == "list":
-        print("\n".join(queries))
+        width = max(len(name) for name in queries)
+        for name, fn in queries.items():
+            doc = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}")
         return 0
     if args.name not in queries:
         print(f"unknown query {args.name!r}; see 'python -m linemill list'", file=sys.stderr)
