@@ -112,18 +112,21 @@ def is_data_file(path: str = "path"):
     return ~(name.startswith("_") | name.startswith("."))
 
 
-def _decode(content: bytes, gz: bool) -> str:
+def _decode(path: str, content: bytes, gz: bool) -> str:
     raw = content
-    if gz:
-        raw = gzip.decompress(content) if content else b""
+    if gz and content:
+        try:
+            raw = gzip.decompress(content)
+        except (OSError, EOFError) as err:
+            raise ValueError(f"{path}: not a readable gzip file ({err})") from err
     return raw.decode("utf-8", errors="replace")
 
 
 @pandas_udf(T.StringType())
-def decode_text(content: pd.Series, gz: pd.Series) -> pd.Series:
+def decode_text(path: pd.Series, content: pd.Series, gz: pd.Series) -> pd.Series:
     """Bytes to text: gunzip when flagged, then UTF-8 with U+FFFD per ill-formed
     maximal subpart."""
-    return pd.Series([_decode(c, bool(g)) for c, g in zip(content, gz)], dtype=object)
+    return pd.Series([_decode(p, c, bool(g)) for p, c, g in zip(path, content, gz)], dtype=object)
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     only step that runs in Python; splitting and numbering are Spark expressions.
     """
     data = files.where(is_data_file()).select(
-        "path", decode_text(F.col("content"), F.col("path").endswith(".gz")).alias("_text"))
+        "path", decode_text(F.col("path"), F.col("content"), F.col("path").endswith(".gz")).alias("_text"))
     parts = F.split(F.col("_text"), "\r\n|\r|\n", -1)
     n = F.size(parts)
     last_empty = F.element_at(parts, -1) == F.lit("")

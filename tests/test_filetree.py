@@ -132,3 +132,12 @@ def test_read_lines_sources(spark, tmp_dir):
         fh.write("k1,old\nk2,mug,extra\nk1,new\n\nk3,late\n")
     got = sorted(tuple(r) for r in read_lookup(spark, os.path.join(tmp_dir, "lookup.txt")).collect())
     assert got == [("k1", "new"), ("k2", "mug")]
+
+
+def test_corrupt_gzip_names_the_file(spark):
+    from datetime import datetime
+    # made-up corrupt bytes for the test
+    df = spark.createDataFrame([("logs/broken.log.gz", datetime(2026, 3, 1), bytearray(b"not gzip"))],
+                               "path string, modified_at timestamp, content binary")
+    with pytest.raises(Exception, match="broken.log.gz"):
+        filetree.file_lines(df).collect()
