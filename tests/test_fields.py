@@ -1,4 +1,7 @@
-"""Field splitting, strict numbers, province buckets and rendering."""
+"""Field splitting, strict numbers, province buckets and rendering.
+
+The lines and phone numbers here are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
