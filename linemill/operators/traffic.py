@@ -237,6 +237,27 @@ def phone_sessions(timed: DataFrame, gap_ms: int = 30 * 60 * 1000, split_ms: int
     )
 
 
+# Session duration bands: lower bound in minutes and label, in ascending order.
+SESSION_BANDS = [(0, "under 1 min"), (1, "1-5 min"), (5, "5-15 min"), (15, "15-60 min"), (60, "1-4 h"), (240, "4 h and over")]
+
+
+def session_length_distribution(sessions: DataFrame) -> DataFrame:
+    """Sessions per duration band: ``band``, ``band_order``, sessions, distinct phones,
+    lines and traffic. Duration is session_end minus session_start."""
+    minutes = (F.unix_millis("session_end") - F.unix_millis("session_start")) / 60_000
+    band = F.lit(0)
+    for i, (low, _) in enumerate(SESSION_BANDS):
+        band = F.when(minutes >= low, F.lit(i)).otherwise(band)
+    labels = F.create_map(*[x for i, (_, label) in enumerate(SESSION_BANDS) for x in (F.lit(i), F.lit(label))])
+    per_phone = sessions.groupBy(band.alias("band_order"), "phone").agg(
+        F.count(F.lit(1)).alias("_s"), F.sum("lines").alias("_l"), F.sum("sum_flow").alias("_f"))
+    out = per_phone.groupBy("band_order").agg(
+        F.sum("_s").cast("bigint").alias("sessions"), F.count(F.lit(1)).alias("phones"),
+        F.sum("_l").cast("bigint").alias("lines"), F.sum("_f").cast("bigint").alias("sum_flow"))
+    return out.select(labels[F.col("band_order")].alias("band"), F.col("band_order").cast("int"),
+                      "sessions", "phones", "lines", "sum_flow")
+
+
 def approx_distinct_phones(flow: DataFrame, rsd: float = 0.004) -> DataFrame:
     """Per province: HyperLogLog++ estimate of distinct phones."""
     return assign_province(flow).groupBy("province_id").agg(

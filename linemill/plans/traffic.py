@@ -64,6 +64,11 @@ def phone_sessions(spark: SparkSession, root: str) -> DataFrame:
     return traffic.phone_sessions(traffic.timed_flow(_log(spark, root)))
 
 
+def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, phones, lines and traffic per session duration band."""
+    return traffic.session_length_distribution(phone_sessions(spark, root))
+
+
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Per log file: lines, timed lines, lines over an hour late and the largest delay."""
     return traffic.late_line_report(traffic.classify_flow(_log(spark, root), ["source_file", "received_at"]))
@@ -184,6 +189,31 @@ SELECT phone, epoch_ms(min(event_ms)) AS session_start, epoch_ms(max(event_ms))
 FROM numbered GROUP BY phone, session
 """
 
+SESSION_LENGTH_DISTRIBUTION_SQL = FLOW_SQL + """
+, gaps AS (
+  SELECT phone, event_ms, up_flow + down_flow AS flow,
+         CASE WHEN lag(event_ms) OVER w IS NULL OR event_ms - lag(event_ms) OVER w > 1800000
+              THEN 1 ELSE 0 END AS new_session
+  FROM timed WINDOW w AS (PARTITION BY phone ORDER BY event_ms)
+), numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY phone ORDER BY event_ms, new_session DESC
+                                   ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps
+), sessions AS (
+  SELECT phone, (max(event_ms) - min(event_ms)) / 60000.0 AS minutes, count(*) AS lines, sum(flow) AS sum_flow
+  FROM numbered GROUP BY phone, session
+), banded AS (
+  SELECT *, CASE WHEN minutes >= 240 THEN 5 WHEN minutes >= 60 THEN 4 WHEN minutes >= 15 THEN 3
+                 WHEN minutes >= 5 THEN 2 WHEN minutes >= 1 THEN 1 ELSE 0 END AS band_order
+  FROM sessions
+)
+SELECT ['under 1 min', '1-5 min', '5-15 min', '15-60 min', '1-4 h', '4 h and over'][band_order + 1] AS band,
+       CAST(band_order AS INTEGER) AS band_order, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(DISTINCT phone) AS BIGINT) AS phones, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(sum(sum_flow) AS BIGINT) AS sum_flow
+FROM banded GROUP BY band_order
+"""
+
 LATE_LINE_REPORT_SQL = FLOW_SQL + """
 , per_line AS (
   SELECT c.source_file,
