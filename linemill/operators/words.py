@@ -78,15 +78,18 @@ def bigram_count(lines: DataFrame, line: str = "line") -> DataFrame:
     return exploded.groupBy("first", "second").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def tf_idf(per_file: DataFrame, documents: DataFrame, file_col: str = "file_name") -> DataFrame:
+def tf_idf(per_file: DataFrame, documents: DataFrame, file_col: str = "file_name",
+           line: str = "line") -> DataFrame:
     """``(file_name, word, cnt, tf_idf)`` with tf = cnt / tokens of the file and
     idf = ln(D / files holding the word), D the distinct files of ``documents``.
 
-    File totals and document frequencies are small aggregates joined back on their
-    keys; adaptive execution broadcasts them when small and splits skewed keys.
+    ``documents`` are the prose lines: the file totals come from their token
+    counts directly, with no second pass over the exploded tokens. File totals and
+    document frequencies are small aggregates joined back on their keys; adaptive
+    execution broadcasts them when small and splits skewed keys.
     """
     n_docs = documents.select(F.countDistinct(file_col)).scalar()
-    file_tokens = per_file.groupBy(file_col).agg(F.sum("cnt").alias("_file_tokens"))
+    file_tokens = documents.groupBy(file_col).agg(F.sum(F.size(line_tokens(line))).alias("_file_tokens"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     joined = per_file.join(file_tokens, file_col).join(doc_freq, "word")
     tf = F.col("cnt") / F.col("_file_tokens")
