@@ -12,6 +12,7 @@ The functions named after each job take ``(spark, data_dir)``, read the tables f
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,14 +60,37 @@ def run_word_count_combined_job(lines: DataFrame, dst: str, file_col: str = "fil
 
 # Traffic totals ---------------------------------------------------------------
 
-def _flow_and_quarantine(log: DataFrame, quarantine: str | None) -> DataFrame:
-    _quarantine(traffic.flow_line_check(log), quarantine)
-    return traffic.parse_flow(log, keep=[])
+def _flow_and_quarantine(log: DataFrame, quarantine: str | None) -> tuple[DataFrame, DataFrame | None]:
+    """Parse the log once: write the invalid lines to the quarantine and return the
+    valid (phone, up_flow, down_flow) rows, plus the kept parse to release once the
+    result is saved.
+
+    Without a quarantine the parse stays lazy. With one, the parsed rows are kept
+    (memory, spilling to disk) in a compact form: the numbers for valid lines and
+    the raw text only for invalid ones, so both outputs read it instead of
+    scanning and splitting the raw log twice.
+    """
+    if not quarantine:
+        return traffic.parse_flow(log, keep=[]), None
+    bad = F.col("reason").isNotNull()
+    parsed = traffic.classify_flow(log, ["source_file", "line_no", "line"]).select(
+        "phone", "up_flow", "down_flow", "reason",
+        *[F.when(bad, F.col(c)).alias(c) for c in ("source_file", "line_no", "line")],
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    _quarantine(parsed.where(bad).select("source_file", "line_no", "line", "reason"), quarantine)
+    return parsed.where(~bad).select("phone", "up_flow", "down_flow"), parsed
+
+
+def _release(kept: DataFrame | None) -> None:
+    if kept is not None:
+        kept.unpersist()
 
 
 def run_flow_totals_job(log: DataFrame, dst: str, quarantine: str | None = None) -> DataFrame:
     """Per-phone totals written as ``phone TAB up TAB down TAB total`` ordered by phone."""
-    totals = _saved(traffic.flow_totals(_flow_and_quarantine(log, quarantine)))
+    flow, kept = _flow_and_quarantine(log, quarantine)
+    totals = _saved(traffic.flow_totals(flow))
+    _release(kept)
     write_tsv(totals, dst, FLOW_COLUMNS, order_by=["phone"])
     return totals
 
@@ -77,18 +101,22 @@ def run_flow_sorted_job(log: DataFrame, dst: str, quarantine: str | None = None,
 
     With ``collapse_ties`` only the smallest phone of each distinct total is kept.
     """
-    totals = traffic.flow_totals(_flow_and_quarantine(log, quarantine))
+    flow, kept = _flow_and_quarantine(log, quarantine)
+    totals = traffic.flow_totals(flow)
     if collapse_ties:
         totals = ordering.distinct_totals(totals)
     ranked = ordering.with_position(totals, F.col("sum_flow").asc(), F.col("phone").asc())
     ranked = _saved(ranked.select("position", *FLOW_COLUMNS))
+    _release(kept)
     write_tsv(ranked, dst, FLOW_COLUMNS, order_by=["position"])
     return ranked
 
 
 def run_flow_partitioned_job(log: DataFrame, dst: str, quarantine: str | None = None) -> DataFrame:
     """Per-phone totals in one folder per province, ordered by phone inside each."""
-    totals = _saved(traffic.flow_totals_by_province(_flow_and_quarantine(log, quarantine)))
+    flow, kept = _flow_and_quarantine(log, quarantine)
+    totals = _saved(traffic.flow_totals_by_province(flow))
+    _release(kept)
     write_partitioned(totals, dst, "province_id", ["phone"], FLOW_COLUMNS)
     return totals
 
