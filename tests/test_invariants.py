@@ -82,3 +82,13 @@ def test_last_per_key(spark):
 def test_dedup_by_identity_equals_full_row_dedup(spark, root):
     log = read_table(spark, root, "traffic_log")
     assert _rows(traffic.flow_totals_dedup(log)) == _rows(traffic.flow_totals_dedup(log, line_key=None))
+
+
+def test_quarantine_summary_agrees_with_line_checks(spark, root):
+    from linemill.plans import orders as order_plans
+    from linemill.plans import quality, traffic as traffic_plans
+    summary = {r.feed: r.n for r in quality.quarantine_summary(spark, root).groupBy("feed").agg(
+        F.sum("lines").alias("n")).collect()}
+    assert summary.get("traffic_log", 0) == traffic_plans.flow_line_check(spark, root).count()
+    assert summary.get("order_feed", 0) == order_plans.order_line_check(spark, root).count()
+    assert summary.get("product_feed", 0) == order_plans.product_line_check(spark, root).count()
