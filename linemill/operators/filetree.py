@@ -18,11 +18,18 @@ from pyspark.sql.functions import pandas_udf
 from linemill.operators.ordering import top_k
 
 
+def file_length(files: DataFrame):
+    """A file's size: the stored ``length`` column when the table has one (an ingested
+    table), so the scan never reads the bytes; otherwise the content's length."""
+    if "length" in files.columns:
+        return F.col("length").cast("bigint")
+    return F.octet_length("content").cast("bigint")
+
+
 def file_inventory(files: DataFrame) -> DataFrame:
     """``(path, name, length)`` for every file, hidden and empty ones included."""
     return files.select(
-        "path", F.substring_index("path", "/", -1).alias("name"),
-        F.octet_length("content").cast("bigint").alias("length"),
+        "path", F.substring_index("path", "/", -1).alias("name"), file_length(files).alias("length"),
     )
 
 
@@ -57,7 +64,7 @@ def directory_sizes(files: DataFrame) -> DataFrame:
     segs = _segments()
     n = F.size(segs)
     dirs = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.array_join(F.slice(segs, 1, i), "/"))
-    exploded = files.select(F.explode(dirs).alias("dir"), F.octet_length("content").alias("_len"))
+    exploded = files.select(F.explode(dirs).alias("dir"), file_length(files).alias("_len"))
     return exploded.groupBy("dir").agg(
         F.count(F.lit(1)).alias("files"), F.sum("_len").cast("bigint").alias("bytes")
     )

@@ -141,3 +141,12 @@ def test_corrupt_gzip_names_the_file(spark):
                                "path string, modified_at timestamp, content binary")
     with pytest.raises(Exception, match="broken.log.gz"):
         filetree.file_lines(df).collect()
+
+
+def test_size_queries_skip_content_of_ingested_tables(spark, store, tmp_dir, capsys):
+    table = file_io.ingest_files(store, os.path.join(tmp_dir, "table"))
+    sizes = filetree.directory_sizes(table)
+    sizes.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "content" not in plan.split("ReadSchema:")[1].splitlines()[0]
+    assert sorted(tuple(r) for r in sizes.collect()) == sorted(tuple(r) for r in filetree.directory_sizes(store).collect())
