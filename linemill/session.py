@@ -35,24 +35,24 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables."""
+    """The cluster's shared folder for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint folder.
+    When neither is set and the master is local, a fresh temporary folder becomes
+    the context's checkpoint folder; on a cluster that is an error instead.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
+        base = context.getCheckpointDir()
     if not base:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="linemill-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(base)
-    except Exception:
-        pass
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="linemill-"))
+        base = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

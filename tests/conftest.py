@@ -12,8 +12,8 @@ def spark():
     from linemill.session import local_session
 
     session = local_session(4, shuffle_partitions=8, app="linemill-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="linemill-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linemill-tests-"))
     yield session
     session.stop()
 
