@@ -42,7 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     the context's checkpoint folder; on a cluster that is an error instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    context = spark.sparkContext
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote (Spark Connect) session: only the setting is visible
+    if context is None:
+        if not base:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return base.rstrip("/")
     if not base:
         base = context.getCheckpointDir()
     if not base:
