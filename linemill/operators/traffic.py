@@ -160,6 +160,25 @@ def flow_daily(timed: DataFrame) -> DataFrame:
     return flow_totals(timed.withColumn("day", event_day()), keys=("phone", "day"))
 
 
+def phone_hour_profile(timed: DataFrame) -> DataFrame:
+    """Per phone and UTC hour of day: lines, traffic, the phone's active days and the
+    mean traffic of that hour per active day.
+
+    Active days are counted per phone by a distinct (phone, day) aggregate and
+    joined back on the phone, so no window gathers a phone's lines.
+    """
+    rows = timed.select(
+        "phone", (F.col("up_flow") + F.col("down_flow")).alias("_flow"),
+        (F.floor((F.col("event_ms") % DAY_MS) / HOUR_MS)).cast("int").alias("hour_of_day"),
+        event_day().alias("_day"))
+    per_hour = rows.groupBy("phone", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_flow").alias("sum_flow"))
+    days = rows.select("phone", "_day").distinct().groupBy("phone").agg(F.count(F.lit(1)).alias("active_days"))
+    return per_hour.join(days, "phone").select(
+        "phone", "hour_of_day", "lines", "sum_flow", "active_days",
+        (F.col("sum_flow") / F.col("active_days")).alias("mean_sum_flow"))
+
+
 def late_line_report(classified: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per source file: rows, timed rows, rows later than the limit, largest delay.
 

@@ -1,4 +1,5 @@
-"""Feed quality across the line feeds: how many lines of each file fail to parse, and why.
+"""Feed quality and traffic profiles: how many lines of each file fail to parse and why,
+per-province hourly traffic, and each phone's traffic by hour of day.
 
 Each function takes a session and the folder holding the tables and returns a lazy
 DataFrame. The ``*_SQL`` constants state the same results in DuckDB SQL.
@@ -38,6 +39,23 @@ def province_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Tab fields with trailing empty ones dropped, per feed, then each feed's validity rule.
+def phone_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per phone and UTC hour of day: lines, traffic and mean traffic per active day."""
+    return traffic.phone_hour_profile(traffic.timed_flow(read_table(spark, root, "traffic_log")))
+
+
+PHONE_HOUR_PROFILE_SQL = traffic_sql.FLOW_SQL + """
+, rows AS (
+  SELECT phone, up_flow + down_flow AS flow, CAST(floor((event_ms % 86400000) / 3600000.0) AS INTEGER) AS hour_of_day,
+         CAST(epoch_ms(event_ms) AS DATE) AS day
+  FROM timed
+), days AS (SELECT phone, count(DISTINCT day) AS active_days FROM rows GROUP BY phone)
+SELECT r.phone, r.hour_of_day, CAST(count(*) AS BIGINT) AS lines, CAST(sum(r.flow) AS BIGINT) AS sum_flow,
+       CAST(any_value(d.active_days) AS BIGINT) AS active_days, sum(r.flow) / any_value(d.active_days) AS mean_sum_flow
+FROM rows r JOIN days d USING (phone) GROUP BY r.phone, r.hour_of_day
+"""
+
+
 QUARANTINE_SUMMARY_SQL = """
 WITH split AS (
   SELECT feed, file_name,
