@@ -97,7 +97,7 @@ class TokenFile:
 
 
 def write_token_files(docs: DataFrame, root: str, model: str, end_id: int = END_ID,
-                      file_ids: int = 16_000_000) -> DataFrame:
+                      file_ids: int = 4_000_000) -> DataFrame:
     """Encode every whole text and write token files under ``root``, in ascending order of
     doc_id over files read by name; return ``(file, n_ids, n_docs)``.
 

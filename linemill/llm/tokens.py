@@ -22,7 +22,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 INNER_SPACE = re.compile(r"\s (?!\S)")
 #: Distinct words kept by a worker before it starts afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
