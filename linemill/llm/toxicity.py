@@ -180,7 +180,7 @@ def gram_odds(words: list[str], ids: np.ndarray, owner: np.ndarray, labels: np.n
     return np.where(seen[1] >= max(3, 0.01 * totals[1]), np.clip(odds, -2, 6), 0)
 
 
-def train(examples: pd.DataFrame, rounds: int = 300, batch: int = 96, seed: int = 7) -> dict[str, np.ndarray]:
+def train(examples: pd.DataFrame, rounds: int = 240, batch: int = 96, seed: int = 7) -> dict[str, np.ndarray]:
     """Fit the network to ``(text, label)`` rows.
 
     The first number of each character sequence starts from its odds. Only whole documents
