@@ -21,8 +21,8 @@ from linemill.llm.frames import slices, texts
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 INNER_SPACE = re.compile(r"\s (?!\S)")
-#: Distinct words kept by a worker before it starts afresh.
-CACHE_WORDS = 600_000
+#: Distinct words that a worker keeps; further ones are forgotten after use.
+CACHE_WORDS = 700_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -80,12 +80,15 @@ class Encoder:
 
     def encode(self, batch: list[str]) -> list[bytes]:
         cut = [None if INNER_SPACE.search(text) else text.split(" ") for text in batch]
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        self._learn(list(set().union(*(words[1:] for words in cut if words)) - self.known.keys()))
+        new = list(set().union(*(words[1:] for words in cut if words)) - self.known.keys())
+        self._learn(new)
         known = self.known.__getitem__
-        return [self._whole(text) if words is None else self._whole(words[0]) + b"".join(map(known, words[1:]))
-                for text, words in zip(batch, cut)]
+        out = [self._whole(text) if words is None else self._whole(words[0]) + b"".join(map(known, words[1:]))
+               for text, words in zip(batch, cut)]
+        if len(self.known) > CACHE_WORDS:
+            for word in new:
+                del self.known[word]
+        return out
 
 
 def encoded(docs: DataFrame, model: str, end_id: int | None = END_ID) -> DataFrame:
