@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.components import components
 from linemill.llm.frames import checkpointed, saved, texts
+from linemill.operators.joins import sized_join
 from linemill.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -140,6 +141,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return rows.join(owners, "fp").select("doc_id", "fp", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group; repeated rows of it all stay."""
+    spare = near_duplicates(docs, words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
+    return sized_join(docs, checkpointed(spare), "doc_id", "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group."""
     found = near_duplicates(read_table(spark, sf_dir, "documents"))
