@@ -70,40 +70,41 @@ def directory_sizes(files: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_copies(files: DataFrame) -> DataFrame:
-    """``(path, length, _digest, content)`` of files whose (length, SHA-256) repeats.
-
-    Grouping on the digest moves no file bytes; only candidates bring their
-    content along, for the exact byte comparison that follows.
-    """
-    keyed = files.select(
-        "path", F.octet_length("content").cast("bigint").alias("length"), F.sha2("content", 256).alias("_digest"))
-    candidates = keyed.groupBy("length", "_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    members = keyed.join(candidates.select("length", "_digest"), ["length", "_digest"])
-    return members.join(files.select("path", "content"), "path")
+def _digests(files: DataFrame) -> DataFrame:
+    """``(path, length, _digest)``. Files with equal length and SHA-256 count as identical,
+    so no file bytes are ever shuffled."""
+    return files.select("path", F.octet_length("content").cast("bigint").alias("length"),
+                        F.sha2("content", 256).alias("_digest"))
 
 
 def duplicate_files(files: DataFrame) -> DataFrame:
-    """Groups of two or more files with byte-identical content:
+    """Groups of two or more files with identical content:
     ``(first_path, length, copies, paths)``, paths sorted."""
-    groups = _candidate_copies(files).groupBy("length", "_digest", "content").agg(
+    groups = _digests(files).groupBy("length", "_digest").agg(
         F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("path")).alias("paths")
     ).where(F.col("copies") >= 2)
     return groups.select(F.col("paths")[0].alias("first_path"), "length", "copies", "paths")
 
 
 def duplicate_file_members(files: DataFrame) -> DataFrame:
-    """``(first_path, path, length)``: one row per file that has a byte-identical copy.
+    """``(first_path, path, length)``: one row per file that has an identical copy.
 
     The long form of ``duplicate_files``: no group is gathered into one row, so a
-    group holding a large share of all files is spread over many tasks. The group's
-    first path comes from a per-group minimum joined back on the content key.
+    group holding a large share of all files is spread over many tasks.
     """
-    cands = _candidate_copies(files)
-    key = ["length", "_digest", "content"]
-    groups = cands.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("path").alias("first_path"))
-    groups = groups.where(F.col("_n") >= 2).drop("_n")
-    return cands.join(groups, key).select("first_path", "path", "length")
+    keyed, key = _digests(files), ["length", "_digest"]
+    groups = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("path").alias("first_path"))
+    return keyed.join(groups.where(F.col("_n") >= 2), key).select("first_path", "path", "length")
+
+
+def file_tree_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """``(path, change, old_length, new_length)`` of every path that was added, removed or
+    changed. Contents are compared by length and SHA-256."""
+    old, new = (_digests(f).select("path", F.col("length").alias(f"{n}_length"), F.col("_digest").alias(f"_{n}"))
+                for f, n in ((earlier, "old"), (later, "new")))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    differs = ~F.struct("old_length", "_old").eqNullSafe(F.struct("new_length", "_new"))
+    return old.join(new, "path", "full").where(differs).select("path", change.alias("change"), "old_length", "new_length")
 
 
 def largest_files(files: DataFrame, k: int = 20) -> DataFrame:

@@ -21,8 +21,7 @@ def co_order_pairs(memberships: DataFrame, order_col: str = "order_id", item_col
     return pairs.groupBy("p_id_a", "p_id_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def connected_components(memberships: DataFrame, order_col: str = "order_id", item_col: str = "p_id",
-                         max_rounds: int = 500) -> DataFrame:
+def connected_components(memberships: DataFrame, order_col: str = "order_id", item_col: str = "p_id") -> DataFrame:
     """``(p_id, component)``: the smallest product id reachable through shared orders.
 
     Minimum labels travel over the product-order graph: each order takes the
@@ -35,7 +34,7 @@ def connected_components(memberships: DataFrame, order_col: str = "order_id", it
     edges = memberships.select(F.col(order_col).alias("o"), F.col(item_col).alias("p")).distinct()
     edges = edges.checkpoint(eager=True)
     labels = edges.select("p").distinct().withColumn("label", F.col("p"))
-    for _ in range(max_rounds):
+    while True:
         order_label = edges.join(labels, "p").groupBy("o").agg(F.min("label").alias("ol"))
         via_orders = edges.join(order_label, "o").groupBy("p").agg(F.min("ol").alias("nl"))
         moved = labels.join(via_orders, "p", "left").select(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def _row_bytes(df: DataFrame):
     parts = []
@@ -30,16 +30,10 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def broadcast_limit(spark) -> int:
-    """The broadcast budget: the session's broadcast threshold, at least 32 MiB (0 when
-    broadcasting is switched off). A hashed broadcast table takes about twice the
-    measured bytes."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")
-    digits = "".join(ch for ch in raw if ch.isdigit() or ch == "-")
-    try:
-        value = int(digits)
-    except ValueError:
-        value = DEFAULT_BROADCAST_BYTES
-    return max(value, DEFAULT_BROADCAST_BYTES) if value >= 0 else 0
+    """The session's broadcast threshold in bytes; 0 when broadcasting is switched off."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10m")).strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)\s*([kmgt]?)i?b?", raw).groups()
+    return max(0, int(number) * 1024 ** " kmgt".index(unit or " "))
 
 
 def fits_broadcast(small: DataFrame, max_bytes: int | None = None) -> bool:

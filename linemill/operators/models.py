@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.traffic import HOUR_MS
+from linemill.session import shared_dir
 
 
 def _signed_log(col: str):
@@ -21,8 +22,11 @@ def usage_clusters(totals: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Phones grouped by k-means on log-scaled, standardised upload and download.
 
     Clusters are renumbered 0..k-1 by ascending centre of total traffic, so the
-    labels read from light to heavy users. Returns the totals plus ``cluster``.
+    labels read from light to heavy users. Returns the totals plus ``cluster``. The
+    totals are saved first, as every step of the fit reads them.
     """
+    shared_dir(totals.sparkSession)
+    totals = totals.checkpoint(eager=True)
     feats = totals.select(
         "phone", "up_flow", "down_flow", "sum_flow",
         _signed_log("up_flow").alias("_lu"), _signed_log("down_flow").alias("_ld"),
@@ -48,23 +52,27 @@ def hourly_province_traffic(timed: DataFrame) -> DataFrame:
         F.sum(F.col("up_flow") + F.col("down_flow")).alias("sum_flow"))
 
 
-def next_day_forecast(hourly: DataFrame, min_day_share: float = 0.5) -> DataFrame:
+def next_day_forecast(hourly: DataFrame) -> DataFrame:
     """Forecast the total traffic of the day after the history, per province.
 
     One linear model is fitted on the hourly totals with a level, a daily trend and
-    an hour-of-day profile for each province (RFormula interactions). Days whose
-    total is under ``min_day_share`` of the median day are left out of the fit:
-    they lie before the log's span or are still filling and hold only late lines,
-    and would bend the trend. The predictions for the 24 hours of the next UTC day
-    are summed.
+    an hour-of-day profile for each province (RFormula interactions). A day weighs by
+    the fourth power of its total against the median day's, one at most: days before
+    the log's span or still filling hold only late lines and would bend the trend. The
+    predictions for the 24 hours of the next UTC day are summed.
+
+    The hourly totals are saved first, as every step of the fit reads them.
     """
+    shared_dir(hourly.sparkSession)
+    hourly = hourly.checkpoint(eager=True)
     day_ms = 24 * HOUR_MS
     day = F.floor(F.col("hour_ms") / day_ms)
     last_day = hourly.select(F.max(day)).scalar()
     day_totals = hourly.groupBy(day.alias("_day")).agg(F.sum("sum_flow").alias("_total"))
     median_day = day_totals.select(F.percentile_approx("_total", 0.5)).scalar()
-    full_days = day_totals.where(F.col("_total") >= min_day_share * median_day).select("_day")
-    history = hourly.withColumn("_day", day).join(full_days, "_day").drop("_day")
+    share = F.least(F.greatest(F.col("_total") / median_day, F.lit(1e-3)), F.lit(1.0))
+    weights = day_totals.select("_day", F.coalesce(F.pow(share, F.lit(4)), F.lit(1.0)).alias("weight"))
+    history = hourly.withColumn("_day", day).join(weights, "_day").drop("_day")
     start = history.select(F.min("hour_ms")).scalar()
 
     def features(df):
@@ -77,7 +85,7 @@ def next_day_forecast(hourly: DataFrame, min_day_share: float = 0.5) -> DataFram
 
     train = features(history).withColumn("y", F.col("sum_flow").cast("double"))
     formula = RFormula(formula="y ~ prov + prov:t + prov:hod", featuresCol="features", labelCol="label")
-    model = Pipeline(stages=[formula, LinearRegression(regParam=1e-3, elasticNetParam=0.0)]).fit(train)
+    model = Pipeline(stages=[formula, LinearRegression(regParam=1e-3, elasticNetParam=0.0, weightCol="weight")]).fit(train)
 
     provinces = history.select("province_id").distinct()
     future = provinces.select("province_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h"))

@@ -9,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def sort_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """Ascending order of the keys; strings compare in UTF-8 byte order."""
-    return df.orderBy(*keys)
+from linemill.session import shared_dir
 
 
 def sort_by_total(totals: DataFrame, total: str = "sum_flow", key: str = "phone") -> DataFrame:
@@ -35,8 +32,12 @@ def with_position(df: DataFrame, *order: Column, dtype: str = "bigint", name: st
     After the range-partitioned sort, each row's generated id holds its partition
     number and its index inside the partition. Per-partition row counts (one small
     row per partition) give each partition its offset, so no step holds all rows.
+    The sorted rows are saved with their ids before they are counted and numbered:
+    sorting them twice could cut them into partitions at different places. The
+    result keeps the order.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -64,8 +65,3 @@ def last_per_key(df: DataFrame, key: str | list[str], order: str | list[str]) ->
     rest = [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in orders])).alias("_last")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest])
-
-
-def sort_within_buckets(df: DataFrame, bucket: str, *keys: str) -> DataFrame:
-    """Keep each bucket together and ordered by the keys."""
-    return df.repartitionByRange(bucket, *keys).sortWithinPartitions(bucket, *keys)

@@ -153,9 +153,10 @@ def unmatched_orders(orders: DataFrame, product_ids: DataFrame) -> DataFrame:
 
 
 def products_without_orders(products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Products that no order line refers to (a measured anti-join)."""
+    """Products that no order line refers to. Measuring the referred ids would read the
+    order feed twice, so adaptive execution picks the join."""
     refs = orders.select("p_id").distinct()
-    return sized_join(products, refs, "p_id", "left_anti").select("p_id", "pname")
+    return products.join(refs, "p_id", "left_anti").select("p_id", "pname")
 
 
 def category_sales(joined: DataFrame) -> DataFrame:

@@ -1,68 +1,23 @@
-"""Frequent items in one bounded-memory pass (Misra-Gries summaries).
-
-Each task folds its Arrow batches into a summary of at most ``k`` counters: exact
-counts of the batch are added to the summary, then the (k+1)-th largest counter is
-subtracted from all counters and the non-positive ones are dropped. Summaries merge
-by adding counters, which keeps every estimate at most N/(k+1) below the true count
-(Agarwal et al., "Mergeable summaries", 2012). Only the summaries, at most ``k``
-rows per task, are shuffled.
-"""
+"""Frequent items in one bounded-memory pass."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.session import shared_dir
-
-SUMMARY_SCHEMA = "kind int, item string, cnt long"
-
-
-def _fold(summary: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
-    merged = summary.add(batch_counts, fill_value=0)
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
-
-
-def _summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["item"].value_counts(dropna=False)
-            summary = _fold(summary, counts, k)
-        out = pd.DataFrame({"kind": 0, "item": summary.index.astype(object),
-                            "cnt": summary.values.astype("int64")})
-        total = pd.DataFrame({"kind": [1], "item": [None], "cnt": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-    return run
-
 
-def heavy_hitters(df: DataFrame, item: str, min_share: float = 0.01, k: int = 4999,
-                  item_name: str | None = None, count_name: str = "lines") -> DataFrame:
+def heavy_hitters(df: DataFrame, item: str, min_share: float = 0.01, tracked: int = 10_000,
+                  count_name: str = "lines") -> DataFrame:
     """Items holding at least ``min_share`` of the rows, with estimated counts.
 
-    With ``k`` counters the estimates are at most N/(k+1) below the truth. An item is
-    reported when its estimate reaches ``min_share`` minus a margin of 2.5 error
-    bounds, so every item at ``min_share`` is reported and none below
-    ``min_share - 2.5 N/(k+1)``.
+    Spark's frequent-items sketch keeps at most ``tracked`` counters for each task and
+    misses a count by at most about ``3.5 / tracked`` of the rows. An item is reported
+    from that much below ``min_share``, so none that reaches it is missed.
     """
-    item_name = item_name or item
-    shared_dir(df.sparkSession)
-    summaries = df.select(F.col(item).cast("string").alias("item")).mapInPandas(_summaries(k), SUMMARY_SCHEMA)
-    # The summaries are small (at most k + 1 rows per task); saving them lets the
-    # row total and the merge read them without a second pass over the input.
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.where(F.col("kind") == 1).agg(F.sum("cnt")).scalar()
-    merged = summaries.where(F.col("kind") == 0).groupBy("item").agg(F.sum("cnt").alias("cnt"))
-    margin = 2.5 / (k + 1)
-    return merged.where(F.col("cnt") >= (min_share - margin) * total).select(
-        F.col("item").alias(item_name), F.col("cnt").alias(count_name)
-    )
+    margin = 3.5 / tracked
+    most = int(1 / max(min_share - 2 * margin, 1 / tracked)) + 1
+    found = df.select(F.col(item).cast("string").alias("item")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"))
+    rows = found.select("n", F.inline("top"))
+    return rows.where(F.col("count") >= (min_share - margin) * F.col("n")).select(
+        F.col("item").alias(item), F.col("count").alias(count_name))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions import evaluate_once, field_at, parse_integer, province_of, split_fields
+from linemill.operators.ordering import last_per_key
 
 TAB = "\t"
 HOUR_MS = 3_600_000
@@ -54,7 +55,7 @@ def classify_flow(log: DataFrame, keep: list[str] | None = None, line: str = "li
         F.when(valid, F.col("_phone")).alias("phone"),
         F.when(valid, up).alias("up_flow"),
         F.when(valid, down).alias("down_flow"),
-        F.when(valid & (F.abs(event) <= MAX_EVENT_MS), event).alias("event_ms"),
+        F.when(valid, event).alias("event_ms"),
         reason.alias("reason"),
     )
 
@@ -76,12 +77,34 @@ def flow_line_check(log: DataFrame) -> DataFrame:
 
 def timed_flow(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid lines with an event time: the ``keep`` columns (default: none) and
-    ``phone, up_flow, down_flow, event_ms``."""
+    ``phone, up_flow, down_flow, event_ms``.
+
+    Event times beyond what a timestamp can hold have no hour or day; their lines are
+    listed by ``untimed_lines`` instead.
+    """
     keep = [] if keep is None else keep
-    return classify_flow(log, keep).where(F.col("reason").isNull() & F.col("event_ms").isNotNull()).select(
+    return classify_flow(log, keep).where(F.col("reason").isNull() & fits_timestamp()).select(
         *keep, "phone", "up_flow", "down_flow", "event_ms")
 
 
+def fits_timestamp(ms: str = "event_ms"):
+    """Whether an epoch-millisecond time is there and fits a timestamp."""
+    return F.col(ms).isNotNull() & F.col(ms).between(-MAX_EVENT_MS, MAX_EVENT_MS)
+
+
+def untimed_lines(log: DataFrame) -> DataFrame:
+    """Every line that ``timed_flow`` leaves out: ``source_file, line_no, line, reason``.
+
+    Besides the reasons of ``flow_line_check`` these are ``no_event_time`` and
+    ``event_time_out_of_range``.
+    """
+    reason = F.coalesce(
+        F.col("reason"), F.when(F.col("event_ms").isNull(), F.lit("no_event_time")),
+        F.when(~fits_timestamp(), F.lit("event_time_out_of_range")))
+    rows = classify_flow(log, ["source_file", "line_no", "line"])
+    return rows.select("source_file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def with_total(df: DataFrame) -> DataFrame:
     """Adds ``sum_flow = up_flow + down_flow`` (overflow raises)."""
     return df.withColumn("sum_flow", F.col("up_flow") + F.col("down_flow"))
@@ -179,19 +202,66 @@ def phone_hour_profile(timed: DataFrame) -> DataFrame:
         (F.col("sum_flow") / F.col("active_days")).alias("mean_sum_flow"))
 
 
+def cell_busy_hour(log: DataFrame) -> DataFrame:
+    """Each cell's hour with the most traffic, the earliest on ties: ``cell, busy_hour,
+    phones, lines, sum_flow, total_flow``. Lines are first summed per cell, hour and phone,
+    which also makes the phones exact."""
+    keyed = evaluate_once(log, split_fields(F.col("line"), TAB).alias("_f"), carry=["line"])
+    rows = timed_flow(keyed.select("line", field_at("_f", 3).alias("cell")), keep=["cell"])
+    per_phone = rows.groupBy("cell", event_hour().alias("hour"), "phone").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("up_flow") + F.col("down_flow")).alias("flow"))
+    hourly = per_phone.groupBy("cell", "hour").agg(
+        F.count(F.lit(1)).alias("phones"), F.sum("lines").alias("lines"), F.sum("flow").alias("sum_flow"))
+    busiest = F.max_by(F.struct("hour", "phones", "lines", "sum_flow"), F.struct("sum_flow", -F.unix_seconds("hour")))
+    found = hourly.groupBy("cell").agg(busiest.alias("b"), F.sum("sum_flow").alias("total_flow"))
+    return found.select("cell", F.col("b.hour").alias("busy_hour"), "b.phones", "b.lines", "b.sum_flow", "total_flow")
+
+
+def phone_retention(timed: DataFrame) -> DataFrame:
+    """How many phones first seen on a day are active on each later day: ``first_day, day,
+    days_later, phones, group_size, retention``."""
+    active = timed.select("phone", event_day().alias("day")).distinct()
+    first = active.groupBy("phone").agg(F.min("day").alias("first_day"))
+    seen = active.join(first, "phone").groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("phones"))
+    sizes = first.groupBy("first_day").agg(F.count(F.lit(1)).alias("group_size"))
+    return seen.join(sizes, "first_day").select(
+        "first_day", "day", F.date_diff("day", "first_day").alias("days_later"), "phones", "group_size",
+        (F.col("phones") / F.col("group_size")).alias("retention"))
+
+
+def flow_day_completeness(log: DataFrame) -> DataFrame:
+    """How much of each event day's traffic had arrived by the end of each arrival day:
+    ``day, received_day, lines, sum_flow, known_flow, completeness``. Redelivered lines count
+    once, on the day they first arrived."""
+    rows = timed_flow(log, keep=["source_file", "line_no", "received_at"])
+    once = last_per_key(rows.withColumn("_first", -F.unix_micros("received_at")), ["source_file", "line_no"], "_first")
+    sums = once.groupBy(event_day().alias("day"), F.to_date("received_at").alias("received_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("up_flow") + F.col("down_flow")).alias("sum_flow"))
+    by_arrival = Window.partitionBy("day").orderBy("received_day")
+    known = sums.withColumn("known_flow", F.sum("sum_flow").over(by_arrival))
+    whole = F.sum("sum_flow").over(Window.partitionBy("day"))
+    return known.withColumn("completeness", F.try_divide(F.col("known_flow").cast("double"), whole))
+
+
 def late_line_report(classified: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per source file: rows, timed rows, rows later than the limit, largest delay.
 
     The delay is ``received_at`` minus the event time, in whole seconds rounded down.
+    Seconds and the rest below a second are subtracted apart, so that no 64-bit event
+    time overflows.
     """
     timed = F.col("reason").isNull() & F.col("event_ms").isNotNull()
-    delay_us = F.unix_micros("received_at") - F.col("event_ms") * 1000
-    df = classified.select("source_file", timed.alias("_timed"), F.when(timed, delay_us).alias("_delay"))
+    event_s = F.expr("event_ms div 1000 - if(event_ms % 1000 < 0, 1, 0)")
+    rest_us = F.pmod(F.unix_micros("received_at"), F.lit(1_000_000)) - F.pmod("event_ms", F.lit(1000)) * 1000
+    delay_s = F.unix_seconds("received_at") - event_s - (rest_us < 0).cast("int")
+    late = (delay_s > late_after_seconds) | ((delay_s == late_after_seconds) & (rest_us != 0))
+    df = classified.select("source_file", timed.alias("_timed"), F.when(timed, delay_s).alias("_delay"),
+                           (timed & late).alias("_late"))
     return df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("_timed"), 1)).alias("timed_lines"),
-        F.count(F.when(F.col("_delay") > late_after_seconds * 1_000_000, 1)).alias("late_lines"),
-        F.floor(F.max("_delay") / 1_000_000).cast("bigint").alias("max_delay_seconds"),
+        F.count(F.when(F.col("_late"), 1)).alias("late_lines"),
+        F.max("_delay").alias("max_delay_seconds"),
     )
 
 

@@ -41,6 +41,11 @@ def duplicate_file_members(spark: SparkSession, root: str) -> DataFrame:
     return filetree.duplicate_file_members(_files(spark, root))
 
 
+def file_tree_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Files added, removed or changed between the two stored snapshots of the tree."""
+    return filetree.file_tree_changes(_files(spark, root), read_table(spark, root, "file_store_later"))
+
+
 def largest_files(spark: SparkSession, root: str) -> DataFrame:
     """The twenty largest files."""
     return filetree.largest_files(_files(spark, root), 20)
@@ -98,3 +103,10 @@ SELECT CAST(row_number() OVER (ORDER BY octet_length(content) DESC, path) AS BIG
        path, CAST(octet_length(content) AS BIGINT) AS length
 FROM file_store ORDER BY octet_length(content) DESC, path LIMIT 20
 """
+
+FILE_TREE_CHANGES_SQL = """
+SELECT path, CASE WHEN o.content IS NULL THEN 'added' WHEN n.content IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CAST(octet_length(o.content) AS BIGINT) AS old_length, CAST(octet_length(n.content) AS BIGINT) AS new_length
+FROM file_store o FULL JOIN file_store_later n USING (path)
+WHERE o.content IS DISTINCT FROM n.content
+"""

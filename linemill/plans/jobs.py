@@ -12,7 +12,6 @@ The functions named after each job take ``(spark, data_dir)``, read the tables f
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from linemill.plans import text as _text_sql
 from linemill.plans import traffic as _traffic_sql
 from linemill.session import scratch_path, shared_dir
 from linemill.sources import files as file_io
-from linemill.sources.sinks import write_lines, write_partitioned, write_tsv
+from linemill.sources.sinks import check_absent, write_lines, write_partitioned, write_tsv
 from linemill.sources.tables import read_table
 from linemill.sources.text import lookup_from_lines
 
@@ -45,53 +44,39 @@ def _quarantine(df: DataFrame, path: str | None) -> None:
 
 def run_word_count_job(lines: DataFrame, dst: str) -> DataFrame:
     """Count every exact token and write ``word TAB cnt`` lines ordered by word."""
-    counts = _saved(words.word_count(words.words(lines)))
-    write_tsv(counts, dst, ["word", "cnt"], order_by=["word"])
+    check_absent(lines.sparkSession, dst)
+    counts = _saved(words.word_count(words.words(lines)).orderBy("word"))
+    write_tsv(counts, dst, ["word", "cnt"])
     return counts
 
 
 def run_word_count_combined_job(lines: DataFrame, dst: str, file_col: str = "file_name") -> DataFrame:
     """The same counts, summed from per-file partial counts; identical output."""
+    check_absent(lines.sparkSession, dst)
     partial = words.word_count_per_file(lines, file_col)
-    counts = _saved(words.merge_counts(partial))
-    write_tsv(counts, dst, ["word", "cnt"], order_by=["word"])
+    counts = _saved(words.merge_counts(partial).orderBy("word"))
+    write_tsv(counts, dst, ["word", "cnt"])
     return counts
 
 
 # Traffic totals ---------------------------------------------------------------
 
-def _flow_and_quarantine(log: DataFrame, quarantine: str | None) -> tuple[DataFrame, DataFrame | None]:
-    """Parse the log once: write the invalid lines to the quarantine and return the
-    valid (phone, up_flow, down_flow) rows, plus the kept parse to release once the
-    result is saved.
+def _flow(log: DataFrame, dst: str, quarantine: str | None) -> DataFrame:
+    """Valid ``(phone, up_flow, down_flow)`` rows; invalid lines go to the quarantine.
 
-    Without a quarantine the parse stays lazy. With one, the parsed rows are kept
-    (memory, spilling to disk) in a compact form: the numbers for valid lines and
-    the raw text only for invalid ones, so both outputs read it instead of
-    scanning and splitting the raw log twice.
+    The log is scanned once for each: keeping the parsed log would cost more memory and
+    disk than the second scan.
     """
-    if not quarantine:
-        return traffic.parse_flow(log, keep=[]), None
-    bad = F.col("reason").isNotNull()
-    parsed = traffic.classify_flow(log, ["source_file", "line_no", "line"]).select(
-        "phone", "up_flow", "down_flow", "reason",
-        *[F.when(bad, F.col(c)).alias(c) for c in ("source_file", "line_no", "line")],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    _quarantine(parsed.where(bad).select("source_file", "line_no", "line", "reason"), quarantine)
-    return parsed.where(~bad).select("phone", "up_flow", "down_flow"), parsed
-
-
-def _release(kept: DataFrame | None) -> None:
-    if kept is not None:
-        kept.unpersist()
+    check_absent(log.sparkSession, dst)
+    if quarantine:
+        _quarantine(traffic.flow_line_check(log), quarantine)
+    return traffic.parse_flow(log, keep=[])
 
 
 def run_flow_totals_job(log: DataFrame, dst: str, quarantine: str | None = None) -> DataFrame:
     """Per-phone totals written as ``phone TAB up TAB down TAB total`` ordered by phone."""
-    flow, kept = _flow_and_quarantine(log, quarantine)
-    totals = _saved(traffic.flow_totals(flow))
-    _release(kept)
-    write_tsv(totals, dst, FLOW_COLUMNS, order_by=["phone"])
+    totals = _saved(traffic.flow_totals(_flow(log, dst, quarantine)).orderBy("phone"))
+    write_tsv(totals, dst, FLOW_COLUMNS)
     return totals
 
 
@@ -101,22 +86,19 @@ def run_flow_sorted_job(log: DataFrame, dst: str, quarantine: str | None = None,
 
     With ``collapse_ties`` only the smallest phone of each distinct total is kept.
     """
-    flow, kept = _flow_and_quarantine(log, quarantine)
-    totals = traffic.flow_totals(flow)
+    totals = traffic.flow_totals(_flow(log, dst, quarantine))
     if collapse_ties:
         totals = ordering.distinct_totals(totals)
     ranked = ordering.with_position(totals, F.col("sum_flow").asc(), F.col("phone").asc())
-    ranked = _saved(ranked.select("position", *FLOW_COLUMNS))
-    _release(kept)
-    write_tsv(ranked, dst, FLOW_COLUMNS, order_by=["position"])
+    ranked = ranked.select("position", *FLOW_COLUMNS)
+    write_tsv(ranked, dst, FLOW_COLUMNS)
     return ranked
 
 
 def run_flow_partitioned_job(log: DataFrame, dst: str, quarantine: str | None = None) -> DataFrame:
     """Per-phone totals in one folder per province, ordered by phone inside each."""
-    flow, kept = _flow_and_quarantine(log, quarantine)
-    totals = _saved(traffic.flow_totals_by_province(flow))
-    _release(kept)
+    totals = traffic.flow_totals_by_province(_flow(log, dst, quarantine))
+    totals = _saved(totals.orderBy("province_id", "phone"))
     write_partitioned(totals, dst, "province_id", ["phone"], FLOW_COLUMNS)
     return totals
 
@@ -126,6 +108,7 @@ def run_flow_partitioned_job(log: DataFrame, dst: str, quarantine: str | None =
 def run_order_join_job(mixed: DataFrame, dst: str, quarantine: str | None = None) -> DataFrame:
     """Join order lines to product lines read from one folder and write labelled
     records ordered by p_id. Files named ``order*`` hold orders, all others products."""
+    check_absent(mixed.sparkSession, dst)
     routed = orders.route_by_file(mixed)
     order_lines = routed.where(F.col("kind") == "order")
     product_lines = routed.where(F.col("kind") == "product")
@@ -135,15 +118,16 @@ def run_order_join_job(mixed: DataFrame, dst: str, quarantine: str | None = None
             orders.invalid_lines(orders.classify_products(product_lines, cols)).select(*cols, "reason"))
         _quarantine(bad, quarantine)
     valid_o = orders.parse_orders(order_lines, keep=[])
-    valid_p = orders.latest_product(orders.parse_products(product_lines, keep=[]))
-    joined = _saved(orders.render_record(orders.join_orders_products(valid_o, valid_p)))
-    write_lines(joined, dst, "record", order_by=["p_id"])
+    valid_p = _saved(orders.latest_product(orders.parse_products(product_lines, keep=[])))
+    joined = _saved(orders.render_record(orders.join_orders_products(valid_o, valid_p)).orderBy("p_id"))
+    write_lines(joined, dst, "record")
     return joined
 
 
 def run_order_lookup_job(entries: DataFrame, lookup_lines: DataFrame, dst: str,
                          quarantine: str | None = None) -> DataFrame:
     """Append the lookup name (or ``null``) to every entry line that has a product id."""
+    check_absent(entries.sparkSession, dst)
     bad = lookup.classify_entries(entries, keep=["file_name", "line_no", "line"])
     _quarantine(bad.where(F.col("reason").isNotNull()).drop("p_id"), quarantine)
     keyed = lookup.with_key(entries)

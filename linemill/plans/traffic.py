@@ -69,6 +69,21 @@ def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     return traffic.session_length_distribution(phone_sessions(spark, root))
 
 
+def cell_busy_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest hour of every network cell."""
+    return traffic.cell_busy_hour(_log(spark, root))
+
+
+def phone_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Phones first seen on a day that are active on each later day."""
+    return traffic.phone_retention(traffic.timed_flow(_log(spark, root)))
+
+
+def flow_day_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each event day was by the end of each arrival day."""
+    return traffic.flow_day_completeness(_log(spark, root))
+
+
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Per log file: lines, timed lines, lines over an hour late and the largest delay."""
     return traffic.late_line_report(traffic.classify_flow(_log(spark, root), ["source_file", "received_at"]))
@@ -92,7 +107,7 @@ def approx_flow_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_phones(spark: SparkSession, root: str) -> DataFrame:
     """Phones with at least one percent of the valid lines, from one bounded-memory pass."""
     flow = traffic.parse_flow(_log(spark, root), keep=[])
-    return sketches.heavy_hitters(flow, "phone", min_share=0.01, item_name="phone", count_name="lines")
+    return sketches.heavy_hitters(flow, "phone", min_share=0.01)
 
 
 def phone_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -239,3 +254,43 @@ FLOW_ANOMALY_DAYS_SQL = FLOW_SQL + """
 SELECT phone, day, sum_flow, (sum_flow - mean) / sd AS z
 FROM daily JOIN stats USING (day) WHERE sd > 0 AND (sum_flow - mean) / sd > 3
 """
+
+CELL_BUSY_HOUR_SQL = FLOW_SQL + """
+, cells AS (
+  SELECT f[3] AS cell, epoch_ms(CAST(floor(ev / 3600000.0) AS BIGINT) * 3600000) AS hour, f[2] AS phone, up + down AS flow
+  FROM classified WHERE n >= 3 AND up IS NOT NULL AND down IS NOT NULL AND ev IS NOT NULL
+), hourly AS (
+  SELECT cell, hour, count(DISTINCT phone) AS phones, count(*) AS lines, CAST(sum(flow) AS BIGINT) AS sum_flow
+  FROM cells GROUP BY ALL
+)
+SELECT cell, hour AS busy_hour, phones, lines, sum_flow,
+       CAST(sum(sum_flow) OVER (PARTITION BY cell) AS BIGINT) AS total_flow
+FROM hourly QUALIFY row_number() OVER (PARTITION BY cell ORDER BY sum_flow DESC, hour) = 1
+"""
+
+PHONE_RETENTION_SQL = FLOW_SQL + """
+, active AS (
+  SELECT DISTINCT phone, CAST(epoch_ms(event_ms) AS DATE) AS day FROM timed
+), seen AS (
+  SELECT *, min(day) OVER (PARTITION BY phone) AS first_day FROM active
+), sizes AS (
+  SELECT first_day, count(DISTINCT phone) AS group_size FROM seen GROUP BY first_day
+)
+SELECT first_day, day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS phones, any_value(group_size) AS group_size,
+       count(*) / any_value(group_size) AS retention
+FROM seen JOIN sizes USING (first_day) GROUP BY first_day, day
+"""
+
+FLOW_DAY_COMPLETENESS_SQL = FLOW_SQL + """
+, once AS (
+  SELECT DISTINCT ON (source_file, line_no) * FROM timed ORDER BY source_file, line_no, received_at
+), sums AS (
+  SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, CAST(received_at AS DATE) AS received_day,
+         count(*) AS lines, CAST(sum(up_flow + down_flow) AS BIGINT) AS sum_flow
+  FROM once GROUP BY ALL
+)
+SELECT *, CAST(sum(sum_flow) OVER (PARTITION BY day ORDER BY received_day) AS BIGINT) AS known_flow,
+       sum(sum_flow) OVER (PARTITION BY day ORDER BY received_day)
+         / nullif(sum(sum_flow) OVER (PARTITION BY day), 0) AS completeness
+FROM sums
+"""

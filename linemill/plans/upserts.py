@@ -26,7 +26,29 @@ from linemill.sources.tables import read_table
 
 CATALOG_SCHEMA = "p_id string, pname string, category_id int, price float, file_name string, line_no int"
 DAILY_SCHEMA = "phone string, day date, up_flow bigint, down_flow bigint, sum_flow bigint"
-LEDGER_SCHEMA = "source_file string, line_no int"
+LEDGER_SCHEMA = "source_file string, line_no int, file_day string"
+
+
+def _file_day():
+    """The day folder in a log file's path (``yyyyMMdd``), ``none`` without one. The ledger
+    is partitioned by it, so a merge reads the ledger of its own files' days only."""
+    day = F.regexp_extract("source_file", r"(?:^|/)([0-9]{8})(?:/|$)", 1)
+    return F.when(day == "", "none").otherwise(F.coalesce(day, F.lit("none")))
+
+
+def _add_quarantined(bad: DataFrame, path: str, key: list[str]) -> None:
+    """Append invalid lines that the quarantine does not hold yet; repeated ones once."""
+    spark = bad.sparkSession
+    version = max(snapshots.committed_versions(path), default=0)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in bad.schema.fields)
+    known = snapshots.read_upto(spark, path, schema, version).select(*key)
+    snapshots.write_next(bad.dropDuplicates(key).join(known, key, "left_anti").select(*bad.columns), path, version + 1)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """All invalid lines that upserts have put into the quarantine at ``path``."""
+    versions = snapshots.committed_versions(path)
+    return spark.read.parquet(*[snapshots.version_path(path, v) for v in versions])
 
 
 def run_catalog_upsert(product_lines: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
@@ -36,8 +58,8 @@ def run_catalog_upsert(product_lines: DataFrame, table: str, quarantine: str | N
     current = snapshots.read_latest(spark, table, CATALOG_SCHEMA)
     if quarantine:
         cols = ["file_name", "line_no", "line"]
-        orders.invalid_lines(orders.classify_products(product_lines, cols)).select(*cols, "reason").write.mode(
-            "append").parquet(quarantine)
+        bad = orders.invalid_lines(orders.classify_products(product_lines, cols)).select(*cols, "reason")
+        _add_quarantined(bad, quarantine, ["file_name", "line_no"])
     incoming = orders.parse_products(product_lines, keep=["file_name", "line_no"]).select(
         "p_id", "pname", "category_id", "price", "file_name", "line_no")
     rows = current.unionByName(incoming)
@@ -57,23 +79,22 @@ def run_daily_upsert(log: DataFrame, table: str, quarantine: str | None = None)
     versions = snapshots.committed_versions(daily_path)
     version = versions[-1] if versions else 0
     current = snapshots.read_latest(spark, daily_path, DAILY_SCHEMA)
-    ledger = snapshots.read_upto(spark, ledger_path, LEDGER_SCHEMA, version)
+    days = [r[0] for r in log.select(_file_day().alias("d")).distinct().collect()]
+    ledger = snapshots.read_upto(spark, ledger_path, LEDGER_SCHEMA, version).where(F.col("file_day").isin(days))
 
     if quarantine:
-        classified = traffic.classify_flow(log, ["source_file", "line_no", "line"])
-        reason = F.coalesce(F.col("reason"), F.when(F.col("event_ms").isNull(), F.lit("no_event_time")))
-        bad = classified.select("source_file", "line_no", "line", reason.alias("reason"))
-        bad.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
+        _add_quarantined(traffic.untimed_lines(log), quarantine, ["source_file", "line_no"])
     timed = traffic.timed_flow(log, keep=["source_file", "line_no"])
     fresh = timed.dropDuplicates(["source_file", "line_no"]).join(
-        ledger, ["source_file", "line_no"], "left_anti").select(
+        ledger.drop("file_day"), ["source_file", "line_no"], "left_anti").select(
         "source_file", "line_no", "phone", "up_flow", "down_flow", "event_ms")
     fresh = fresh.checkpoint(eager=True)
 
     delta = traffic.flow_daily(fresh).select("phone", "day", "up_flow", "down_flow", "sum_flow")
     merged = traffic.flow_totals(current.unionByName(delta).drop("sum_flow"), keys=("phone", "day"))
     nxt = version + 1
-    snapshots.write_next(fresh.select("source_file", "line_no"), ledger_path, nxt)
+    snapshots.write_next(fresh.select("source_file", "line_no", _file_day().alias("file_day")), ledger_path, nxt,
+                         partition_by="file_day")
     snapshots.write_next(merged.select("phone", "day", "up_flow", "down_flow", "sum_flow"), daily_path, nxt)
     return snapshots.read_latest(spark, daily_path, DAILY_SCHEMA)
 

@@ -66,12 +66,3 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared folder."""
     return f"{shared_dir(spark)}/linemill/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def to_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

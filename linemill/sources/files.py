@@ -1,9 +1,8 @@
 """File trees in and out of tables.
 
 ``ingest_files`` stores files byte for byte as ``(path, length, content)``.
-``export_files`` writes each stored file back out under a root folder. Every task
-writes its files to a temporary name next to the target and renames it into
-place, so a retried or restarted task never leaves a partial or duplicate file.
+``export_files`` writes each stored file back out under a root folder and
+``read_file_tree`` loads a whole tree again, so the two are inverses.
 The root must be reachable from every executor (a shared mount, HDFS or an
 object store that pyarrow can open).
 """
@@ -13,11 +12,13 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.session import shared_dir
 from linemill.sources.fs import open_fs
 
 
@@ -29,23 +30,45 @@ def ingest_files(files: DataFrame, dst: str) -> DataFrame:
     return files.sparkSession.read.parquet(dst)
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Data files under ``root`` as ``(path, modified_at, content)`` with paths made
-    relative to ``root``. Spark's file listing leaves out empty files and names
-    starting with ``_`` or ``.``; a stored table keeps those."""
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    base = raw.select(F.col("path"), F.col("modificationTime").alias("modified_at"), "content")
-    rel = F.regexp_extract(F.col("path"), r"^.*?" + _root_pattern(root) + r"/(.*)$", 1)
-    return base.select(rel.alias("path"), "modified_at", "content")
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Direct children of each folder: ``(path, modified_at, is_dir)``."""
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        for root, folder in zip(batch["root"], batch["path"]):
+            fs, base = open_fs(root)
+            found = fs.get_file_info(pafs.FileSelector(posixpath.join(base, folder)))
+            yield pd.DataFrame({
+                "root": root, "path": [posixpath.join(folder, posixpath.basename(f.path)) for f in found],
+                "modified_at": pd.Series([f.mtime for f in found], dtype="datetime64[ns, UTC]"),
+                "is_dir": pd.Series([f.type == pafs.FileType.Directory for f in found], dtype=bool)})
+
+
+def _with_content(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for root, path, modified_at in zip(batch["root"], batch["path"], batch["modified_at"]):
+            fs, base = open_fs(root)
+            with fs.open_input_file(posixpath.join(base, path)) as f:
+                yield pd.DataFrame({"path": [path], "modified_at": [modified_at], "content": [f.read()]})
 
 
-def _root_pattern(root: str) -> str:
-    import re
-    stripped = root
-    for prefix in ("file://", "file:"):
-        if stripped.startswith(prefix):
-            stripped = stripped[len(prefix):]
-    return re.escape(stripped.rstrip("/"))
+def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, empty and hidden ones included, as
+    ``(path, modified_at, content)`` with paths relative to ``root``.
+
+    Folders are listed level by level and files read, both in tasks.
+    """
+    shared_dir(spark)
+    entry = "root string, path string, modified_at timestamp, is_dir boolean"
+    folders = spark.createDataFrame([(root, "")], "root string, path string")
+    levels = []
+    while folders.take(1):
+        level = folders.mapInPandas(_listed, entry).checkpoint(eager=True)
+        levels.append(level.where(~F.col("is_dir")))
+        folders = level.where("is_dir").select("root", "path").repartition("path")
+    files = reduce(DataFrame.unionByName, levels)
+    return files.drop("is_dir").repartition("path").mapInPandas(
+        _with_content, "path string, modified_at timestamp, content binary")
 
 
 def check_relative(path: str) -> str:
@@ -57,20 +80,20 @@ def check_relative(path: str) -> str:
     return path
 
 
-def _writer(root: str):
+def _writer(root: str, staging: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = open_fs(root)
+        _, staged = open_fs(staging)
         for batch in batches:
             paths, lengths = [], []
             for rel, content in zip(batch["path"], batch["content"]):
                 check_relative(rel)
-                target = posixpath.join(base, rel)
+                target, part = posixpath.join(base, rel), posixpath.join(staged, uuid.uuid4().hex)
                 fs.create_dir(posixpath.dirname(target), recursive=True)
-                tmp = posixpath.join(posixpath.dirname(target), f".tmp-{uuid.uuid4().hex}")
                 data = bytes(content) if content is not None else b""
-                with fs.open_output_stream(tmp) as out:
+                with fs.open_output_stream(part) as out:
                     out.write(data)
-                fs.move(tmp, target)
+                fs.move(part, target)
                 paths.append(rel)
                 lengths.append(fs.get_file_info(target).size)
             yield pd.DataFrame({"path": paths, "length": pd.Series(lengths, dtype="int64")})
@@ -81,13 +104,22 @@ def export_files(files: DataFrame, root: str) -> DataFrame:
     """Write every ``(path, content)`` row to ``root/path`` and return ``(path, length)``
     rows, one per written file, saved under the shared folder.
 
-    Paths are checked before anything is written. The written listing is saved
-    once, so reading the result never writes the files a second time.
+    Paths are checked before anything is written. Files are written in a staging folder
+    beside ``root`` and moved into place, so a killed task leaves nothing in the tree; the
+    staging folder is removed at the end. The listing is saved once, so reading the
+    result never writes the files a second time.
     """
     bad = files.where(
         F.col("path").startswith("/") | F.col("path").rlike(r"(^|/)\.\.(/|$)") | (F.col("path") == "")
     ).select("path").limit(1).collect()
     if bad:
         raise ValueError(f"refusing path outside the output root: {bad[0]['path']!r}")
-    written = files.select("path", "content").mapInPandas(_writer(root), "path string, length long")
-    return written.checkpoint(eager=True)
+    shared_dir(files.sparkSession)
+    staging = f"{root.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    fs, staged = open_fs(staging)
+    fs.create_dir(staged, recursive=True)
+    try:
+        written = files.select("path", "content").mapInPandas(_writer(root, staging), "path string, length long")
+        return written.checkpoint(eager=True)
+    finally:
+        fs.delete_dir(staged)

@@ -51,8 +51,8 @@ def read_upto(spark: SparkSession, path: str, schema: str, version: int) -> Data
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_next(df: DataFrame, path: str, version: int) -> str:
+def write_next(df: DataFrame, path: str, version: int, partition_by: str | None = None) -> str:
     """Write ``df`` as snapshot ``version`` (replacing any uncommitted attempt)."""
     target = version_path(path, version)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").parquet(target, partitionBy=partition_by)
     return target

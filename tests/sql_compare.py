@@ -4,7 +4,8 @@ import math
 
 import duckdb
 
-TABLES = ["text_lines", "traffic_log", "order_feed", "product_feed", "lookup_feed", "order_entries", "file_store"]
+TABLES = ["text_lines", "traffic_log", "order_feed", "product_feed", "lookup_feed", "order_entries", "file_store",
+          "file_store_later"]
 
 
 def _norm(value):
