@@ -21,8 +21,8 @@ from linemill.operators.ordering import last_per_key
 TAB = "\t"
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
-# Largest epoch-millisecond magnitude whose microseconds still fit in 64 bits.
-MAX_EVENT_MS = 9_223_372_036_854_775
+# Largest epoch-millisecond magnitude whose hour and day still fit 64 bits of microseconds.
+MAX_EVENT_MS = (2**63 - 1) // 1000 - DAY_MS
 
 
 def classify_flow(log: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:

@@ -48,7 +48,7 @@ def read_upto(spark: SparkSession, path: str, schema: str, version: int) -> Data
     paths = [version_path(path, v) for v in committed_versions(path) if v <= version]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).drop("v")
 
 
 def write_next(df: DataFrame, path: str, version: int, partition_by: str | None = None) -> str:

@@ -45,20 +45,15 @@ def test_phone_sessions_match_brute_force(spark):
 
 
 def test_heavy_hitters_bounds(spark):
+    """More items than counters, so counts are really estimated."""
     rng = random.Random(11)
-    items = ["hot"] * 3000 + ["warm"] * 120 + ["edge"] * 95 + [f"x{rng.randint(0, 5000)}" for _ in range(6785)]
+    items = ["hot"] * 30_000 + ["warm"] * 1200 + ["edge"] * 890 + [f"x{rng.randint(0, 60_000)}" for _ in range(67_910)]
     rng.shuffle(items)
     df = spark.createDataFrame([(i,) for i in items], "phone string").repartition(7)
-    n = len(items)
-    exact = Counter(items)
-    got = {r.phone: r.lines for r in sketches.heavy_hitters(df, "phone", k=99).collect()}
-    for item, count in exact.items():
-        if count >= 0.01 * n:
-            assert item in got
-        if count < (0.01 - 2.5 / 100) * n:
-            assert item not in got
-    for item, est in got.items():
-        assert exact[item] - n / 100 <= est <= exact[item]
+    n, exact = len(items), Counter(items)
+    got = {r.phone: r.lines for r in sketches.heavy_hitters(df, "phone").collect()}
+    assert set(got) == {"hot", "warm"}
+    assert all(abs(exact[item] - estimate) <= 0.001 * n for item, estimate in got.items())
 
 
 def test_components_match_union_find(spark):
@@ -107,3 +102,26 @@ def test_with_position_is_gapless(spark):
     expected = sorted(rows, key=lambda r: (r[1], r[0]))
     assert [(r.k, r.v) for r in sorted(ranked, key=lambda r: r.position)] == expected
     assert sorted(r.position for r in ranked) == list(range(1, 501))
+
+
+def test_with_position_over_several_partitions(spark):
+    """Many rows with ties, left in several partitions by the sort."""
+    n = 300_000
+    df = spark.range(n).select(F.concat(F.lit("p"), F.col("id")).alias("phone"),
+                               (F.xxhash64("id") % 50_000).alias("sum_flow"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for rows, count in ((df, n), (ordering.distinct_totals(df, carried=()), df.select("sum_flow").distinct().count())):
+            ranked = ordering.with_position(rows, F.col("sum_flow").asc(), F.col("phone").asc())
+            assert ranked.rdd.getNumPartitions() > 1
+            got = ranked.toPandas()
+            assert got["position"].tolist() == list(range(1, count + 1))
+            expected = rows.toPandas().sort_values(["sum_flow", "phone"])
+            assert got["phone"].tolist() == expected["phone"].tolist()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_components_of_a_long_chain(spark):
+    df = spark.createDataFrame([(i, f"P{i + k:03d}") for i in range(60) for k in (0, 1)], "order_id int, p_id string")
+    assert {r.component for r in graph.connected_components(df).collect()} == {"P000"}

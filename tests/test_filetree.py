@@ -38,12 +38,21 @@ def test_export_then_read_back_bytes(spark, store, tmp_dir):
     for path, content in FILES:
         with open(os.path.join(root, path), "rb") as fh:
             assert fh.read() == content
-    leftovers = [n for _, _, names in os.walk(root) for n in names if n.startswith(".tmp-")]
-    assert leftovers == []
+    assert os.listdir(tmp_dir) == ["tree"]
     back = file_io.read_file_tree(spark, root)
-    got = {r.path: bytes(r.content) for r in back.collect()}
-    data_files = {p: c for p, c in FILES if c and not os.path.basename(p).startswith(("_", "."))}
-    assert got == data_files
+    assert {r.path: bytes(r.content) for r in back.collect()} == dict(FILES)
+
+
+def test_a_failed_export_leaves_no_partial_files(spark, store, tmp_dir):
+    root = os.path.join(tmp_dir, "tree")
+    os.makedirs(os.path.join(root, "bom.txt"))  # a folder stands where a file should go
+    with open(os.path.join(root, "bom.txt", "x"), "w"):
+        pass
+    with pytest.raises(Exception):
+        file_io.export_files(store, root)
+    assert os.listdir(tmp_dir) == ["tree"]
+    written = {os.path.relpath(os.path.join(d, n), root) for d, _, names in os.walk(root) for n in names}
+    assert written <= {p for p, _ in FILES} | {"bom.txt/x"}
 
 
 def test_export_rerun_is_idempotent(spark, store, tmp_dir):
@@ -134,6 +143,21 @@ def test_read_lines_sources(spark, tmp_dir):
     assert got == [("k1", "new"), ("k2", "mug")]
 
 
+def test_text_folder_numbers_lines_over_blocks(spark, tmp_dir):
+    from linemill.sources.text import read_text_folder
+    files = {"gw 1/a+b.txt": [f"line {i} é" for i in range(3000)], "c.txt": ["", " x ", "\tlast"], "_skip.txt": ["no"]}
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(os.path.join(tmp_dir, "in", name)), exist_ok=True)
+        with open(os.path.join(tmp_dir, "in", name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(f"{line}\r\n" for line in lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        got = {tuple(r) for r in read_text_folder(spark, os.path.join(tmp_dir, "in")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(n, i + 1, line) for n, lines in files.items() if n != "_skip.txt" for i, line in enumerate(lines)}
+
+
 def test_corrupt_gzip_names_the_file(spark):
     from datetime import datetime
     # made-up corrupt bytes for the test

@@ -4,6 +4,7 @@ The log, feed and prose lines here are made up for the tests.
 """
 
 import os
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -57,6 +58,41 @@ def test_catalog_upsert_later_lines_win(spark, tmp_dir):
     assert got == {"P1": ("new", "catalog_2.txt"), "P2": ("x", "catalog_1.txt")}
 
 
+def test_quarantine_holds_each_invalid_line_once(spark, tmp_dir):
+    lines = spark.createDataFrame([("c.txt", 1, "P1\ta\t1\t2"), ("c.txt", 2, "P1\ta\tx\t2")], "file_name string, line_no int, line string")
+    quarantine = os.path.join(tmp_dir, "q")
+    log_quarantine = os.path.join(tmp_dir, "lq")
+    for _ in range(3):
+        upserts.run_catalog_upsert(lines, os.path.join(tmp_dir, "catalog"), quarantine)
+        upserts.run_daily_upsert(_log(spark, _log_rows()), os.path.join(tmp_dir, "daily"), log_quarantine)
+    assert [r.reason for r in upserts.read_quarantine(spark, quarantine).collect()] == ["bad_category_id"]
+    assert [r.reason for r in upserts.read_quarantine(spark, log_quarantine).collect()] == ["too_few_fields"]
+
+
+def test_extreme_event_times_stop_nothing(spark):
+    received = datetime(2026, 3, 2)
+    times = [-(2 ** 63), 2 ** 63 - 1, 9_223_372_036_854_776, -traffic.MAX_EVENT_MS, BASE_MS, 2 ** 63]
+    log = _log(spark, [("gw/a.dat", i + 1, received, f"{t}\t13600000001\tc\t1\t2\t200") for i, t in enumerate(times)])
+    assert traffic.flow_hourly_totals(traffic.timed_flow(log)).agg(F.sum("lines")).first()[0] == 2
+    assert sorted(r.reason for r in traffic.untimed_lines(log).collect()) == ["event_time_out_of_range"] * 3 + ["no_event_time"]
+    report = traffic.late_line_report(traffic.classify_flow(log, ["source_file", "received_at"])).first()
+    now = int(received.timestamp())
+    assert (report.lines, report.timed_lines) == (6, 5)
+    assert report.max_delay_seconds == (now * 1000 + 2 ** 63) // 1000
+
+
+def test_merges_read_the_ledger_of_their_days(spark, tmp_dir, capsys):
+    from linemill.sources import snapshots
+    table = os.path.join(tmp_dir, "t")
+    for day in ("20260302", "20260303"):
+        rows = [(f"gw01/{day}/f.dat", n, at, line) for _, n, at, line in _log_rows(20)[:20]]
+        upserts.run_daily_upsert(_log(spark, rows), table)
+    ledger = snapshots.read_upto(spark, f"{table}/ledger", upserts.LEDGER_SCHEMA, 2)
+    ledger.where(F.col("file_day").isin(["20260303"])).explain(mode="formatted")
+    assert re.search(r"PartitionFilters: .*file_day", capsys.readouterr().out)
+    assert {r.file_day for r in ledger.collect()} == {"20260302", "20260303"}
+
+
 def _land(df, landing, i):
     df.coalesce(1).write.parquet(os.path.join(landing, f"chunk={i:04d}"))
 

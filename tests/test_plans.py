@@ -2,10 +2,12 @@
 and no Python in the core jobs."""
 
 import os
+import re
 
 import pytest
 
 from linemill.operators import ordering
+from linemill.operators.joins import broadcast_limit, fits_broadcast
 from linemill.plans import filetree, lookup, orders, text, traffic
 from pyspark.sql import functions as F
 
@@ -69,6 +71,20 @@ def test_sessions_never_group_a_whole_phone(spark, root, capsys):
     assert window_exchange, exchanges
 
 
-def test_duplicate_detection_groups_digests_before_bytes(spark, root, capsys):
-    plan = _plan(filetree.duplicate_files(spark, root), capsys)
-    assert "sha2" in plan
+@pytest.mark.parametrize("query", [filetree.duplicate_files, filetree.duplicate_file_members, filetree.file_tree_changes])
+def test_comparing_files_never_shuffles_their_bytes(spark, root, capsys, query):
+    plan = _plan(query(spark, root), capsys)
+    exchanges = [block for block in plan.split("\n\n") if re.match(r"\(\d+\) (Broadcast)?Exchange", block)]
+    assert exchanges
+    assert not any("content" in block for block in exchanges)
+
+
+def test_the_session_limits_broadcasts(spark):
+    small = spark.range(1000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        assert broadcast_limit(spark) == 1024
+        assert not fits_broadcast(small)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert fits_broadcast(small)
