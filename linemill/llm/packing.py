@@ -70,9 +70,12 @@ def fillings(sizes: list[int], demand: np.ndarray, capacity: int) -> list[tuple[
     return [(basis[:, j].astype(int), int(t)) for j, t in enumerate(times) if t > 0]
 
 
-def plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 64, small: int = 256) -> np.ndarray:
+def plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 48, small: int = 256, spare: int = 2) -> np.ndarray:
     """Where the pieces of each length go: rows ``(length, first, n, sequence, offset)``.
 
+    A filling is used as long as the real lengths leave at most ``spare`` tokens free; what
+    it leaves over, and all lengths up to ``small``, is placed by best fit.
+
     Of the pieces of a length, in any fixed order, those from ``first`` on go to ``n``
     sequences in a row from ``sequence`` on, at ``offset``.
     """
@@ -101,7 +104,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 64, sma
                         lengths.append(length)
                         wanted[length] = wanted.get(length, 0) + 1
                         room -= length
-                if not lengths:
+                if not lengths or room > spare:
                     break
                 n = min([times, *(left[x] // k for x, k in wanted.items())])
                 open_blocks[room].append((n, [(x, take(x, n)) for x in lengths]))

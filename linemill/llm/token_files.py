@@ -101,7 +101,8 @@ def write_token_files(docs: DataFrame, root: str, model: str, end_id: int = END_
     """Encode every whole text and write token files under ``root``, in ascending order of
     doc_id over files read by name; return ``(file, n_ids, n_docs)``.
 
-    Null texts count as empty and give just the end id; of repeated rows each is written.
+    Null texts count as empty and give just the end id; of repeated rows each is written;
+    rows without a doc_id have no place in the order and are left out.
     A task holds about ``file_ids`` ids at a time and then starts another file. Names
     depend on the partition alone, so a repeated task replaces its own files.
     """
@@ -130,7 +131,7 @@ def write_token_files(docs: DataFrame, root: str, model: str, end_id: int = END_
         if ids:
             yield flush()
 
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts(docs.where("doc_id is not null")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return checkpointed(ordered.mapInPandas(run, "file string, n_ids long, n_docs long"))
 
 

@@ -27,7 +27,7 @@ WORD_SLOTS, GRAM_SLOTS = 1 << 13, 1 << 15
 WORD_DIM, GRAM_DIM, HIDDEN = 8, 12, 16
 GRAMS = (4, 6, 8)
 #: Labelled documents of each class that training reads at most.
-TRAIN_DOCS = 2000
+TRAIN_DOCS = 1500
 THRESHOLD = 0.7
 
 
@@ -90,10 +90,15 @@ def new_weights(rng: np.random.Generator) -> dict[str, np.ndarray]:
 
 
 def embed(weights: dict, words: list[str]) -> tuple[np.ndarray, tuple]:
-    """Input vectors by word number, zeros for the padding, and the slots they come from."""
+    """Input vectors by word number, zeros for the padding, and for up to 20,000 words the
+    slots they come from."""
     out = np.zeros((len(words) + 1, WORD_DIM + GRAM_DIM), dtype=np.float32)
     if not words:
         return out, ()
+    if len(words) > 20_000:  # in parts, as every word has a vector for each of its sequences
+        for i in range(0, len(words), 20_000):
+            out[i + 1:i + 20_001] = embed(weights, words[i:i + 20_000])[0][1:]
+        return out, ()
     own, grams, first = word_inputs(words)
     out[1:, :WORD_DIM] = weights["word"][own]
     out[1:, WORD_DIM:] = np.add.reduceat(weights["gram"][grams].sum(axis=1), first)
