@@ -76,9 +76,12 @@ def test_empty_table(documents):
 
 
 def test_components_of_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
-    got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 150)}}
+    edges = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1050)] + [(7, 7)]
+    groups = {}
+    for r in components(spark.createDataFrame(edges, "a long, b long")).collect():
+        groups.setdefault(r.component, set()).add(r.node)
+    assert all(component in nodes for component, nodes in groups.items())
+    assert sorted(groups.values(), key=min) == [set(range(201)), set(range(1000, 1050))]
 
 
 def test_limits(spark):
