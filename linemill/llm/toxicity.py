@@ -247,7 +247,7 @@ def scorer(weights: dict):
         os.environ["OMP_NUM_THREADS"] = "1"
         for batch in batches:
             column = batch.fillna("").tolist()
-            parts = [text_scores(weights, column[a:b]) for a, b in slices(column, [len(x) for x in column], 3_000_000)]
+            parts = [text_scores(weights, column[a:b]) for a, b in slices(column, [len(x) for x in column], 1_000_000)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
     return score
