@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from linemill.llm.frames import numbered, saved
 from linemill.llm.tokens import encoded, tokenizer_json
+from linemill.operators.joins import sized_join
 from linemill.sources.tables import read_table
 
 CAPACITY = 1024
+#: Places up to this measured size are sent to every task; beyond it both sides are shuffled.
+PLACES_BYTES = 64 * 1024 * 1024
 
 
 def size_groups(counts: dict[int, int], groups: int) -> list[list[int]]:
@@ -139,9 +142,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` has doc_id, piece and length (1 to ``capacity``); other columns pass
     through. Rows are numbered by length; the plan, whose size depends on the capacity
-    and not on the corpus, then says where each number goes.
+    and not on the corpus, then says where each number goes. Only keys and lengths are
+    sorted; the other columns are written once and joined to their places.
     """
-    rows = numbered(saved(pieces, "pieces"), "length", "doc_id", "piece", name="_place", label="places")
+    stored = saved(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    rows = numbered(stored.select("_row", "doc_id", "piece", "length"), "length", "doc_id", "piece", name="_place", label="places")
     counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
     if counts and not 1 <= min(counts) <= max(counts) <= capacity:
         raise ValueError(f"lengths from {min(counts)} to {max(counts)} do not fit 1 to {capacity}")
@@ -152,13 +157,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            place = batch.pop("_place").to_numpy()
+            place = batch["_place"].to_numpy()
             k = np.searchsorted(starts, place, side="right") - 1
-            yield batch.assign(sequence_id=steps[k, 3] + place - starts[k], offset=steps[k, 4])
+            yield pd.DataFrame({"_row": batch["_row"], "sequence_id": steps[k, 3] + place - starts[k], "offset": steps[k, 4]})
 
-    kept = rows.select(*[c for c in pieces.columns if c not in ("sequence_id", "offset")], "_place")
-    schema = kept.drop("_place").schema.add("sequence_id", "long").add("offset", "long")
-    return kept.mapInPandas(run, schema)
+    placed = rows.select("_row", "_place").mapInPandas(run, "_row long, sequence_id long, offset long")
+    kept = stored.drop("sequence_id", "offset")
+    return sized_join(kept, placed, "_row", max_bytes=PLACES_BYTES).drop("_row")
 
 
 def pieces_of(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -24,6 +24,9 @@ from linemill.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
+#: Ids to leave out are sent to every task up to this measured size; beyond it the
+#: documents are shuffled.
+SPARE_BYTES = 64 * 1024 * 1024
 HALF = 32
 
 
@@ -144,7 +147,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with only the smallest doc_id of each group; repeated rows of it all stay."""
     spare = near_duplicates(docs, words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return sized_join(docs, checkpointed(spare), "doc_id", "left_anti")
+    return sized_join(docs, checkpointed(spare), "doc_id", "left_anti", max_bytes=SPARE_BYTES)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

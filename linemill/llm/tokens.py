@@ -22,7 +22,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 INNER_SPACE = re.compile(r"\s (?!\S)")
 #: Distinct words that a worker keeps; further ones are forgotten after use.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 550_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
