@@ -1,7 +1,8 @@
 """Mix sources, languages and topics to target weights by iterative proportional fitting.
 
-Documents fall into cells of source, language and topic. The cells' tokens are scaled to
-each margin's targets in turn until all three hold. The ratio of a cell's wanted to its
+Documents fall into cells of source, language and topic. Their tempered tokens are the
+wanted mixture; where a margin has given targets, they are scaled to each such margin in
+turn until all of them hold. The ratio of a cell's wanted to its
 present tokens, scaled so that the scarcest cell is kept whole, is the probability with
 which each of its documents is drawn. All of it is DataFrame operations.
 """
@@ -16,7 +17,8 @@ from linemill.operators.joins import sized_join
 from linemill.sources.tables import read_table
 
 MARGINS = ("source", "lang", "topic")
-#: Without given targets, shares are raised to this power, which lifts the rare ones.
+#: The cells' tokens are raised to this power, which lifts the rare ones. Margins without
+#: given targets follow from the cells, so they never contradict each other.
 TEMPER = 0.9
 BYTES_PER_TOKEN = 4
 #: Topics by the first of them whose marks a text holds; all others are prose.
@@ -42,50 +44,49 @@ def with_cell(docs: DataFrame) -> DataFrame:
         "_tokens": F.ceil((F.octet_length(text) + 1) / BYTES_PER_TOKEN)})
 
 
-def target_shares(cells: DataFrame, margin: str, given: dict[str, float] | None, temper: float) -> DataFrame:
+def target_shares(cells: DataFrame, margin: str, given: dict[str, float]) -> DataFrame:
     """``(margin, target)``: the wanted share of all tokens for each value that occurs."""
-    sums = cells.groupBy(margin).agg(F.sum("have").alias("have"))
-    raw = F.pow("have", F.lit(temper))
-    if given is not None:
-        if any(share <= 0 for share in given.values()):
-            raise ValueError("target shares must be positive")
-        table = cells.sparkSession.createDataFrame(list(given.items()), f"{margin} string, raw double")
-        missing = sums.join(F.broadcast(table), margin, "left_anti").count()
-        if missing:
-            raise ValueError(f"{missing} values of {margin[1:]} have no target")
-        sums, raw = sums.join(F.broadcast(table), margin), F.col("raw")
-    sums = sums.withColumn("raw", raw)
-    total = sums.agg(F.sum("raw")).first()[0]
-    return sums.select(margin, (F.col("raw") / total).alias(f"target{margin}"))
+    if any(share <= 0 for share in given.values()):
+        raise ValueError("target shares must be positive")
+    table = F.broadcast(cells.sparkSession.createDataFrame(list(given.items()), f"{margin} string, raw double"))
+    present = cells.select(margin).distinct()
+    missing = present.join(table, margin, "left_anti").count()
+    if missing:
+        raise ValueError(f"{missing} values of {margin[1:]} have no target")
+    found = present.join(table, margin)
+    total = found.agg(F.sum("raw")).first()[0]
+    return found.select(margin, (F.col("raw") / total).alias(f"target{margin}"))
 
 
 def cell_probabilities(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER,
                        tolerance: float = 1e-3, max_rounds: int = 50) -> DataFrame:
     """``(_source, _lang, _topic, probability)`` from cells with their tokens ``have``.
 
-    Rounds go on until every margin is within ``tolerance`` of its targets; targets that no
-    weights of the cells can meet raise an error.
+    Rounds go on until every margin with given targets is within ``tolerance`` of them;
+    targets that no weights of the cells can meet raise an error.
     """
     names = [f"_{m}" for m in MARGINS]
-    rows = cells
-    for name, margin in zip(names, MARGINS):
-        rows = rows.join(target_shares(cells, name, (targets or {}).get(margin), temper), name)
-    rows = checkpointed(rows.withColumn("want", F.col("have").cast("double")))
+    fitted = [f"_{m}" for m in MARGINS if (targets or {}).get(m) is not None]
+    rows = cells.withColumn("want", F.pow("have", F.lit(temper)))
     if not rows.take(1):
         return rows.select(*names, F.lit(1.0).alias("probability"))
-    for _ in range(max_rounds):
+    for name in fitted:
+        rows = rows.join(target_shares(cells, name, targets[name[1:]]), name)
+    rows = checkpointed(rows)
+    for _ in range(max_rounds if fitted else 0):
         off = []
-        for name in names:
+        for name in fitted:
             factor = F.col(f"target{name}") / F.sum("want").over(Window.partitionBy(name))
             rows = rows.withColumn("_factor", factor).withColumn("want", F.col("want") * F.col("_factor"))
             rows = rows.withColumnRenamed("_factor", f"off{name}")
-            off.append(F.max(F.abs(F.col(f"off{name}") - 1)))
+            off.append(F.abs(F.col(f"off{name}") - 1))
         rows = checkpointed(rows)
-        if rows.agg(F.greatest(*off)).first()[0] < tolerance:
+        if rows.agg(F.max(F.greatest(*off, F.lit(0.0)))).first()[0] < tolerance:
             break
-        rows = rows.drop(*[f"off{name}" for name in names])
+        rows = rows.drop(*[f"off{name}" for name in fitted])
     else:
-        raise ValueError("the cells cannot meet all targets at once")
+        if fitted:
+            raise ValueError("the cells cannot meet all targets at once")
     ratio = F.col("want") / F.col("have")
     most = rows.agg(F.max(ratio)).first()[0]
     return rows.select(*names, F.least(ratio / most, F.lit(1.0)).alias("probability"))

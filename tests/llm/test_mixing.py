@@ -42,3 +42,12 @@ def test_odd_tables(documents, odd_rows):
     assert mixing.with_probability(documents(odd_rows)).count() == len(odd_rows)
     with pytest.raises(ValueError):
         mixing.with_probability(documents(odd_rows), {"lang": {"en": 1.0}})
+
+
+def test_sources_of_one_language_each(spark):
+    """Targets that are not given agree, with each other and with given ones."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'some words' AS text", "concat('s', id % 3) AS source", "if(id % 3 = 0, 'de', 'en') AS lang", "1 AS _tokens")
+    assert shares(mixing.with_probability(docs), "lang") == pytest.approx({"de": 1 / 3, "en": 2 / 3}, rel=0.01)
+    assert shares(mixing.with_probability(docs, {"lang": {"de": 0.5, "en": 0.5}}), "source") == pytest.approx({"s0": 0.5, "s1": 0.25, "s2": 0.25}, rel=0.01)
+    with pytest.raises(ValueError):
+        mixing.with_probability(docs, {"lang": {"de": 0.5, "en": 0.5}, "source": {"s0": 0.2, "s1": 0.4, "s2": 0.4}})
