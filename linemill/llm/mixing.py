@@ -2,9 +2,10 @@
 
 Documents fall into cells of source, language and topic. Their tempered tokens are the
 wanted mixture; where a margin has given targets, they are scaled to each such margin in
-turn until all of them hold. The ratio of a cell's wanted to its
-present tokens, scaled so that the scarcest cell is kept whole, is the probability with
-which each of its documents is drawn. All of it is DataFrame operations.
+turn until all of them hold. The mixture is scaled to a budget of tokens, and the ratio of
+a cell's wanted to its present tokens is the weight of its documents: each is drawn as
+many whole times, and once more with the fraction as probability. So a scarce cell is
+repeated and does not shrink the others. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -58,9 +59,10 @@ def target_shares(cells: DataFrame, margin: str, given: dict[str, float]) -> Dat
     return found.select(margin, (F.col("raw") / total).alias(f"target{margin}"))
 
 
-def cell_probabilities(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER,
-                       tolerance: float = 1e-3, max_rounds: int = 50) -> DataFrame:
-    """``(_source, _lang, _topic, probability)`` from cells with their tokens ``have``.
+def cell_weights(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER,
+                 budget: float | None = None, tolerance: float = 1e-3, max_rounds: int = 50) -> DataFrame:
+    """``(_source, _lang, _topic, weight)`` from cells with their tokens ``have``. The drawn
+    tokens add up to ``budget``, by default as many as there are.
 
     Rounds go on until every margin with given targets is within ``tolerance`` of them;
     targets that no weights of the cells can meet raise an error.
@@ -69,7 +71,7 @@ def cell_probabilities(cells: DataFrame, targets: dict[str, dict[str, float]] |
     fitted = [f"_{m}" for m in MARGINS if (targets or {}).get(m) is not None]
     rows = cells.withColumn("want", F.pow("have", F.lit(temper)))
     if not rows.take(1):
-        return rows.select(*names, F.lit(1.0).alias("probability"))
+        return rows.select(*names, F.lit(1.0).alias("weight"))
     for name in fitted:
         rows = rows.join(target_shares(cells, name, targets[name[1:]]), name)
     rows = checkpointed(rows)
@@ -87,28 +89,33 @@ def cell_probabilities(cells: DataFrame, targets: dict[str, dict[str, float]] |
     else:
         if fitted:
             raise ValueError("the cells cannot meet all targets at once")
-    ratio = F.col("want") / F.col("have")
-    most = rows.agg(F.max(ratio)).first()[0]
-    return rows.select(*names, F.least(ratio / most, F.lit(1.0)).alias("probability"))
+    have, want = rows.agg(F.sum("have"), F.sum("want")).first()
+    scale = (have if budget is None else budget) / want
+    return rows.select(*names, (F.col("want") / F.col("have") * scale).alias("weight"))
 
 
-def with_probability(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER) -> DataFrame:
-    """``docs`` with its cell, ``_probability`` and ``_drawn``. The draw depends on doc_id
-    alone, so it is the same in each run and for repeated rows."""
+def with_weight(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER,
+                budget: float | None = None) -> DataFrame:
+    """``docs`` with its cell, ``_weight`` and ``_copies``, the times it is drawn. The draw
+    depends on doc_id alone, so it is the same in each run and for repeated rows."""
     placed = with_cell(docs)
     cells = checkpointed(placed.groupBy("_source", "_lang", "_topic").agg(F.sum("_tokens").alias("have")))
-    found = cell_probabilities(cells, targets, temper).withColumnRenamed("probability", "_probability")
+    found = cell_weights(cells, targets, temper, budget).withColumnRenamed("weight", "_weight")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mixing")), 11) / F.lit(float(1 << 53))
-    return sized_join(placed, found, ["_source", "_lang", "_topic"]).withColumn("_drawn", chance < F.col("_probability"))
+    whole = F.floor("_weight")
+    copies = whole + (chance < F.col("_weight") - whole).cast("int")
+    return sized_join(placed, found, ["_source", "_lang", "_topic"]).withColumn("_copies", copies.cast("int"))
 
 
-def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER) -> DataFrame:
-    """The drawn rows of ``docs``, with its own columns."""
-    return with_probability(docs, targets, temper).where("_drawn").select(*docs.columns)
+def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER,
+          budget: float | None = None) -> DataFrame:
+    """The drawn rows of ``docs``, each as often as it is drawn, with its own columns."""
+    drawn = with_weight(docs, targets, temper, budget).where("_copies > 0")
+    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its cell, its probability and whether it is drawn."""
-    rows = with_probability(read_table(spark, sf_dir, "documents"))
+    """Every document with its cell, its weight and how often it is drawn."""
+    rows = with_weight(read_table(spark, sf_dir, "documents"))
     return rows.select("doc_id", *[F.col(f"_{m}").alias(m) for m in MARGINS], F.col("_tokens").alias("tokens"),
-                       F.col("_probability").alias("probability"), F.col("_drawn").alias("drawn"))
+                       F.col("_weight").alias("weight"), F.col("_copies").alias("copies"))

@@ -14,17 +14,18 @@ def corpus(spark, n=6000):
 
 
 def shares(rows, margin):
-    weight = F.sum(F.col("_tokens") * F.col("_probability"))
+    weight = F.sum(F.col("_tokens") * F.col("_weight"))
     found = {r[0]: r[1] for r in rows.groupBy(f"_{margin}").agg(weight).collect()}
     return {k: v / sum(found.values()) for k, v in found.items()}
 
 
 def test_given_targets_are_met(spark):
-    rows = mixing.with_probability(corpus(spark), {"lang": {"de": 0.5, "en": 0.5}, "topic": {"prose": 0.7, "listing": 0.3}})
+    rows = mixing.with_weight(corpus(spark), {"lang": {"de": 0.5, "en": 0.5}, "topic": {"prose": 0.7, "listing": 0.3}})
     assert shares(rows, "lang") == pytest.approx({"de": 0.5, "en": 0.5}, rel=0.01)
     assert shares(rows, "topic") == pytest.approx({"prose": 0.7, "listing": 0.3}, rel=0.01)
-    assert rows.agg(F.max("_probability")).first()[0] == 1.0
-    drawn, expected = rows.agg(F.sum(F.col("_drawn").cast("int")), F.sum("_probability")).first()
+    have, want = rows.agg(F.sum("_tokens"), F.sum(F.col("_tokens") * F.col("_weight"))).first()
+    assert want == pytest.approx(have)
+    drawn, expected = rows.agg(F.sum("_copies"), F.sum("_weight")).first()
     assert abs(drawn - expected) < 4 * expected ** 0.5
 
 
@@ -39,15 +40,24 @@ def test_drawn_rows_keep_their_columns_and_repeat(spark):
 
 def test_odd_tables(documents, odd_rows):
     assert mixing.mixed(documents([])).count() == 0
-    assert mixing.with_probability(documents(odd_rows)).count() == len(odd_rows)
+    assert mixing.with_weight(documents(odd_rows)).count() == len(odd_rows)
     with pytest.raises(ValueError):
-        mixing.with_probability(documents(odd_rows), {"lang": {"en": 1.0}})
+        mixing.with_weight(documents(odd_rows), {"lang": {"en": 1.0}})
 
 
 def test_sources_of_one_language_each(spark):
     """Targets that are not given agree, with each other and with given ones."""
     docs = spark.range(3000).selectExpr("id AS doc_id", "'some words' AS text", "concat('s', id % 3) AS source", "if(id % 3 = 0, 'de', 'en') AS lang", "1 AS _tokens")
-    assert shares(mixing.with_probability(docs), "lang") == pytest.approx({"de": 1 / 3, "en": 2 / 3}, rel=0.01)
-    assert shares(mixing.with_probability(docs, {"lang": {"de": 0.5, "en": 0.5}}), "source") == pytest.approx({"s0": 0.5, "s1": 0.25, "s2": 0.25}, rel=0.01)
+    assert shares(mixing.with_weight(docs), "lang") == pytest.approx({"de": 1 / 3, "en": 2 / 3}, rel=0.01)
+    assert shares(mixing.with_weight(docs, {"lang": {"de": 0.5, "en": 0.5}}), "source") == pytest.approx({"s0": 0.5, "s1": 0.25, "s2": 0.25}, rel=0.01)
     with pytest.raises(ValueError):
-        mixing.with_probability(docs, {"lang": {"de": 0.5, "en": 0.5}, "source": {"s0": 0.2, "s1": 0.4, "s2": 0.4}})
+        mixing.with_weight(docs, {"lang": {"de": 0.5, "en": 0.5}, "source": {"s0": 0.2, "s1": 0.4, "s2": 0.4}})
+
+
+def test_a_rare_document_leaves_the_others(spark):
+    """One document of another language is repeated; the common ones stay."""
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'some words' AS text", "'s' AS source", "if(id = 7, 'de', 'en') AS lang")
+    drawn = {r.lang: (r.n, r.ids) for r in mixing.mixed(docs).groupBy("lang").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("ids")).collect()}
+    assert drawn["en"][1] > 0.99 * 20_000
+    assert drawn["de"][0] in (2, 3) and drawn["de"][1] == 1
+    assert mixing.mixed(docs, budget=30_000).count() == pytest.approx(10_000, rel=0.05)
