@@ -2,8 +2,9 @@
 
 Each page names the containers that could hold its article and how much running text
 they have. A path is made of tags and classes with numbers taken out, so pages of one
-template name the same path. Spark adds the scores up per host and path; every page is
-then read again at its host's best path that it has.
+template name the same path. Spark adds the scores up per host and path; a path counts if
+it holds the article better than the containers around it do on the same pages, whatever
+the host's other templates are like. Every page is then read again at the best such path.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising alert banner
 #: Names such as has-sidebar describe what a container stands beside.
 RELATIONS = frozenset("has no with without".split())
 WHOLE = frozenset("html body main".split())
+#: Pages that must have a path before the host vouches for it; on smaller hosts, all pages.
+SUPPORT = 3
 #: Tags that an opening tag closes when they are still open.
 CLOSED_BY = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
              "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -155,6 +158,27 @@ def container_scores(found: list[Block]) -> dict[str, float]:
     return scores
 
 
+def container_leads(found: list[Block], scores: dict[str, float]) -> dict[str, float]:
+    """By how much each container path scores above the best of the containers around it."""
+    leads: dict[str, float] = {}
+    for holders in {b.holders for b in found if not b.aside}:
+        best = 0.0
+        for path in holders:
+            leads.setdefault(path, scores[path] - best)
+            best = max(best, scores[path])
+    return leads
+
+
+def own_path(found: list[Block], ranked: list[str]) -> str | None:
+    """The first of the ``ranked`` paths that the page has and that is not around another."""
+    known, inner, outer = set(ranked), set(), set()
+    for holders in {b.holders for b in found if not b.aside}:
+        own = [path for path in holders if path in known]
+        inner.update(own[-1:])
+        outer.update(path for path in own if path != own[-1])
+    return next((path for path in ranked if path in inner and path not in outer), None)
+
+
 def text_at(found: list[Block], path: str | None) -> str:
     """The article's blocks inside containers of ``path``; all of the page's if it has none."""
     def kept(where: str | None) -> list[str]:
@@ -168,28 +192,33 @@ def host_of(url) -> F.Column:
 
 
 def path_votes(pages: DataFrame) -> DataFrame:
-    """``(host, path, votes)``: each page shares one vote among its container paths."""
+    """``(host, path, votes, lead, pages)``: each page shares one vote among its container
+    paths; ``lead`` is what a path has above the containers around it on the same pages."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums: dict[tuple[str, str], float] = {}
+            sums: dict[tuple[str, str], tuple[float, float, int]] = {}
             for host, page in zip(batch["host"], batch["html"]):
-                scores = container_scores(blocks(page))
+                found = blocks(page)
+                scores = container_scores(found)
                 total = sum(scores.values())
-                for path, score in scores.items():
-                    if total:
-                        sums[host, path] = sums.get((host, path), 0.0) + score / total
-            yield pd.DataFrame([(*k, v) for k, v in sums.items()], columns=["host", "path", "votes"])
+                for path, lead in container_leads(found, scores).items() if total else ():
+                    votes, leads, n = sums.get((host, path), (0.0, 0.0, 0))
+                    sums[host, path] = votes + scores[path] / total, leads + lead / total, n + 1
+            yield pd.DataFrame([(*k, *v) for k, v in sums.items()], columns=["host", "path", "votes", "lead", "pages"])
 
     rows = pages.select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    votes = rows.mapInPandas(run, "host string, path string, votes double")
-    return votes.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-
-
-def host_paths(pages: DataFrame, keep: int = 5) -> DataFrame:
-    """``(host, paths)``: each host's best paths, best first, for pages of several templates."""
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.round("votes", 6).desc(), "path"))
-    best = path_votes(pages).withColumn("place", place).where(F.col("place") <= keep)
-    ranked = best.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("place", "path"))).alias("all"))
+    votes = rows.mapInPandas(run, "host string, path string, votes double, lead double, pages long")
+    return votes.groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("votes", "lead", "pages")])
+
+
+def host_paths(pages: DataFrame) -> DataFrame:
+    """``(host, paths)``: all paths that a host vouches for, by their mean vote over the pages
+    that have them, best first."""
+    most = F.max("pages").over(Window.partitionBy("host"))
+    good = path_votes(pages).withColumn("most", most).where(
+        (F.round("lead", 6) > 0) & (F.col("pages") >= F.least(F.col("most"), F.lit(SUPPORT))))
+    place = F.round(-F.col("votes") / F.col("pages"), 6).alias("place")
+    ranked = good.groupBy("host").agg(F.array_sort(F.collect_list(F.struct(place, "path"))).alias("all"))
     return ranked.select("host", F.col("all.path").alias("paths"))
 
 
@@ -206,8 +235,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
             out = []
             for page, paths in zip(batch["html"], batch["paths"]):
                 found = blocks(page)
-                own = {p for b in found if not b.aside for p in b.holders}
-                out.append(text_at(found, next((p for p in (paths if paths is not None else ()) if p in own), None)))
+                out.append(text_at(found, own_path(found, [] if paths is None else list(paths))))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": out})
 
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))

@@ -45,3 +45,12 @@ def test_hosts_agree_on_a_path(spark):
     assert (got[10], got[11], got[12]) == ("", "", "z")
     assert extraction.main_texts(pages).count() == len(rows)
     assert extraction.main_texts(pages.limit(0)).count() == 0
+
+
+def test_host_with_several_templates(spark):
+    """Most articles stand directly in body; the other templates still keep to their container."""
+    text, legal = "<p>" + "Article text " * 40 + "</p>", '<div class="legal">All rights reserved</div>'
+    made = [f"<body>{text}" for _ in range(40)]
+    made += [f'<body><div class="{kind}">{text}</div>{legal}' for kind in ("story", "post", "entry", "recipe", "review", "guide") for _ in range(3)]
+    pages = spark.createDataFrame([(n, "https://a.example/", page) for n, page in enumerate(made)], "page_id long, url string, html string")
+    assert {r.text for r in extraction.main_texts(pages).collect()} == {("Article text " * 40).strip()}
