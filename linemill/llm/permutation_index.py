@@ -4,6 +4,7 @@ Near vectors have the same pivots near, in much the same order. Each vector is
 represented by its nearest pivots in order and posted in the file of each of them with
 its place there. A query reads the files of its own pivots, sums up how far places differ
 (the footrule distance), and the closest rows are ranked by their exact inner products.
+Copies of a vector are compared once and all come back, so they take no other row's place.
 """
 
 from __future__ import annotations
@@ -34,6 +35,19 @@ def posting_files(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.nd
     return files
 
 
+def distinct(vec_ids: np.ndarray, rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of one row of each different vector; then the positions of up to ``most``
+    copies of each, smallest ids first, with where each vector's copies start and how many."""
+    keys = np.ascontiguousarray(rows + 0.0).view(f"V{rows.itemsize * rows.shape[1]}").ravel()
+    group = np.unique(keys, return_inverse=True)[1]
+    order = np.lexsort((vec_ids, group))
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    n = np.diff(np.append(first, len(order)))
+    copies = order[np.arange(len(order)) - np.repeat(first, n) < most]
+    n = np.minimum(n, most)
+    return order[first], copies, np.cumsum(n) - n, n
+
+
 def kernel(pivots: np.ndarray, largest: float, prefix: int, reranked: float, k: int):
     """``largest`` is the greatest norm. One more component brings all rows to it, so that
     the nearest rows are those with the largest inner product."""
@@ -43,17 +57,24 @@ def kernel(pivots: np.ndarray, largest: float, prefix: int, reranked: float, k:
         order = nearest_pivots(np.pad(queries, ((0, 0), (0, 1))), unit, min(prefix, len(unit)))
 
         def run(vec_ids: np.ndarray, rows: np.ndarray, floor: np.ndarray) -> Pairs:
+            take = max(25 * k, int(reranked * len(rows)))
+            # One more copy than asked for, as a query is no neighbour of itself.
+            one, copies, start, n = distinct(vec_ids, rows, k + 1)
+            rows, take = rows[one], min(len(one), take)
             rest = np.sqrt(np.maximum(largest ** 2 - (rows * rows).sum(axis=1), 0))
             files = posting_files(np.column_stack([rows, rest]), unit, order.shape[1])
             places = np.arange(order.shape[1], dtype=np.int8)[:, None]
-            take = min(len(rows), max(25 * k, int(reranked * len(rows))))
             out = []
             for i, own in enumerate(order):
                 shared = np.maximum(np.int8(order.shape[1]) - np.abs(files[own] - places), 0).sum(axis=0, dtype=np.int16)
                 near = np.argpartition(-shared, take - 1)[:take]
-                scores = rows[near] @ queries[i]
+                # Unlike a matrix product, this gives copies in other chunks the very same score.
+                scores = np.einsum("ij,j->i", rows[near], queries[i])
                 good = scores >= floor[i]
-                out.append((np.full(good.sum(), i), vec_ids[near[good]], scores[good]))
+                near, scores = near[good], scores[good]
+                times = n[near]
+                at = np.repeat(start[near] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                out.append((np.full(len(at), i), vec_ids[copies[at]], np.repeat(scores, times)))
             return Pairs(*(np.concatenate(x) for x in zip(*out)))
 
         return run
@@ -66,7 +87,7 @@ def approximate_neighbours(vectors: DataFrame, k: int = 20, every: int = 20, piv
     """``(query_id, rank, vec_id, score)``: for each row whose id ``every`` divides, ``k`` rows
     with about the largest inner products, their scores exact.
 
-    Pivots are a sample of ``pivots`` rows; every row is indexed. Vectors that are null,
+    Pivots are a sample of ``pivots`` different vectors; every row is indexed. Vectors that are null,
     empty, zero or not finite take no part; ties go to the smaller id.
     """
     if not 0 < prefix <= 64:
@@ -74,7 +95,9 @@ def approximate_neighbours(vectors: DataFrame, k: int = 20, every: int = 20, piv
     rows = usable(vectors).where(F.exists("vector", lambda x: x != 0))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     largest = rows.agg(F.max(norm)).first()[0] or 0.0
-    picked = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toPandas()
+    drawn = F.xxhash64("vector")
+    last = rows.select(drawn.alias("drawn")).distinct().orderBy("drawn").limit(pivots).agg(F.max("drawn")).first()[0]
+    picked = rows.where(drawn <= F.lit(last)).select("vector").distinct().orderBy(drawn).toPandas()
     points = matrix(picked["vector"])
     rest = np.sqrt(np.maximum(largest ** 2 - (points * points).sum(axis=1), 0))
     return search(rows, rows.where(F.col("vec_id") % every == 0), k,

@@ -52,6 +52,19 @@ def test_permutation_index_recall(spark, vectors):
     assert all(abs(rows[q] @ rows[i] - score) < 1e-9 for (q, i), score in pairs.items())
 
 
+def test_permutation_index_with_many_copies(spark, vectors):
+    """A third of the rows are the same vector; its copies come by ascending id."""
+    made = vectors.copy()
+    made[1::3] = made[1]
+    got = permutation_index.approximate_neighbours(table(spark, made).coalesce(1)).collect()
+    pairs = {(r.query_id, r.vec_id) for r in got}
+    expected = brute(made.astype(float), 20, 20)
+    assert len(got) == len(expected)
+    assert sum((q, i) in pairs for q, _, i, _ in expected) >= 0.9 * len(expected)
+    copies = sorted((r.rank, r.vec_id) for r in got if r.query_id == 40 and r.vec_id % 3 == 1)
+    assert [i for _, i in copies] == [i for i in range(1, 3000, 3) if i != 40][:len(copies)]
+
+
 def test_few_rows_and_none(spark, vectors):
     few = table(spark, vectors[:3])
     assert {(r.query_id, r.vec_id) for r in exact_search.exact_neighbours(few).collect()} == {(0, 1), (0, 2)}
