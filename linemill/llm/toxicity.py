@@ -213,7 +213,7 @@ def train(examples: pd.DataFrame, rounds: int = 240, batch: int = 96, seed: int
                 toxic = np.flatnonzero(labels[owner] == 1)
                 inputs, _ = embed(weights, words)
                 marks[toxic] = np.concatenate([forward(weights, inputs, ids[toxic[i:i + 2048]])[0] for i in range(0, len(toxic), 2048)])
-                hard = np.concatenate([forward(weights, inputs, ids[clean[i:i + 2048]])[0] for i in range(0, min(len(clean), 40_000), 2048)])
+                hard = np.concatenate([forward(weights, inputs, ids[clean[i:i + 2048]])[0] for i in range(0, len(clean), 2048)])
                 hard = clean[np.argsort(-hard)[:max(batch, len(clean) // 20)]]
             order = np.lexsort((-marks, owner))
             worst = order[np.flatnonzero(np.diff(owner[order], prepend=-1))]

@@ -45,6 +45,20 @@ def test_toxicity_learns_insults_and_their_forms():
     assert toxicity.text_scores(weights, ["", long_text]).max() < toxicity.THRESHOLD
 
 
+def test_toxicity_searches_all_clean_windows(monkeypatch):
+    """The made-up clean text has more than 40,000 windows."""
+    examples = pd.DataFrame({"text": ["some plain words " * 500_000, "zwarx quovy"], "label": [0, 1]})
+    scored, forward = [], toxicity.forward
+
+    def counted(weights, inputs, ids, keep=False):
+        scored.append(0 if keep else len(ids))
+        return forward(weights, inputs, ids, keep=keep)
+
+    monkeypatch.setattr(toxicity, "forward", counted)
+    toxicity.train(examples, rounds=101)
+    assert sum(scored) == sum(toxicity.windows(examples["text"].tolist())[2])
+
+
 def test_toxicity_gradients():
     rng = np.random.default_rng(0)
     weights = {k: v.astype(float) * (20 if k in ("word", "gram") else 1) for k, v in toxicity.new_weights(rng).items()}
