@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, root: str, model: str, end_id: int = END_
     from pyspark import TaskContext
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, number = Encoder.of_worker(model), 0
+        encoder, number = Encoder(model), 0
         tail = np.array([end_id], dtype="<u4").tobytes()
         doc_ids: list[int] = []
         ids: list[bytes] = []

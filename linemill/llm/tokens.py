@@ -1,15 +1,13 @@
 """Token ids of whole texts with a byte-level BPE tokenizer.
 
-Byte-level BPE never joins characters across a space that comes before a word, so a
-text can be cut there, each distinct word encoded once and the ids joined again.
-Texts where a space stands inside a longer run of white space are encoded whole,
-as there the cut could change the result.
+The tokenizer's JSON file holds the vocabulary and its merges; tiktoken merges by the same
+order, gives the same ids as the tokenizers library and takes a third of its time.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,75 +18,58 @@ from linemill.llm.frames import slices, texts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-INNER_SPACE = re.compile(r"\s (?!\S)")
-#: Distinct words that a worker keeps; further ones are forgotten after use.
-CACHE_WORDS = 550_000
+#: How byte-level tokenizers cut a text before merging.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def tokenizer_json(path: str | None = None) -> str:
     """The tokenizer file's content, to be shipped with the tasks."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    with open(path, encoding="utf-8") as f:
+    with open(path or tokenizer_file(TOKENIZER_FILE), encoding="utf-8") as f:
         return f.read()
 
 
+def byte_of_sign() -> dict[str, int]:
+    """Byte-level vocabularies write each byte as one printable sign: itself where it is
+    printable Latin-1 text, else the next sign from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Encoder:
-    """Texts to little-endian unsigned 32-bit ids, as bytes."""
-
-    def __init__(self, model: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        for token, i in vocabulary.items():
-            self.n_bytes[i] = len(token)
-        self.known: dict[str, bytes] = {}
-
-    @classmethod
-    def of_worker(cls, model: str) -> Encoder:
-        """The worker's encoder of this model. A worker outlives its tasks but gets this
-        module anew with each, so what should last is kept with the tokenizer library."""
-        import tokenizers
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        key, kept = hash(model), getattr(tokenizers, "_encoder_of_worker", None)
-        if kept is None or kept[0] != key:
-            kept = tokenizers._encoder_of_worker = (key, cls(model))
-        return kept[1]
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with the space before it, in one go, and cut the ids
-        apart where the words end."""
-        plain = [w for w in words if w and w.strip() == w]
-        for i in range(0, len(plain), 20_000):
-            part = plain[i:i + 20_000]
-            ids = np.frombuffer(self._whole(" " + " ".join(part)), dtype="<u4")
-            word_ends = np.cumsum([len(w.encode()) + 1 for w in part])
-            cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), word_ends) + 1
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(part, (4 * cuts).tolist()):
-                self.known[word] = raw[start:end]
-                start = end
-        for word in words:
-            if not word or word.strip() != word:
-                self.known[word] = self._whole(" " + word)
+    """Texts to little-endian unsigned 32-bit ids, as bytes.
+
+    Special tokens' strings in a text give their special ids, as the tokenizers library
+    does by default; with ``plain`` they are ordinary text.
+    """
+
+    def __init__(self, model: str, plain: bool = False):
+        import tiktoken
+
+        content, signs = json.loads(model), byte_of_sign()
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        ranks = {bytes(map(signs.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+        self.bytes_of = {i: token for token, i in ranks.items()}
+        self.tokenizer = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.model, self.plain, self.special = model, plain, set() if plain else set(special)
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.tokenizer.encode_to_numpy(text, allowed_special=self.special, disallowed_special=())
+        except ValueError:  # a run of white space so long that matching it needs too much memory
+            from tokenizers import Tokenizer
+
+            slow = Tokenizer.from_str(self.model)
+            slow.encode_special_tokens = self.plain
+            return np.array(slow.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def encode(self, batch: list[str]) -> list[bytes]:
-        cut = [None if INNER_SPACE.search(text) else text.split(" ") for text in batch]
-        new = list(set().union(*(words[1:] for words in cut if words)) - self.known.keys())
-        self._learn(new)
-        known = self.known.__getitem__
-        out = [self._whole(text) if words is None else self._whole(words[0]) + b"".join(map(known, words[1:]))
-               for text, words in zip(batch, cut)]
-        if len(self.known) > CACHE_WORDS:
-            for word in new:
-                del self.known[word]
-        return out
+        return [self.ids(text).astype("<u4", copy=False).tobytes() for text in batch]
 
 
 def encoded(docs: DataFrame, model: str, end_id: int | None = END_ID) -> DataFrame:
@@ -97,7 +78,7 @@ def encoded(docs: DataFrame, model: str, end_id: int | None = END_ID) -> DataFra
     tail = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder.of_worker(model)
+        encoder = Encoder(model)
         for batch in batches:
             column = batch["text"].tolist()
             for a, b in slices(column, [len(x) for x in column], 2_000_000):

@@ -16,20 +16,28 @@ from linemill.llm.tokens import END_ID, TOKENIZER_FILE, Encoder, tokenizer_json
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
 ENCODER = []
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from("ab 's\n\t.,1é漢　\x1c"), max_size=30), max_size=4))
-def test_cutting_at_spaces_changes_no_ids(plain, batch):
+PARTS = st.sampled_from([*"ab 's\n\t.,1é漢　\x1c", "<|endoftext|>", "<|endo", "I'll", "  "])
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.lists(PARTS, max_size=30).map("".join), max_size=4))
+def test_ids_equal_those_of_the_tokenizers_library(plain, batch):
     ENCODER or ENCODER.append(Encoder(tokenizer_json()))
     assert ENCODER[0].encode(batch) == [plain(text).tobytes() for text in batch]
 
 
+def test_special_strings_can_be_plain_text(plain):
+    assert plain("a<|endoftext|>").tolist()[-1] == 50256
+    ids = Encoder(tokenizer_json(), plain=True).ids("a<|endoftext|>")
+    assert len(ids) > 4 and ids.max() < 50256
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=700), max_size=5), st.data())
 def test_any_range_of_a_file_reads_back(documents_ids, data):
