@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -44,20 +43,32 @@ class PieceEncoder:
         return self.model.encode(text, num_threads=1)
 
 
-def common_ends(a_sizes: list[int], b_sizes: list[int]) -> list[tuple[int, int]]:
-    """For every offset where tokens of both sides end, in order, how many tokens of each
-    side stand before it."""
-    a_index = dict(zip(accumulate(a_sizes), range(1, len(a_sizes) + 1)))
-    b_index = dict(zip(accumulate(b_sizes), range(1, len(b_sizes) + 1)))
-    return [(a_index[end], b_index[end]) for end in sorted(a_index.keys() & b_index.keys())]
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every offset where tokens of both sides end, how many tokens of each side stand
+    before it. A dictionary keeps its keys in the order of the tokens, so the common ones
+    come out sorted."""
+    a_index = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    b_index = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    common = list(filter(b_index.__contains__, a_index))
+    return tuple(np.array(list(map(index.__getitem__, common)), dtype=np.int64) for index in (a_index, b_index))
 
 
-def grouped(a: list[int], b: list[int], cuts: list[tuple[int, int]]) -> Iterator[tuple[list[int], list[int]]]:
-    """Both id lists cut into groups that cover the same bytes."""
-    i = j = 0
-    for p, q in cuts:
-        yield a[i:p], b[j:q]
-        i, j = p, q
+class GroupWriter:
+    """Writes the groups of two id lists as ``a1,a2|b1;a3|b2,b3``."""
+
+    def __init__(self, a_size: int, b_size: int):
+        self.b_start = 2 * a_size
+        self.parts = [f"{i}{sign}" for size, signs in ((a_size, ",|"), (b_size, ",;")) for i in range(size) for sign in signs]
+
+    def write(self, a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> str:
+        """``p`` and ``q`` are the ends of each group in ``a`` and ``b``."""
+        a_parts, b_parts = 2 * a, self.b_start + 2 * b
+        a_parts[p - 1] += 1
+        b_parts[q - 1] += 1
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + np.repeat(np.append(0, q[:-1]), np.diff(p, prepend=0))] = a_parts
+        order[np.arange(len(b)) + np.repeat(p, np.diff(q, prepend=0))] = b_parts
+        return "".join(map(self.parts.__getitem__, order.tolist()))[:-1]
 
 
 def aligned(docs: DataFrame, model: str, pieces: bytes) -> DataFrame:
@@ -70,25 +81,24 @@ def aligned(docs: DataFrame, model: str, pieces: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = Encoder(model, plain=True), PieceEncoder(pieces)
-        a_bytes, b_bytes = first.bytes_of.__getitem__, second.bytes_of.__getitem__
-        width = len(second.bytes_of)
-        a_names, b_names = {i: str(i) for i in first.bytes_of}, [str(i) for i in range(width)]
+        n_ids, width = max(first.bytes_of) + 1, len(second.bytes_of)
+        a_sizes = np.array([len(first.bytes_of.get(i, b"")) for i in range(n_ids)])
+        b_sizes = np.array(list(map(len, second.bytes_of)))
+        writer = GroupWriter(n_ids, width)
 
         def align(text: str) -> tuple:
-            whole = b" " + text.encode()
-            a, b = first.ids(" " + text).tolist() if text else [], second.ids(text) if text else []
-            a_parts, b_parts = list(map(a_bytes, a)), list(map(b_bytes, b))
-            if not text or b"".join(a_parts) != whole or b"".join(b_parts) != whole:
+            whole, b_list = b" " + text.encode(), second.ids(text) if text else []
+            # Byte-level tokens always give the text back; pieces may not.
+            if not text or b"".join(map(second.bytes_of.__getitem__, b_list)) != whole:
                 return 0, 0, 0, "", b""
-            cuts = common_ends(list(map(len, a_parts)), list(map(len, b_parts)))
-            names = grouped(list(map(a_names.__getitem__, a)), list(map(b_names.__getitem__, b)), cuts)
-            written = ";".join([f"{','.join(x)}|{','.join(y)}" for x, y in names])
-            links = np.array([a[p - 1] * width + b[q - 1] for p, q in cuts], dtype="<i8")
-            return len(a), len(b), len(cuts), hashlib.sha256(written.encode()).hexdigest(), links.tobytes()
+            a, b = first.ids(" " + text).astype(np.int64), np.array(b_list)
+            p, q = common_ends(np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b]))
+            digest = hashlib.sha256(writer.write(a, b, p, q).encode()).hexdigest()
+            return len(a), len(b), len(p), digest, (a[p - 1] * width + b[q - 1]).astype("<i8", copy=False).tobytes()
 
         for batch in batches:
             column = batch.column("text").to_pylist()
-            for i, j in slices(column, [len(x) for x in column], 4_000_000):
+            for i, j in slices(column, [len(x) for x in column], 1_000_000):
                 found = zip(*map(align, column[i:j]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(i, j - i), *(pa.array(x, t) for x, t in zip(found, KINDS))],
