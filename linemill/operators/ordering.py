@@ -65,3 +65,36 @@ def last_per_key(df: DataFrame, key: str | list[str], order: str | list[str]) ->
     rest = [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in orders])).alias("_last")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest])
+
+
+def with_previous(df: DataFrame, key: list[str], slices: list[str], order: list[str], value: Column,
+                  name: str = "previous") -> DataFrame:
+    """Attach ``value`` of the key's row just before, null for its first one.
+
+    ``slices`` cut a key's rows into ranges of ``order`` and sort like it. Rows are compared
+    within their slice; only one row per slice carries the last value over to the next, so
+    no task holds all rows of a busy key. ``value`` must not be null.
+    """
+    rows = df.withColumn("_value", value)
+    in_slice = Window.partitionBy(*key, *slices).orderBy(*order)
+    rows = rows.withColumn("_before", F.lag("_value").over(in_slice))
+    last = rows.groupBy(*key, *slices).agg(F.max_by("_value", F.struct(*order)).alias("_last"))
+    carried = last.withColumn("_carried", F.lag("_last").over(Window.partitionBy(*key).orderBy(*slices))).drop("_last")
+    joined = rows.join(carried, [*key, *slices])
+    return joined.withColumn(name, F.coalesce("_before", "_carried")).select(*df.columns, name)
+
+
+def with_running_total(df: DataFrame, order: list[str], amount: str, name: str = "start") -> DataFrame:
+    """Attach the sum of ``amount`` over all rows before a row in a global order.
+
+    Rows are cut into ranges of the order and saved; sums within a range follow from its own
+    rows and those of earlier ranges from one total per range.
+    """
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_total"))
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(before.orderBy("_range")), F.lit(0)).alias("_offset"))
+    own = F.coalesce(F.sum(amount).over(before.partitionBy("_range").orderBy(*order)), F.lit(0))
+    return ranged.withColumn("_own", own).join(F.broadcast(offsets), "_range").withColumn(
+        name, F.col("_offset") + F.col("_own")).select(*df.columns, name)

@@ -8,7 +8,7 @@ four fields or bad numbers treated as invalid. Product ids are exact strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions import (
@@ -22,6 +22,7 @@ from linemill.functions import (
     split_fields,
 )
 from linemill.operators.joins import sized_join
+from linemill.operators.ordering import with_previous
 
 TAB = "\t"
 ORDER_COLUMNS = ["order_id", "date_string", "p_id", "amount"]
@@ -196,3 +197,31 @@ def order_line_dedup(orders: DataFrame) -> DataFrame:
 def order_products(orders: DataFrame) -> DataFrame:
     """Distinct (order_id, p_id) memberships."""
     return orders.select("order_id", "p_id").distinct()
+
+
+#: Lines of a file that one task looks at together when it compares a product's versions.
+VERSION_LINES = 100_000
+
+
+def product_versions(products: DataFrame) -> DataFrame:
+    """Every version of each product: ``p_id, version, pname, category_id, price, file_name,
+    line_no, current``.
+
+    A version starts at a product's first line and wherever name, category or price differ
+    from its line before, files taken in byte order of their names. Versions are numbered
+    within slices of a file first, so a product on very many lines is spread over tasks.
+    """
+    values, place = ["pname", "category_id", "price"], ["file_name", "line_no"]
+    rows = products.dropDuplicates(place).withColumn("_slice", F.floor(F.col("line_no") / VERSION_LINES))
+    slices = ["file_name", "_slice"]
+    rows = with_previous(rows, ["p_id"], slices, place, F.struct(*values), "_previous")
+    starts = rows.where(~F.struct(*values).eqNullSafe(F.col("_previous")))
+    in_slice = Window.partitionBy("p_id", *slices).orderBy("line_no")
+    counts = starts.groupBy("p_id", *slices).agg(F.count(F.lit(1)).alias("_n"))
+    by_product = Window.partitionBy("p_id")
+    earlier = by_product.orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("p_id", *slices, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"),
+                           F.sum("_n").over(by_product).alias("_all"))
+    numbered = starts.withColumn("_own", F.row_number().over(in_slice)).join(counts, ["p_id", *slices])
+    version = F.col("_earlier") + F.col("_own")
+    return numbered.select("p_id", version.cast("int").alias("version"), *values, *place, (version == F.col("_all")).alias("current"))

@@ -164,6 +164,11 @@ def event_hour(ms: str = "event_ms"):
     return F.timestamp_millis(F.floor(F.col(ms) / HOUR_MS).cast("bigint") * HOUR_MS)
 
 
+def utc_day(time: str):
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / (DAY_MS * 1000)).cast("int"))
+
+
 def event_day(ms: str = "event_ms"):
     """UTC date of an epoch-millisecond time."""
     return F.date_from_unix_date(F.floor(F.col(ms) / DAY_MS).cast("int"))
@@ -235,7 +240,7 @@ def flow_day_completeness(log: DataFrame) -> DataFrame:
     once, on the day they first arrived."""
     rows = timed_flow(log, keep=["source_file", "line_no", "received_at"])
     once = last_per_key(rows.withColumn("_first", -F.unix_micros("received_at")), ["source_file", "line_no"], "_first")
-    sums = once.groupBy(event_day().alias("day"), F.to_date("received_at").alias("received_day")).agg(
+    sums = once.groupBy(event_day().alias("day"), utc_day("received_at").alias("received_day")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("up_flow") + F.col("down_flow")).alias("sum_flow"))
     by_arrival = Window.partitionBy("day").orderBy("received_day")
     known = sums.withColumn("known_flow", F.sum("sum_flow").over(by_arrival))

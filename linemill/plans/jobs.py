@@ -230,6 +230,30 @@ def export_files_job(spark: SparkSession, root: str) -> DataFrame:
     return file_io.export_files(read_table(spark, root, "file_store"), dst)
 
 
+def run_file_tree_sync(earlier: DataFrame, later: DataFrame, root: str) -> DataFrame:
+    """Write ``earlier`` as a tree below ``root``, bring it up to date with ``later`` and load
+    all of it again: ``(path, length, content, written)``, the last telling which files the
+    update wrote."""
+    tree = file_io.WrittenTree(earlier, root).update(later)
+    found = file_io.read_file_tree(earlier.sparkSession, root)
+    return found.join(tree.select("path", "written"), "path", "left").select(
+        "path", F.octet_length("content").cast("bigint").alias("length"), "content", "written")
+
+
+def file_tree_sync_job(spark: SparkSession, root: str) -> DataFrame:
+    """The earlier file tree, written out and brought up to date with the later one."""
+    dst, _ = _out(spark, "file_tree_sync_job")
+    return run_file_tree_sync(read_table(spark, root, "file_store"), read_table(spark, root, "file_store_later"), dst)
+
+
+def pack_small_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """All stored files in few large packs, with the written index of where each one is."""
+    dst, _ = _out(spark, "pack_small_files_job")
+    index = file_io.pack_files(read_table(spark, root, "file_store"), f"{dst}/packs")
+    index.write.mode("errorifexists").parquet(f"{dst}/index")
+    return spark.read.parquet(f"{dst}/index")
+
+
 def file_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Text lines of the stored data files."""
     return filetree.file_lines(read_table(spark, root, "file_store"))
@@ -280,6 +304,22 @@ FILE_INVENTORY_JOB_SQL = _ft_sql.FILE_INVENTORY_SQL
 
 INGEST_FILES_JOB_SQL = "SELECT path, CAST(octet_length(content) AS BIGINT) AS length, content FROM file_store"
 
+FILE_TREE_SYNC_JOB_SQL = """
+SELECT n.path, CAST(octet_length(n.content) AS BIGINT) AS length, n.content, o.content IS DISTINCT FROM n.content AS written
+FROM file_store_later n LEFT JOIN file_store o USING (path)
+"""
+
+PACK_SMALL_FILES_JOB_SQL = """
+WITH placed AS (
+  SELECT path, CAST(octet_length(content) AS BIGINT) AS length,
+         coalesce(sum(octet_length(content)) OVER (ORDER BY path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM file_store
+)
+SELECT path, CAST(start // 262144 AS BIGINT) AS pack,
+       CAST(start - min(start) OVER (PARTITION BY start // 262144) AS BIGINT) AS offset, length
+FROM placed
+"""
+
 EXPORT_FILES_JOB_SQL = "SELECT path, CAST(octet_length(content) AS BIGINT) AS length FROM file_store"
 
 SPLIT_BY_FLAG_JOB_SQL = _orders_sql.SPLIT_BY_FLAG_SQL

@@ -10,7 +10,11 @@ same rows.
 already in the ledger never counts again, so reruns, restarts and redelivered
 copies change nothing.
 
-Both tables are numbered snapshots (see ``linemill.sources.snapshots``).
+``run_product_history`` keeps every version of each product. The lines behind the versions
+are stored too, so a file that arrives late takes its place among the others, and only
+the products on new lines are worked out again.
+
+All tables are numbered snapshots (see ``linemill.sources.snapshots``).
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from linemill.sources import snapshots
 from linemill.sources.tables import read_table
 
 CATALOG_SCHEMA = "p_id string, pname string, category_id int, price float, file_name string, line_no int"
+HISTORY_SCHEMA = ("p_id string, version int, pname string, category_id int, price float, file_name string, line_no int, "
+                  "current boolean")
 DAILY_SCHEMA = "phone string, day date, up_flow bigint, down_flow bigint, sum_flow bigint"
 LEDGER_SCHEMA = "source_file string, line_no int, file_day string"
 
@@ -71,6 +77,30 @@ def run_catalog_upsert(product_lines: DataFrame, table: str, quarantine: str | N
     return snapshots.read_latest(spark, table, CATALOG_SCHEMA)
 
 
+def run_product_history(product_lines: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
+    """Add product feed lines to the version history at ``table``; returns the new history."""
+    spark = product_lines.sparkSession
+    shared_dir(spark)
+    lines_path, history_path = f"{table}/lines", f"{table}/versions"
+    version = max(snapshots.committed_versions(history_path), default=0)
+    known = snapshots.read_upto(spark, lines_path, CATALOG_SCHEMA, version)
+    history = snapshots.read_latest(spark, history_path, HISTORY_SCHEMA)
+    if quarantine:
+        cols = ["file_name", "line_no", "line"]
+        bad = orders.invalid_lines(orders.classify_products(product_lines, cols)).select(*cols, "reason")
+        _add_quarantined(bad, quarantine, ["file_name", "line_no"])
+    place = ["file_name", "line_no"]
+    new = orders.parse_products(product_lines).dropDuplicates(place).join(known.select(*place), place, "left_anti")
+    new = new.select(*known.columns).checkpoint(eager=True)
+    if version and not new.take(1):
+        return history
+    touched = new.select("p_id").distinct()
+    again = orders.product_versions(known.join(touched, "p_id", "left_semi").unionByName(new))
+    snapshots.write_next(new, lines_path, version + 1)
+    snapshots.write_next(history.join(touched, "p_id", "left_anti").unionByName(again), history_path, version + 1)
+    return snapshots.read_latest(spark, history_path, HISTORY_SCHEMA)
+
+
 def run_daily_upsert(log: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
     """Merge gateway log lines into the per-(phone, day) table at ``table``."""
     spark = log.sparkSession
@@ -105,13 +135,19 @@ def product_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     return run_catalog_upsert(read_table(spark, root, "product_feed"), f"{base}/catalog", f"{base}/quarantine")
 
 
+def product_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each product, from the product feed loaded into a fresh history."""
+    base = scratch_path(spark, "product_history_job")
+    return run_product_history(read_table(spark, root, "product_feed"), f"{base}/history", f"{base}/quarantine")
+
+
 def flow_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The gateway log merged into a fresh per-(phone, day) table."""
     base = scratch_path(spark, "flow_daily_upsert")
     return run_daily_upsert(read_table(spark, root, "traffic_log"), f"{base}/table", f"{base}/quarantine")
 
 
-PRODUCT_CATALOG_UPSERT_SQL = """
+PRODUCTS_SQL = """
 WITH pf AS (
   SELECT file_name, line_no,
          CASE WHEN line = '' THEN [''] WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
@@ -127,11 +163,25 @@ WITH pf AS (
 ), valid AS (
   SELECT * FROM products WHERE n >= 4 AND category_id IS NOT NULL AND price IS NOT NULL
 )
+"""
+
+PRODUCT_CATALOG_UPSERT_SQL = PRODUCTS_SQL + """
 SELECT p_id, pname, category_id, price, file_name, line_no
 FROM (SELECT *, row_number() OVER (PARTITION BY p_id ORDER BY file_name DESC, line_no DESC) AS r FROM valid)
 WHERE r = 1
 """
 
+PRODUCT_HISTORY_JOB_SQL = PRODUCTS_SQL + """
+, once AS (
+  SELECT DISTINCT ON (file_name, line_no) p_id, {'n': pname, 'c': category_id, 'p': price} AS v, file_name, line_no FROM valid
+), compared AS (
+  SELECT *, lag(v) OVER (PARTITION BY p_id ORDER BY file_name, line_no) IS NOT DISTINCT FROM v AS same FROM once
+)
+SELECT p_id, CAST(row_number() OVER w AS INTEGER) AS version, v.n AS pname, v.c AS category_id, v.p AS price,
+       file_name, line_no, lead(p_id) OVER w IS NULL AS current
+FROM compared WHERE NOT same WINDOW w AS (PARTITION BY p_id ORDER BY file_name, line_no)
+"""
+
 FLOW_DAILY_UPSERT_SQL = _traffic_sql.FLOW_SQL + """
 SELECT phone, CAST(epoch_ms(event_ms) AS DATE) AS day, CAST(sum(up_flow) AS BIGINT) AS up_flow,
        CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow

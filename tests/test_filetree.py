@@ -174,3 +174,49 @@ def test_size_queries_skip_content_of_ingested_tables(spark, store, tmp_dir, cap
     plan = capsys.readouterr().out
     assert "content" not in plan.split("ReadSchema:")[1].splitlines()[0]
     assert sorted(tuple(r) for r in sizes.collect()) == sorted(tuple(r) for r in filetree.directory_sizes(store).collect())
+
+
+def _tree(spark, files):
+    return spark.createDataFrame([(p, bytearray(c)) for p, c in files.items()], "path string, content binary")
+
+
+def _on_disk(root):
+    found = {}
+    for folder, _, names in os.walk(root):
+        for name in names:
+            with open(os.path.join(folder, name), "rb") as f:
+                found[os.path.relpath(os.path.join(folder, name), root)] = f.read()
+    return found
+
+
+def test_a_written_tree_follows_later_snapshots(spark, tmp_path):
+    """Files and folders swap names, others grow, move, change case or go; contents are made up."""
+    first = {"a": b"1", "d/x": b"2", "d/e/y": b"3", "same": b"4", "Name": b"5", ".hidden": b"", "grow": b"ab", "byte": b"abc"}
+    later = {"a/b/c": b"1", "d": b"2", "same": b"4", "name": b"5", ".hidden": b"", "grow": b"abc", "byte": b"abd", "_EMPTY": b""}
+    root = str(tmp_path / "tree")
+    tree = file_io.WrittenTree(_tree(spark, first), root)
+    (tmp_path / "tree" / "other.txt").write_text("not written by this job")
+    held = tree.update(_tree(spark, later))
+    assert _on_disk(root) == later | {"other.txt": b"not written by this job"}
+    assert {r.path for r in held.where("written").collect()} == set(later) - {"same", ".hidden"}
+    assert tree.update(_tree(spark, later)).where("written").count() == 0
+    (tmp_path / "tree" / "empty" / "folder").mkdir(parents=True)
+    assert {r.path: bytes(r.content) for r in file_io.read_file_tree(spark, root).collect()} == _on_disk(root)
+    with pytest.raises(FileExistsError):
+        file_io.WrittenTree(_tree(spark, first), root)
+    with pytest.raises(ValueError):
+        tree.update(_tree(spark, {"../out": b"x"}))
+
+
+def test_packed_files_read_back_from_their_ranges(spark, tmp_path):
+    stored = {f"n/{i:03d}": bytes([i % 251]) * (i * 37 % 90) for i in range(300)} | {"big": b"z" * 5000, "n/000 ": b"", "é": b"e"}
+    index = file_io.pack_files(_tree(spark, stored), str(tmp_path / "packs"), pack_bytes=1000)
+    at, expected = 0, {}
+    for path in sorted(stored, key=str.encode):
+        expected[path] = (at // 1000, at)
+        at += len(stored[path])
+    firsts = {pack: min(s for p, s in expected.values() if p == pack) for pack, _ in expected.values()}
+    assert {r.path: (r.pack, r.offset) for r in index.collect()} == {k: (p, s - firsts[p]) for k, (p, s) in expected.items()}
+    assert {r.path: bytes(r.content) for r in file_io.read_packed_files(index, str(tmp_path / "packs")).collect()} == stored
+    assert sum(map(len, _on_disk(tmp_path / "packs").values())) == at
+    assert file_io.pack_files(_tree(spark, {"a": b"1"}).limit(0), str(tmp_path / "none")).count() == 0

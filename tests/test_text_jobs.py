@@ -39,3 +39,22 @@ def test_job_from_text_to_text(spark, tmp_dir, name):
     assert written(out) == expected
     with pytest.raises(FileExistsError):
         cli.run_text_job(spark, name, os.path.join(tmp_dir, "in"), out, os.path.join(tmp_dir, "lookup.txt"))
+
+
+def test_lines_keep_their_numbers_when_files_are_cut_anew(spark, tmp_path):
+    """More cores between two readings change where Spark cuts a file."""
+    from linemill.sources.text import read_text_folder
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "x.txt").write_text("".join(f"line {i}\n" for i in range(1, 300_001)))
+    settings = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "2"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        lines = read_text_folder(spark, str(tmp_path / "in"))
+        spark.conf.set("spark.sql.files.minPartitionNum", "7")
+        assert lines.where("line = concat('line ', line_no)").count() == 300_000
+        assert lines.select("line_no").distinct().count() == lines.count() == 300_000
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
