@@ -225,3 +225,31 @@ def product_versions(products: DataFrame) -> DataFrame:
     numbered = starts.withColumn("_own", F.row_number().over(in_slice)).join(counts, ["p_id", *slices])
     version = F.col("_earlier") + F.col("_own")
     return numbered.select("p_id", version.cast("int").alias("version"), *values, *place, (version == F.col("_all")).alias("current"))
+
+
+def order_prices_as_of(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line with the product line valid on its date: ``orders`` plus ``pname,
+    category_id, price, valid_from``, null where none applies.
+
+    A product line is valid from the date at the end of its file's name, or from the
+    beginning without one; of lines from the same date the last one counts. A product's
+    versions, at most one per date, travel as one sorted array, so the join never
+    multiplies order lines and a busy product is spread like any other.
+    """
+    date = F.regexp_extract("file_name", r"([0-9]{8})\.txt\z", 1)
+    values = F.struct("pname", "category_id", "price")
+    by_date = products.groupBy("p_id", date.alias("valid_from")).agg(F.max_by(values, F.struct("file_name", "line_no")).alias("_v"))
+    versions = by_date.groupBy("p_id").agg(F.array_sort(F.collect_list(F.struct("valid_from", "_v"))).alias("_versions"))
+    valid = F.filter("_versions", lambda v: v["valid_from"] <= F.col("date_string"))
+    rows = sized_join(orders, versions, "p_id", "left").withColumn("_valid", F.try_element_at(valid, F.lit(-1)))
+    return rows.select(*orders.columns, "_valid._v.pname", "_valid._v.category_id", "_valid._v.price", "_valid.valid_from")
+
+
+def order_invoices(priced: DataFrame) -> DataFrame:
+    """One row per order and date: its different lines, units, lines without a price and total.
+    A line delivered again is billed once."""
+    once = priced.groupBy(*ORDER_COLUMNS).agg(F.max("price").alias("price"))
+    amount = F.col("amount") * F.col("price").cast("double")
+    return once.groupBy("order_id", "date_string").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("units"),
+        F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced_lines"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("total"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions import evaluate_once, field_at, parse_integer, province_of, split_fields
 from linemill.operators.ordering import last_per_key
+from linemill.session import shared_dir
 
 TAB = "\t"
 HOUR_MS = 3_600_000
@@ -207,12 +208,48 @@ def phone_hour_profile(timed: DataFrame) -> DataFrame:
         (F.col("sum_flow") / F.col("active_days")).alias("mean_sum_flow"))
 
 
+def timed_cells(log: DataFrame) -> DataFrame:
+    """``timed_flow`` with the line's network cell, its third field."""
+    keyed = evaluate_once(log, split_fields(F.col("line"), TAB).alias("_f"), carry=["line"])
+    return timed_flow(keyed.select("line", field_at("_f", 3).alias("cell")), keep=["cell"])
+
+
+ROLLUP_LEVELS = ("all", "province", "cell", "hour")
+
+
+def traffic_rollup(log: DataFrame) -> DataFrame:
+    """Traffic and exact distinct phones of everything, each province, cell and hour:
+    ``level, province_id, cell, hour, phones, lines, up_flow, down_flow, sum_flow``.
+
+    The log is read once and summed per phone in the finest groups. Each coarser level is
+    summed from those sums, still per phone, so a phone counts once in every group and no
+    group's phones are ever gathered.
+    """
+    shared_dir(log.sparkSession)
+    flows = ["lines", "up_flow", "down_flow"]
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in flows])
+
+    rows = assign_province(timed_cells(log)).withColumn("lines", F.lit(1)).withColumn("hour", event_hour())
+    by_hour = summed(rows, "province_id", "cell", "hour", "phone").checkpoint(eager=True)
+    by_cell = summed(by_hour, "province_id", "cell", "phone")
+    by_province = summed(by_cell, "province_id", "phone")
+    keys, found = ["province_id", "cell", "hour"], None
+    for depth, part in enumerate((by_province, by_province, by_cell, by_hour)):
+        level = part.groupBy(*keys[:depth]).agg(F.count(F.lit(1)).alias("phones"), *[F.sum(c).alias(c) for c in flows])
+        level = level.where("phones > 0").select(
+            F.lit(ROLLUP_LEVELS[depth]).alias("level"), *[F.col(k) if k in keys[:depth] else F.lit(None).cast(t).alias(k)
+                                                          for k, t in zip(keys, ("int", "string", "timestamp"))], "phones", *flows)
+        found = level if found is None else found.unionByName(level)
+    return with_total(found)
+
+
 def cell_busy_hour(log: DataFrame) -> DataFrame:
     """Each cell's hour with the most traffic, the earliest on ties: ``cell, busy_hour,
     phones, lines, sum_flow, total_flow``. Lines are first summed per cell, hour and phone,
     which also makes the phones exact."""
-    keyed = evaluate_once(log, split_fields(F.col("line"), TAB).alias("_f"), carry=["line"])
-    rows = timed_flow(keyed.select("line", field_at("_f", 3).alias("cell")), keep=["cell"])
+    rows = timed_cells(log)
     per_phone = rows.groupBy("cell", event_hour().alias("hour"), "phone").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("up_flow") + F.col("down_flow")).alias("flow"))
     hourly = per_phone.groupBy("cell", "hour").agg(
@@ -331,6 +368,28 @@ def phone_sessions(timed: DataFrame, gap_ms: int = 30 * 60 * 1000, split_ms: int
     )
 
 
+def merge_sessions(old: DataFrame, new: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """What ``new`` sessions change in the ``old`` ones of their phones: every session that
+    holds a new one, and each old one that is no longer there, marked ``replaced``.
+
+    Sessions no more than the gap apart become one. Old sessions are all more than the gap
+    apart, and so are new ones, so the rows compared per phone are few.
+    """
+    rows = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    by_start = Window.partitionBy("phone").orderBy("session_start", "session_end")
+    reached = F.max(F.unix_millis("session_end")).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_starts", (reached.isNull() | (F.unix_millis("session_start") - reached > gap_ms)).cast("int"))
+    rows = rows.withColumn("_session", F.sum("_starts").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = rows.groupBy("phone", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("lines").alias("lines"),
+        F.sum("sum_flow").alias("sum_flow"), F.max("_new").alias("_changed"),
+        F.collect_set(F.when(~F.col("_new"), F.col("session_start"))).alias("_old")).where("_changed")
+    gone = merged.select("phone", F.explode("_old").alias("_start"), "session_start").where("_start != session_start")
+    columns = ["phone", "session_start", "session_end", "lines", "sum_flow"]
+    gone = gone.select("phone", F.col("_start").alias("session_start"), *[F.lit(None).alias(c) for c in columns[2:]])
+    return merged.select(*columns, F.lit(False).alias("replaced")).unionByName(gone.withColumn("replaced", F.lit(True)))
+
+
 # Session duration bands: lower bound in minutes and label, in ascending order.
 SESSION_BANDS = [(0, "under 1 min"), (1, "1-5 min"), (5, "5-15 min"), (15, "15-60 min"), (60, "1-4 h"), (240, "4 h and over")]
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.operators import filetree, words
+from linemill.operators import fileparts, filetree, words
 from linemill.sources.tables import read_table
 
 
@@ -46,6 +46,11 @@ def file_tree_changes(spark: SparkSession, root: str) -> DataFrame:
     return filetree.file_tree_changes(_files(spark, root), read_table(spark, root, "file_store_later"))
 
 
+def shared_file_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Every part of the later snapshot's files, with the place where the earlier one holds it."""
+    return fileparts.shared_parts(_files(spark, root), read_table(spark, root, "file_store_later"))
+
+
 def largest_files(spark: SparkSession, root: str) -> DataFrame:
     """The twenty largest files."""
     return filetree.largest_files(_files(spark, root), 20)

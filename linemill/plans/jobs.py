@@ -205,6 +205,26 @@ def order_join_job(spark: SparkSession, root: str) -> DataFrame:
     return run_order_join_job(_mixed_folder(spark, root), dst, q)
 
 
+def run_order_invoice_job(order_lines: DataFrame, product_lines: DataFrame, dst: str, quarantine: str | None = None) -> DataFrame:
+    """Bill every order at its date's prices: invoices go to ``dst/invoices``, lines without a
+    price to ``dst/unpriced``, invalid lines of both feeds to the quarantine."""
+    check_absent(order_lines.sparkSession, dst)
+    cols = ["file_name", "line_no", "line"]
+    bad = [orders.invalid_lines(classify(lines, cols)).select(*cols, "reason") for classify, lines in (
+        (orders.classify_orders, order_lines), (orders.classify_products, product_lines))]
+    _quarantine(bad[0].unionByName(bad[1]), quarantine)
+    priced = _saved(orders.order_prices_as_of(orders.parse_orders(order_lines), orders.parse_products(product_lines)))
+    priced.where("price IS NULL").select(*cols[:2], *orders.ORDER_COLUMNS).write.parquet(f"{dst}/unpriced")
+    orders.order_invoices(priced).write.parquet(f"{dst}/invoices")
+    return order_lines.sparkSession.read.parquet(f"{dst}/invoices")
+
+
+def order_invoice_job(spark: SparkSession, root: str) -> DataFrame:
+    """One invoice per order, at the catalog prices of its date."""
+    dst, q = _out(spark, "order_invoice_job")
+    return run_order_invoice_job(read_table(spark, root, "order_feed"), read_table(spark, root, "product_feed"), dst, q)
+
+
 def order_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     """Map-side join of the order entries to the lookup file."""
     dst, q = _out(spark, "order_lookup_job")
@@ -295,6 +315,12 @@ SELECT *, 'order_id=' || order_id || ', dateString=' || date_string || ', p_id='
 FROM joined
 """
 
+ORDER_INVOICE_JOB_SQL = _orders_sql.PRICED_SQL + """
+SELECT order_id, date_string, count(*) AS lines, CAST(sum(amount) AS BIGINT) AS units,
+       count(*) FILTER (WHERE price IS NULL) AS unpriced_lines, coalesce(sum(amount * CAST(price AS DOUBLE)), 0) AS total
+FROM (SELECT DISTINCT order_id, date_string, p_id, amount, price FROM matched) GROUP BY ALL
+"""
+
 ORDER_LOOKUP_JOB_SQL = _lookup_sql.LOOKUP_SQL + """
 SELECT k.value, k.p_id, l.pname, k.value || chr(9) || coalesce(l.pname, 'null') AS out
 FROM keyed k LEFT JOIN lookup l USING (p_id)

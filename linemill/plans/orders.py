@@ -91,6 +91,12 @@ def order_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_line_dedup(parse_orders(spark, root))
 
 
+def order_prices_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line with the product version valid on the order's date."""
+    return orders.order_prices_as_of(orders.parse_orders(read_table(spark, root, "order_feed")),
+                                     orders.parse_products(read_table(spark, root, "product_feed")))
+
+
 def product_co_order_pairs(spark: SparkSession, root: str) -> DataFrame:
     """How many orders hold each pair of products."""
     return graph.co_order_pairs(orders.order_products(parse_orders(spark, root)))
@@ -247,3 +253,15 @@ PRODUCT_COMPONENTS_SQL = ORDERS_SQL.replace("WITH of AS", "WITH RECURSIVE of AS"
 )
 SELECT node AS p_id, min(reach) AS component FROM walk GROUP BY node
 """
+
+PRICED_SQL = ORDERS_SQL + """
+, dated AS (
+  SELECT *, regexp_extract(file_name, '([0-9]{8})\\.txt$', 1) AS valid_from FROM valid_products
+), matched AS (
+  SELECT o.file_name, o.line_no, o.order_id, o.date_string, o.p_id, o.amount, p.pname, p.category_id, p.price, p.valid_from
+  FROM valid_orders o LEFT JOIN dated p ON o.p_id = p.p_id AND p.valid_from <= o.date_string
+  QUALIFY row_number() OVER (PARTITION BY o.file_name, o.line_no ORDER BY p.valid_from DESC, p.file_name DESC, p.line_no DESC) = 1
+)
+"""
+
+ORDER_PRICES_AS_OF_SQL = PRICED_SQL + "SELECT * FROM matched"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import models, ordering, sketches, traffic
+from linemill.operators import concurrency, models, ordering, quantiles, sketches, traffic
 from linemill.sources.tables import read_table
 
 
@@ -84,6 +84,22 @@ def flow_day_completeness(spark: SparkSession, root: str) -> DataFrame:
     return traffic.flow_day_completeness(_log(spark, root))
 
 
+def traffic_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic and distinct phones in total, per province, per cell and per hour."""
+    return traffic.traffic_rollup(_log(spark, root))
+
+
+def province_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The most sessions running at once in each province on each day."""
+    return concurrency.province_concurrent_sessions(phone_sessions(spark, root))
+
+
+def exact_flow_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of the traffic of single lines per province."""
+    rows = traffic.assign_province(traffic.with_total(traffic.parse_flow(_log(spark, root), keep=[])))
+    return quantiles.exact_quantiles(rows, "province_id", "sum_flow", {"p50": (1, 2), "p90": (9, 10), "p99": (99, 100)})
+
+
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Per log file: lines, timed lines, lines over an hour late and the largest delay."""
     return traffic.late_line_report(traffic.classify_flow(_log(spark, root), ["source_file", "received_at"]))
@@ -294,3 +310,46 @@ SELECT *, CAST(sum(sum_flow) OVER (PARTITION BY day ORDER BY received_day) AS BI
          / nullif(sum(sum_flow) OVER (PARTITION BY day), 0) AS completeness
 FROM sums
 """
+
+TRAFFIC_ROLLUP_SQL = FLOW_SQL + """
+, cells AS (
+  SELECT CASE left(f[2], 3) WHEN '136' THEN 0 WHEN '137' THEN 1 WHEN '138' THEN 2 WHEN '139' THEN 3 ELSE 4 END AS province_id,
+         f[3] AS cell, epoch_ms(CAST(floor(ev / 3600000.0) AS BIGINT) * 3600000) AS hour, f[2] AS phone, up, down
+  FROM classified WHERE n >= 3 AND up IS NOT NULL AND down IS NOT NULL AND ev IS NOT NULL
+)
+SELECT CASE grouping(province_id, cell, hour) WHEN 7 THEN 'all' WHEN 3 THEN 'province' WHEN 1 THEN 'cell' ELSE 'hour' END AS level,
+       province_id, cell, hour, count(DISTINCT phone) AS phones, count(*) AS lines, CAST(sum(up) AS BIGINT) AS up_flow,
+       CAST(sum(down) AS BIGINT) AS down_flow, CAST(sum(up) + sum(down) AS BIGINT) AS sum_flow
+FROM cells GROUP BY ROLLUP (province_id, cell, hour)
+"""
+
+EXACT_FLOW_QUANTILES_SQL = FLOW_SQL + """
+, lines AS (
+  SELECT province_id, up_flow + down_flow AS flow FROM flow
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY province_id ORDER BY flow) AS r, count(*) OVER (PARTITION BY province_id) AS n FROM lines
+)
+SELECT province_id, any_value(n) AS lines, max(flow) FILTER (WHERE r = (n + 1) // 2) AS p50,
+       max(flow) FILTER (WHERE r = (9 * n + 9) // 10) AS p90, max(flow) FILTER (WHERE r = (99 * n + 99) // 100) AS p99
+FROM ranked GROUP BY province_id
+"""
+
+PROVINCE_CONCURRENT_SESSIONS_SQL = "WITH sessions AS (" + PHONE_SESSIONS_SQL + """
+), runs AS (
+  SELECT CASE left(phone, 3) WHEN '136' THEN 0 WHEN '137' THEN 1 WHEN '138' THEN 2 WHEN '139' THEN 3 ELSE 4 END AS province_id,
+         session_start AS a, session_end AS b
+  FROM sessions
+), days AS (
+  SELECT province_id, CAST(d AS DATE) AS day, a, b
+  FROM runs, LATERAL (SELECT unnest(range(date_trunc('day', a), b + INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d)
+), instants AS (
+  SELECT DISTINCT province_id, day, greatest(a, CAST(day AS TIMESTAMP)) AS moment FROM days
+), running AS (
+  SELECT i.province_id, i.day, i.moment, count(*) AS n
+  FROM instants i JOIN days d ON i.province_id = d.province_id AND i.day = d.day AND d.a <= i.moment AND d.b >= i.moment
+  GROUP BY ALL
+)
+SELECT province_id, day, (SELECT count(*) FROM days d WHERE d.province_id = r.province_id AND d.day = r.day) AS sessions,
+       n AS peak, moment AS peak_at
+FROM running r QUALIFY row_number() OVER (PARTITION BY province_id, day ORDER BY n DESC, moment) = 1
+"""
