@@ -1,16 +1,22 @@
 """Mix sources, languages and topics to target weights by iterative proportional fitting.
 
-Documents fall into cells of source, language and topic. Their tempered tokens are the
-wanted mixture; where a margin has given targets, they are scaled to each such margin in
-turn until all of them hold. The mixture is scaled to a budget of tokens, and the ratio of
-a cell's wanted to its present tokens is the weight of its documents: each is drawn as
-many whole times, and once more with the fraction as probability. So a scarce cell is
-repeated and does not shrink the others. All of it is DataFrame operations.
+Documents fall into cells of source, language and topic. Starting from the tokens that each
+cell has, the weights are scaled to the target shares of each margin in turn until all of
+them hold. The mixture is scaled to a budget of tokens, and the ratio of a cell's wanted to
+its present tokens is the weight of its documents: each is drawn as many whole times, and
+once more with the fraction as probability. So a scarce cell is repeated and does not
+shrink the others. All of it is DataFrame operations.
+
+Topics are clusters of documents by the words they use, hashed to a fixed number of places.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml import Model, Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.frames import checkpointed
@@ -18,31 +24,50 @@ from linemill.operators.joins import sized_join
 from linemill.sources.tables import read_table
 
 MARGINS = ("source", "lang", "topic")
-#: The cells' tokens are raised to this power, which lifts the rare ones. Margins without
-#: given targets follow from the cells, so they never contradict each other.
+#: Without given targets, the cells' tokens are raised to this power, which lifts the rare
+#: ones, and the targets are the margins of that table. So they never contradict each other.
 TEMPER = 0.9
-BYTES_PER_TOKEN = 4
-#: Topics by the first of them whose marks a text holds; all others are prose.
-TOPIC_MARKS = (("legal", ("rights reserved", "icensed under", "opyright")), ("contact", ("@",)), ("listing", (" | ",)))
+TOPICS = 8
+WORD_PLACES = 64
+#: What counts as a token: up to four letters of a word in an alphabet, a letter of another
+#: script, up to three digits, or a run of signs. Bytes would favour some languages.
+TOKEN = r"[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]{1,4}|\p{L}|\p{N}{1,3}|[^\s\p{L}\p{N}]+"
 
 
-def topic_of(text: Column) -> Column:
-    topic = F.lit("prose")
-    for name, marks in reversed(TOPIC_MARKS):
-        found = F.lit(False)
-        for mark in marks:
-            found = found | text.contains(mark)
-        topic = F.when(found, name).otherwise(topic)
-    return topic
+def with_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_words``, the lower-cased words of its text; a null text has none."""
+    return docs.withColumn("_words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
 
 
-def with_cell(docs: DataFrame) -> DataFrame:
+def topic_model(docs: DataFrame, topics: int = TOPICS) -> Model | None:
+    """Clusters of all documents by the shares of their hashed words; None where all
+    documents are alike.
+
+    Rows are dealt and ordered by their content before clustering, so the same documents
+    give the same topics however they are stored.
+    """
+    shares = Pipeline(stages=[HashingTF(numFeatures=WORD_PLACES, inputCol="_words", outputCol="_counts"),
+                              Normalizer(inputCol="_counts", outputCol="_shares")]).fit(docs)
+    rows = shares.transform(with_words(docs)).select("_shares", F.xxhash64("text").alias("_hash"))
+    rows = checkpointed(rows.repartition("_hash").sortWithinPartitions("_hash"))
+    topics = rows.select(vector_to_array("_shares").alias("s")).distinct().limit(topics).count()
+    if topics < 2:
+        return None
+    clusters = KMeans(k=topics, seed=1, maxIter=10, featuresCol="_shares", predictionCol="_cluster").fit(rows)
+    return Pipeline(stages=[*shares.stages, clusters]).fit(docs)
+
+
+def with_cell(docs: DataFrame, model: Model | None) -> DataFrame:
     """``docs`` with ``_source``, ``_lang``, ``_topic`` and ``_tokens``; a null source or
     language is a value of its own, a null text is empty and counts one token."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.withColumns({
-        "_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")), "_topic": topic_of(text),
-        "_tokens": F.ceil((F.octet_length(text) + 1) / BYTES_PER_TOKEN)})
+    own = {"_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")),
+           "_tokens": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)) + 1}
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (*own, "_topic")]
+    rows = with_words(docs.select(*kept, *[value.alias(name) for name, value in own.items()]))
+    if model:
+        rows = model.transform(rows)
+    topic = F.concat(F.lit("topic-"), F.col("_cluster") if model else F.lit(0))
+    return rows.withColumn("_topic", topic).drop("_words", "_counts", "_shares", "_cluster")
 
 
 def target_shares(cells: DataFrame, margin: str, given: dict[str, float]) -> DataFrame:
@@ -59,36 +84,43 @@ def target_shares(cells: DataFrame, margin: str, given: dict[str, float]) -> Dat
     return found.select(margin, (F.col("raw") / total).alias(f"target{margin}"))
 
 
+def tempered_shares(cells: DataFrame, margin: str, temper: float) -> DataFrame:
+    """``(margin, target)``: a margin of the cells' tempered tokens, as shares."""
+    sums = cells.groupBy(margin).agg(F.sum(F.pow("have", F.lit(temper))).alias("raw"))
+    return sums.select(margin, (F.col("raw") / F.sum("raw").over(Window.partitionBy())).alias(f"target{margin}"))
+
+
 def cell_weights(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER,
                  budget: float | None = None, tolerance: float = 1e-3, max_rounds: int = 50) -> DataFrame:
     """``(_source, _lang, _topic, weight)`` from cells with their tokens ``have``. The drawn
     tokens add up to ``budget``, by default as many as there are.
 
-    Rounds go on until every margin with given targets is within ``tolerance`` of them;
+    Without ``targets`` all three margins are fitted to those of the tempered cells. With
+    some, only these are, starting from the tempered cells, so that the other margins
+    follow. Rounds go on until every fitted margin is within ``tolerance`` of its targets;
     targets that no weights of the cells can meet raise an error.
     """
     names = [f"_{m}" for m in MARGINS]
-    fitted = [f"_{m}" for m in MARGINS if (targets or {}).get(m) is not None]
-    rows = cells.withColumn("want", F.pow("have", F.lit(temper)))
-    if not rows.take(1):
-        return rows.select(*names, F.lit(1.0).alias("weight"))
+    given = {f"_{m}": shares for m, shares in (targets or {}).items() if shares is not None}
+    if not cells.take(1):
+        return cells.select(*names, F.lit(1.0).alias("weight"))
+    rows = cells.withColumn("want", F.pow("have", F.lit(temper)) if given else F.col("have").cast("double"))
+    fitted = list(given) or names
     for name in fitted:
-        rows = rows.join(target_shares(cells, name, targets[name[1:]]), name)
+        rows = rows.join(target_shares(cells, name, given[name]) if given else tempered_shares(cells, name, temper), name)
     rows = checkpointed(rows)
-    for _ in range(max_rounds if fitted else 0):
+    for _ in range(max_rounds):
         off = []
         for name in fitted:
-            factor = F.col(f"target{name}") / F.sum("want").over(Window.partitionBy(name))
-            rows = rows.withColumn("_factor", factor).withColumn("want", F.col("want") * F.col("_factor"))
-            rows = rows.withColumnRenamed("_factor", f"off{name}")
+            sums = F.sum("want").over(Window.partitionBy(name))
+            rows = rows.withColumn(f"off{name}", F.col(f"target{name}") / sums).withColumn("want", F.col("want") * F.col(f"off{name}"))
             off.append(F.abs(F.col(f"off{name}") - 1))
         rows = checkpointed(rows)
         if rows.agg(F.max(F.greatest(*off, F.lit(0.0)))).first()[0] < tolerance:
             break
         rows = rows.drop(*[f"off{name}" for name in fitted])
     else:
-        if fitted:
-            raise ValueError("the cells cannot meet all targets at once")
+        raise ValueError("the cells cannot meet all targets at once")
     have, want = rows.agg(F.sum("have"), F.sum("want")).first()
     scale = (have if budget is None else budget) / want
     return rows.select(*names, (F.col("want") / F.col("have") * scale).alias("weight"))
@@ -98,7 +130,7 @@ def with_weight(docs: DataFrame, targets: dict[str, dict[str, float]] | None = N
                 budget: float | None = None) -> DataFrame:
     """``docs`` with its cell, ``_weight`` and ``_copies``, the times it is drawn. The draw
     depends on doc_id alone, so it is the same in each run and for repeated rows."""
-    placed = with_cell(docs)
+    placed = with_cell(docs, topic_model(docs))
     cells = checkpointed(placed.groupBy("_source", "_lang", "_topic").agg(F.sum("_tokens").alias("have")))
     found = cell_weights(cells, targets, temper, budget).withColumnRenamed("weight", "_weight")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mixing")), 11) / F.lit(float(1 << 53))

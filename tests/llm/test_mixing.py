@@ -1,5 +1,6 @@
 """Mixtures meet their targets in expectation."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,9 +21,10 @@ def shares(rows, margin):
 
 
 def test_given_targets_are_met(spark):
-    rows = mixing.with_weight(corpus(spark), {"lang": {"de": 0.5, "en": 0.5}, "topic": {"prose": 0.7, "listing": 0.3}})
+    sources = {"hot": 0.3, "": 0.1, "s0": 0.2, "s1": 0.1, "s2": 0.1, "s3": 0.1, "s4": 0.1}
+    rows = mixing.with_weight(corpus(spark), {"lang": {"de": 0.5, "en": 0.5}, "source": sources})
     assert shares(rows, "lang") == pytest.approx({"de": 0.5, "en": 0.5}, rel=0.01)
-    assert shares(rows, "topic") == pytest.approx({"prose": 0.7, "listing": 0.3}, rel=0.01)
+    assert shares(rows, "source") == pytest.approx(sources, rel=0.01)
     have, want = rows.agg(F.sum("_tokens"), F.sum(F.col("_tokens") * F.col("_weight"))).first()
     assert want == pytest.approx(have)
     drawn, expected = rows.agg(F.sum("_copies"), F.sum("_weight")).first()
@@ -60,4 +62,30 @@ def test_a_rare_document_leaves_the_others(spark):
     drawn = {r.lang: (r.n, r.ids) for r in mixing.mixed(docs).groupBy("lang").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("ids")).collect()}
     assert drawn["en"][1] > 0.99 * 20_000
     assert drawn["de"][0] in (2, 3) and drawn["de"][1] == 1
-    assert mixing.mixed(docs, budget=30_000).count() == pytest.approx(10_000, rel=0.05)
+    assert mixing.mixed(docs, budget=40_000).count() == pytest.approx(10_000, rel=0.05)
+
+
+def test_weights_equal_plain_proportional_fitting(spark):
+    """Cells of a small table, fitted in numpy to the margins of the tempered tokens."""
+    draw = np.random.default_rng(1)
+    have = draw.integers(1, 10_000, (3, 2, 4)) * (draw.random((3, 2, 4)) < 0.8)
+    target, want, rounds = np.where(have, have.astype(float) ** 0.5, 0), have.astype(float), 0
+    target /= target.sum()
+    while rounds == 0 or off > 1e-6:
+        off, rounds = 0, rounds + 1
+        for others in ((1, 2), (0, 2), (0, 1)):
+            factor = target.sum(axis=others, keepdims=True) / want.sum(axis=others, keepdims=True)
+            want, off = want * factor, max(off, np.abs(factor - 1).max())
+    cells = spark.createDataFrame([(*map(str, i), int(n)) for i, n in np.ndenumerate(have) if n], "_source string, _lang string, _topic string, have long")
+    got = mixing.cell_weights(cells, temper=0.5, tolerance=1e-6)
+    assert rounds > 1 and got.count() == np.count_nonzero(have)
+    for r in got.collect():
+        i = int(r._source), int(r._lang), int(r._topic)
+        assert r.weight == pytest.approx(want[i] / have[i] * have.sum() / want.sum(), rel=1e-4)
+
+
+def test_topics_follow_the_words(spark):
+    """Two made-up vocabularies fall into different topics."""
+    docs = spark.range(400).selectExpr("id AS doc_id", "if(id % 2 = 0, 'river boat lake water fish', 'court law judge clause deed') AS text", "'s' AS source", "'en' AS lang")
+    topics = mixing.with_weight(docs).groupBy("_topic").agg(F.countDistinct("text").alias("n")).collect()
+    assert len(topics) == 2 and all(r.n == 1 for r in topics)
