@@ -34,25 +34,6 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias(text_col))
 
 
-def numbered(df: DataFrame, *order: str, name: str = "position", label: str = "numbered") -> DataFrame:
-    """Rows of ``df`` with their 0-based place in a global order.
-
-    The sorted rows are written with their partition and place in it before they are
-    counted, so the counts always describe the rows that get numbered.
-    """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = saved(ranged.withColumn("_mid", F.monotonically_increasing_id()), label)
-    part, local = F.shiftright("_mid", 33), F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    base, bases = 0, []
-    for part_no, n in sorted(rows.groupBy(part.alias("p")).count().collect()):
-        bases.append((part_no, base))
-        base += n
-    offsets = df.sparkSession.createDataFrame(bases, "_part bigint, _base bigint")
-    return (rows.withColumn("_part", part.cast("bigint")).withColumn("_local", local)
-            .join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_base") + F.col("_local")).drop("_mid", "_part", "_local", "_base"))
-
-
 def slices(items: list, sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of ``items`` whose sizes add up to about ``limit``; one item at least."""
     start = total = 0

@@ -15,17 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.frames import numbered, saved
+from linemill.llm.frames import get_file, put_file, saved
 from linemill.llm.tokens import encoded, tokenizer_json
-from linemill.operators.joins import sized_join
+from linemill.session import scratch_path
 from linemill.sources.tables import read_table
 
 CAPACITY = 1024
-#: Places up to this measured size are sent to every task; beyond it both sides are shuffled.
-PLACES_BYTES = 64 * 1024 * 1024
 
 
 def size_groups(counts: dict[int, int], groups: int) -> list[list[int]]:
@@ -41,13 +40,16 @@ def size_groups(counts: dict[int, int], groups: int) -> list[list[int]]:
 
 def best_filling(sizes: list[int], worth: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of sizes that fits, by dynamic programming."""
-    value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    smallest = min(sizes)
+    smallest, largest, steps = min(sizes), max(sizes), np.array(sizes)
+    padded, last = np.full(largest + capacity + 1, -np.inf), np.full(capacity + 1, -1)
+    value = padded[largest:]
+    value[:smallest] = 0
     for room in range(smallest, capacity + 1):
+        found = padded[largest + room - steps] + worth
+        i = int(found.argmax())
         value[room] = value[room - 1]
-        for i, size in enumerate(sizes):
-            if size <= room and value[room - size] + worth[i] > value[room] + 1e-12:
-                value[room], last[room] = value[room - size] + worth[i], i
+        if found[i] > value[room] + 1e-12:
+            value[room], last[room] = found[i], i
     filling, room = np.zeros(len(sizes)), capacity
     while room >= smallest:
         if last[room] < 0:
@@ -73,7 +75,7 @@ def fillings(sizes: list[int], demand: np.ndarray, capacity: int) -> list[tuple[
     return [(basis[:, j].astype(int), int(t)) for j, t in enumerate(times) if t > 0]
 
 
-def plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 48, small: int = 256, spare: int = 2) -> np.ndarray:
+def plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 96, small: int = 256, spare: int = 32) -> np.ndarray:
     """Where the pieces of each length go: rows ``(length, first, n, sequence, offset)``.
 
     A filling is used as long as the real lengths leave at most ``spare`` tokens free; what
@@ -137,33 +139,78 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 48, sma
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
+def counted(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the task that wrote a row, ``_part``, and the row's place among those of
+    equal length there, ``_nth``. Both are saved with the row, so they always belong together."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        seen: dict[int, int] = defaultdict(int)
+        for batch in batches:
+            lengths = pd.Series(batch.column("length").to_numpy(zero_copy_only=False))
+            nth = lengths.groupby(lengths).cumcount() + lengths.map(lambda x: seen[x]).astype("int64")
+            for length, n in lengths.value_counts().items():
+                seen[length] += n
+            part = pa.array(np.full(len(lengths), TaskContext.get().partitionId()), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, part, pa.array(nth.to_numpy(), pa.int64())],
+                                             [*batch.schema.names, "_part", "_nth"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
+    return saved(pieces.mapInArrow(run, f"{kinds}, _part long, _nth long"), "pieces")
+
+
+def write_offsets(rows: DataFrame, root: str, capacity: int) -> None:
+    """For every task of ``counted``, how many pieces of each length earlier tasks have: one
+    small file each, read by whoever reads that task's rows."""
+    counts = rows.groupBy("_part", "length").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+
+    def run(own: pd.DataFrame) -> pd.DataFrame:
+        table = np.zeros(capacity + 1, dtype="<i8")
+        table[own["length"]] = own["offset"]
+        put_file(root, f"part-{own['_part'].iloc[0]}", table.tobytes())
+        return own[["_part"]].head(1)
+
+    offsets.groupBy("_part").applyInPandas(run, "_part long").count()
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: every row placed, none overlapping.
 
     ``pieces`` has doc_id, piece and length (1 to ``capacity``); other columns pass
-    through. Rows are numbered by length; the plan, whose size depends on the capacity
-    and not on the corpus, then says where each number goes. Only keys and lengths are
-    sorted; the other columns are written once and joined to their places.
+    through. Rows of a length are numbered where they are written; the plan, whose size
+    depends on the capacity and not on the corpus, then says where each number goes. Rows
+    are written once and never shuffled or joined.
     """
-    stored = saved(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    rows = numbered(stored.select("_row", "doc_id", "piece", "length"), "length", "doc_id", "piece", name="_place", label="places")
+    rows = counted(pieces.drop("sequence_id", "offset"))
     counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
     if counts and not 1 <= min(counts) <= max(counts) <= capacity:
         raise ValueError(f"lengths from {min(counts)} to {max(counts)} do not fit 1 to {capacity}")
+    root = scratch_path(pieces.sparkSession, "piece-offsets")
+    write_offsets(rows, root, capacity)
     steps = plan(counts, capacity)
-    lengths = sorted(counts)
-    base = dict(zip(lengths, np.cumsum([0, *(counts[x] for x in lengths)]).tolist()))
-    starts = np.array([base[x] + first for x, first in steps[:, :2].tolist()], dtype=np.int64)
+    base = np.cumsum([0, *(counts.get(x, 0) for x in range(capacity + 1))])  # numbers before each length
+    starts = base[steps[:, 0]] + steps[:, 1]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        offsets: dict[int, np.ndarray] = {}
         for batch in batches:
-            place = batch["_place"].to_numpy()
-            k = np.searchsorted(starts, place, side="right") - 1
-            yield pd.DataFrame({"_row": batch["_row"], "sequence_id": steps[k, 3] + place - starts[k], "offset": steps[k, 4]})
-
-    placed = rows.select("_row", "_place").mapInPandas(run, "_row long, sequence_id long, offset long")
-    kept = stored.drop("sequence_id", "offset")
-    return sized_join(kept, placed, "_row", max_bytes=PLACES_BYTES).drop("_row")
+            part, nth, length = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_part", "_nth", "length"))
+            number = base[length] + nth
+            for i in np.unique(part):
+                if i not in offsets:
+                    offsets = {i: np.frombuffer(get_file(root, f"part-{i}"), dtype="<i8")}
+                own = part == i
+                number[own] += offsets[i][length[own]]
+            k = np.searchsorted(starts, number, side="right") - 1
+            kept = [c for c in batch.schema.names if c not in ("_part", "_nth")]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in kept], pa.array(steps[k, 3] + number - starts[k], pa.int64()), pa.array(steps[k, 4], pa.int64())],
+                [*kept, "sequence_id", "offset"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_part", "_nth").schema.fields)
+    return rows.mapInArrow(run, f"{kinds}, sequence_id long, offset long")
 
 
 def pieces_of(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:

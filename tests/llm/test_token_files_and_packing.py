@@ -113,3 +113,33 @@ def test_plans_come_near_the_least_number_of_sequences():
     lengths, n = np.unique(rng.integers(1, 1025, 20_000), return_counts=True)
     steps = packing.plan(dict(zip(lengths.tolist(), n.tolist())))
     assert (steps[:, 3] + steps[:, 2]).max() <= 1.01 * (lengths * n).sum() / 1024
+
+
+def fewest_sequences(lengths, capacity):
+    """By trying every sequence that has room for the next piece, longest first."""
+    best = len(lengths)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[i]}:
+            left = list(rooms)
+            left.remove(room)
+            place(i + 1, [*left, room - lengths[i]])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    lengths = sorted(lengths, reverse=True)
+    place(0, [])
+    return best
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=9))
+def test_small_plans_are_near_the_best_of_all(lengths):
+    counts = {x: lengths.count(x) for x in lengths}
+    steps = packing.plan(counts, capacity=20, groups=4, small=5)
+    assert (steps[:, 3] + steps[:, 2]).max() <= fewest_sequences(lengths, 20) + 1
