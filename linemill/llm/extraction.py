@@ -22,13 +22,16 @@ from linemill.operators.joins import sized_join
 from linemill.sources.tables import read_table
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NAMING = frozenset("class id role itemprop".split())
 SPACE = re.compile(r"\s+")
 
-BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg object canvas".split())
+#: Raw elements that may be closed in their own tag or left open; what follows is page again.
+OPEN_RAW = frozenset("canvas noscript object svg template".split())
 CONTAINERS = frozenset("article body center div main section td".split())
 #: Parts of a page that are no article, by tag and by the words of class, id or role.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav select".split())
@@ -39,6 +42,7 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising alert banner
 #: Names such as has-sidebar describe what a container stands beside.
 RELATIONS = frozenset("has no with without".split())
 WHOLE = frozenset("html body main".split())
+ARTICLES = frozenset("article main".split())
 #: Pages that must have a path before the host vouches for it; on smaller hosts, all pages.
 SUPPORT = 3
 #: Tags that an opening tag closes when they are still open.
@@ -50,58 +54,69 @@ SCOPES = frozenset("article aside body div dl footer form header main nav ol sec
 class Block:
     """Text between two block borders, with the containers it stands in."""
 
-    __slots__ = ("text", "linked", "holders", "aside")
+    __slots__ = ("text", "linked", "holders", "aside", "spared")
 
-    def __init__(self, text: str, linked: int, holders: tuple, aside: int):
-        self.text, self.linked, self.holders, self.aside = text, linked, holders, aside
+    def __init__(self, text: str, linked: int, holders: tuple, aside: int, spared: bool):
+        self.text, self.linked, self.holders, self.aside, self.spared = text, linked, holders, aside, spared
 
 
 def path_step(tag: str, attributes: str) -> tuple[str, bool]:
-    """A tag with its classes, numbers taken out, and whether it marks no article."""
-    names, words = [], set()
+    """A tag with its classes, numbers taken out, and whether it marks no article.
+
+    Articles carry the names of their topics, and inline elements stand in running text:
+    they are only left out for a name made of such words alone, like social-share.
+    """
+    names, marked = [], False
+    strict = tag in ARTICLES or tag not in BLOCKS
     for match in ATTRIBUTE.finditer(attributes) if attributes else ():
         name, value = match[1].lower(), match[2] or match[3] or match[4] or ""
         if name == "hidden":
-            words.add("ad")
-        elif name == "class":
-            names += sorted({re.sub(r"\d+", "#", x) for x in value.lower().split()})
-        for x in value.split():
-            own = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", x).lower()))
-            if own.isdisjoint(RELATIONS):
-                words |= own
-    return ".".join([tag, *names]), tag in ASIDE_TAGS or tag not in WHOLE and not ASIDE_WORDS.isdisjoint(words)
+            marked = True
+        elif name in NAMING:
+            if name == "class":
+                names += sorted({re.sub(r"\d+", "#", x) for x in value.lower().split()})
+            for x in value.split():
+                own = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", x).lower())) - {""}
+                marked |= own <= ASIDE_WORDS and bool(own) if strict else own.isdisjoint(RELATIONS) and not own.isdisjoint(ASIDE_WORDS)
+    return ".".join([tag, *names]), tag in ASIDE_TAGS or tag not in WHOLE and marked
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order. ``aside`` counts the open elements that are no
-    article; ``holders`` are the paths of the containers around it, the page being ""."""
+    article; ``holders`` are the paths of the containers around it, the page being "".
+
+    Where every article stands inside elements that only their names leave out, the names
+    mislead, and the articles' blocks count after all."""
     out: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, whether a container, aside
+    stack: list[tuple[str, bool, int, int]] = []  # tag, whether a container, aside, muted
     holders: tuple = ("",)
     path, parts, linked = [], [], 0
-    aside = links = at = 0
+    aside = links = at = muted = articles = asides = 0
 
     def flush() -> None:
         nonlocal parts, linked
         if parts:
             text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
             if text:
-                out.append(Block(text, linked, holders, aside))
+                out.append(Block(text, linked, holders, aside, articles > 0 and not asides))
         parts, linked = [], 0
 
     def close() -> str:
-        nonlocal holders, aside, links
-        tag, holder, was_aside = stack.pop()
+        nonlocal holders, aside, links, muted, articles, asides
+        tag, holder, was_aside, was_muted = stack.pop()
         path.pop()
         aside -= was_aside
+        muted -= was_muted
         links -= tag == "a"
+        articles -= tag in ARTICLES
+        asides -= tag in ASIDE_TAGS
         if holder:
             holders = holders[:-1]
         return tag
 
     while match := TAG.search(page, at):
         text = page[at:match.start()]
-        if text:
+        if text and not muted:
             parts.append(text)
             linked += len(text) if links else 0
         at = match.end()
@@ -113,13 +128,15 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if match[1]:
-            if any(open_tag == tag for open_tag, _, _ in stack):
+            if any(open_tag == tag for open_tag, *_ in stack):
                 while close() != tag:
                     pass
             continue
         if tag in RAW:
+            if tag == "svg" and match[3].endswith("/"):
+                continue
             end = re.compile(f"</{tag}", re.I).search(page, at)
-            at = end.start() if end else len(page)
+            at = end.start() if end else at if tag in OPEN_RAW else len(page)
             continue
         if tag in VOID:
             continue
@@ -128,19 +145,26 @@ def blocks(page: str) -> list[Block]:
             depth = len(stack)
             while depth and stack[depth - 1][0] not in SCOPES - closes:
                 depth -= 1
-            if any(t in closes for t, _, _ in stack[depth:]):
-                while stack[depth:] and any(t in closes for t, _, _ in stack[depth:]):
+            if any(t in closes for t, *_ in stack[depth:]):
+                while stack[depth:] and any(t in closes for t, *_ in stack[depth:]):
                     close()
         step, is_aside = path_step(tag, match[3])
         path.append(step)
         if tag in CONTAINERS:
             holders = (*holders, ">".join(p for p in path if p.partition(".")[0] in SCOPES))
-        stack.append((tag, tag in CONTAINERS, is_aside))
-        aside += is_aside
+        inline = is_aside and tag not in BLOCKS  # its text goes, the block around it stays whole
+        stack.append((tag, tag in CONTAINERS, is_aside and not inline, inline))
+        aside += is_aside and not inline
+        muted += inline
         links += tag == "a"
-    if at < len(page):
+        articles += tag in ARTICLES
+        asides += tag in ASIDE_TAGS
+    if at < len(page) and not muted:
         parts.append(page[at:])
     flush()
+    if all(block.aside for block in out):
+        for block in out:
+            block.aside = 0 if block.spared else block.aside
     return out
 
 

@@ -26,6 +26,9 @@ WINDOW, STRIDE = 48, 36
 WORD_SLOTS, GRAM_SLOTS = 1 << 13, 1 << 15
 WORD_DIM, GRAM_DIM, HIDDEN = 8, 12, 16
 GRAMS = (4, 6, 8)
+#: Longer runs without a space are read in parts of this many characters, which overlap by
+#: the longest character sequence so that none is missed.
+LONG_WORD = 64
 #: Labelled documents of each class that training reads at most.
 TRAIN_DOCS = 1500
 THRESHOLD = 0.7
@@ -45,6 +48,8 @@ def windows(batch: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     vocabulary, rows, counts = Vocabulary(), [], []
     for text in batch:
         words = text.lower().split()
+        if max(map(len, words), default=0) > LONG_WORD:
+            words = [word[i:i + LONG_WORD] for word in words for i in range(0, len(word), LONG_WORD - max(GRAMS))]
         n = max(1, -(-(len(words) - WINDOW) // STRIDE) + 1)
         ids = np.zeros((n - 1) * STRIDE + WINDOW, dtype=np.int32)
         ids[:len(words)] = np.fromiter(map(vocabulary.__getitem__, words), dtype=np.int32, count=len(words))

@@ -154,3 +154,10 @@ def test_network_adds_other_spellings_only(documents, odd_rows):
     assert clean[1] == ("one short text", 14)
     assert pii.find_personal_data(docs, weights).count() == len(odd_rows) + 1
     assert pii.redacted(documents([]), weights).count() == 0
+
+
+def test_runs_without_spaces_are_read_in_parts():
+    """Memory stays bounded for one very long word, and no character sequence is lost."""
+    words, ids, counts = toxicity.windows(["x" * 100_000 + "abcdefgh" + "y" * 100_000, "short", "z" * 64])
+    assert max(map(len, words)) == toxicity.LONG_WORD and counts.sum() == len(ids)
+    assert any("abcdefgh" in word for word in words) and "short" in words and "z" * 64 in words

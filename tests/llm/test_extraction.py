@@ -21,6 +21,12 @@ def text_of(page):
     (PAGE.format(n=7), "Title 7\nFirst & bold text\nSecond line\none\ntwo"),
     ("", ""), ("no markup &lt;b&gt;", "no markup <b>"), ("<div", ""), ("<p>a<p>b", "a\nb"), ("a < b and c > d", "a < b and c > d"),
     ("<article><p title='a > b'>x</p><nav>menu</nav>y</article>", "x\ny"), ("<p hidden>no</p><p>yes", "yes"),
+    ('<article class="post category-social tag-search"><p>x</p></article><p class="alert">no</p>', "x"),
+    ('<div class="search-results"><article><p>x</p></article></div>', "x"), ('<div id="comments"><article class="comment">no</article></div><article>x</article>', "x"),
+    ("<p>a<svg/>b</p><p>c<svg><text>no</text></svg>d", "ab\ncd"), ("<p>a<noscript>b", "ab"), ("<p>a<script>b", "a"),
+    ('<p title="The hidden valley">x</p><div aria-hidden="false">y</div>', "x\ny"),
+    ('<p>a <button>Buy</button><select><option>1<option>2</select><span class="share">Tweet <b>it</b></span>b</p>', "a b"),
+    ("<p>a</p><dialog>Wait</dialog><menu><li>Cut</menu><p>b", "a\nb"), ('<p>a <span class="tag search-term">b</span></p>', "a b"),
     ("<script>var x = '<p>'", ""), ("<p>it's <i>fine</i></p>" * 2, "it's fine\nit's fine"),
 ])
 def test_page_text(page, text):
