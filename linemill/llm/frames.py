@@ -13,13 +13,17 @@ from linemill.session import scratch_path, shared_dir
 from linemill.sources.fs import open_fs
 
 
+#: A task keeps a row group in memory until it is written.
+ROW_GROUP_BYTES = 32 * 1024 * 1024
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 
     Later jobs read the files, so a lost executor costs no recomputation.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -12,14 +12,13 @@ Topics are clusters of documents by the words they use, hashed to a fixed number
 
 from __future__ import annotations
 
-from pyspark.ml import Model, Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.frames import checkpointed
+from linemill.llm.frames import checkpointed, saved
 from linemill.operators.joins import sized_join
 from linemill.sources.tables import read_table
 
@@ -29,45 +28,38 @@ MARGINS = ("source", "lang", "topic")
 TEMPER = 0.9
 TOPICS = 8
 WORD_PLACES = 64
-#: What counts as a token: up to four letters of a word in an alphabet, a letter of another
-#: script, up to three digits, or a run of signs. Bytes would favour some languages.
-TOKEN = r"[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]{1,4}|\p{L}|\p{N}{1,3}|[^\s\p{L}\p{N}]+"
+#: Characters and not bytes, which would favour languages with many accents.
+CHARS_PER_TOKEN = 4
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_words``, the lower-cased words of its text; a null text has none."""
-    return docs.withColumn("_words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
+def with_words(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of ``docs``, saved with ``_source``, ``_lang``, ``_tokens`` and
+    ``_shares``, how often a document's words fall on each place. A null source or language
+    is a value of its own; a null text is empty and counts one token."""
+    text = F.coalesce("text", F.lit(""))
+    own = {"_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")),
+           "_tokens": F.ceil((F.char_length(text) + 1) / CHARS_PER_TOKEN), "_words": F.split(F.lower(text), " ")}
+    rows = docs.select(*[F.col(f"`{c}`") for c in keep if c not in (*own, "_topic")], *[value.alias(name) for name, value in own.items()])
+    for step in (HashingTF(numFeatures=WORD_PLACES, inputCol="_words", outputCol="_counts"),
+                 Normalizer(inputCol="_counts", outputCol="_shares")):
+        rows = step.transform(rows)
+    return saved(rows.drop("_words", "_counts"), "words")
 
 
-def topic_model(docs: DataFrame, topics: int = TOPICS) -> Model | None:
-    """Clusters of all documents by the shares of their hashed words; None where all
-    documents are alike.
+def with_topic(rows: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """``rows`` with ``_topic``, a cluster of all documents by their words.
 
-    Rows are dealt and ordered by their content before clustering, so the same documents
-    give the same topics however they are stored.
+    Rows are dealt and ordered by their words before clustering, so the same documents
+    give the same topics however they are stored. Fewer kinds of documents than topics
+    give as many topics.
     """
-    shares = Pipeline(stages=[HashingTF(numFeatures=WORD_PLACES, inputCol="_words", outputCol="_counts"),
-                              Normalizer(inputCol="_counts", outputCol="_shares")]).fit(docs)
-    rows = shares.transform(with_words(docs)).select("_shares", F.xxhash64("text").alias("_hash"))
-    rows = checkpointed(rows.repartition("_hash").sortWithinPartitions("_hash"))
-    topics = rows.select(vector_to_array("_shares").alias("s")).distinct().limit(topics).count()
+    shares = rows.select("_shares", F.xxhash64(vector_to_array("_shares")).alias("_hash"))
+    topics = shares.select("_hash").distinct().limit(topics).count()
     if topics < 2:
-        return None
-    clusters = KMeans(k=topics, seed=1, maxIter=10, featuresCol="_shares", predictionCol="_cluster").fit(rows)
-    return Pipeline(stages=[*shares.stages, clusters]).fit(docs)
-
-
-def with_cell(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with ``_source``, ``_lang``, ``_topic`` and ``_tokens``; a null source or
-    language is a value of its own, a null text is empty and counts one token."""
-    own = {"_source": F.coalesce("source", F.lit("")), "_lang": F.coalesce("lang", F.lit("")),
-           "_tokens": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)) + 1}
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (*own, "_topic")]
-    rows = with_words(docs.select(*kept, *[value.alias(name) for name, value in own.items()]))
-    if model:
-        rows = model.transform(rows)
-    topic = F.concat(F.lit("topic-"), F.col("_cluster") if model else F.lit(0))
-    return rows.withColumn("_topic", topic).drop("_words", "_counts", "_shares", "_cluster")
+        return rows.withColumn("_topic", F.lit("topic-0")).drop("_shares")
+    ordered = checkpointed(shares.repartition("_hash").sortWithinPartitions("_hash"))
+    clusters = KMeans(k=topics, seed=1, maxIter=10, featuresCol="_shares", predictionCol="_cluster").fit(ordered)
+    return clusters.transform(rows).withColumn("_topic", F.concat(F.lit("topic-"), "_cluster")).drop("_shares", "_cluster")
 
 
 def target_shares(cells: DataFrame, margin: str, given: dict[str, float]) -> DataFrame:
@@ -127,10 +119,11 @@ def cell_weights(cells: DataFrame, targets: dict[str, dict[str, float]] | None =
 
 
 def with_weight(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, temper: float = TEMPER,
-                budget: float | None = None) -> DataFrame:
-    """``docs`` with its cell, ``_weight`` and ``_copies``, the times it is drawn. The draw
-    depends on doc_id alone, so it is the same in each run and for repeated rows."""
-    placed = with_cell(docs, topic_model(docs))
+                budget: float | None = None, keep: list[str] | None = None) -> DataFrame:
+    """The ``keep`` columns of ``docs``, by default all, with its cell, ``_weight`` and
+    ``_copies``, the times it is drawn. The draw depends on doc_id alone, so it is the same
+    in each run and for repeated rows."""
+    placed = with_topic(with_words(docs, docs.columns if keep is None else keep))
     cells = checkpointed(placed.groupBy("_source", "_lang", "_topic").agg(F.sum("_tokens").alias("have")))
     found = cell_weights(cells, targets, temper, budget).withColumnRenamed("weight", "_weight")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mixing")), 11) / F.lit(float(1 << 53))
@@ -148,6 +141,6 @@ def mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, t
 
 def mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its cell, its weight and how often it is drawn."""
-    rows = with_weight(read_table(spark, sf_dir, "documents"))
+    rows = with_weight(read_table(spark, sf_dir, "documents"), keep=["doc_id"])
     return rows.select("doc_id", *[F.col(f"_{m}").alias(m) for m in MARGINS], F.col("_tokens").alias("tokens"),
                        F.col("_weight").alias("weight"), F.col("_copies").alias("copies"))

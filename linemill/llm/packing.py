@@ -139,77 +139,66 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 96, sma
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
-def counted(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with the task that wrote a row, ``_part``, and the row's place among those of
-    equal length there, ``_nth``. Both are saved with the row, so they always belong together."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+#: The lower bits of a row's number count within the task that wrote it.
+TASK_BITS = 33
 
-        seen: dict[int, int] = defaultdict(int)
-        for batch in batches:
-            lengths = pd.Series(batch.column("length").to_numpy(zero_copy_only=False))
-            nth = lengths.groupby(lengths).cumcount() + lengths.map(lambda x: seen[x]).astype("int64")
-            for length, n in lengths.value_counts().items():
-                seen[length] += n
-            part = pa.array(np.full(len(lengths), TaskContext.get().partitionId()), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, part, pa.array(nth.to_numpy(), pa.int64())],
-                                             [*batch.schema.names, "_part", "_nth"])
-
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return saved(pieces.mapInArrow(run, f"{kinds}, _part long, _nth long"), "pieces")
-
-
-def write_offsets(rows: DataFrame, root: str, capacity: int) -> None:
-    """For every task of ``counted``, how many pieces of each length earlier tasks have: one
-    small file each, read by whoever reads that task's rows."""
-    counts = rows.groupBy("_part", "length").agg(F.count(F.lit(1)).alias("n"))
+
+def write_places(rows: DataFrame, counts: dict[int, int], root: str, capacity: int) -> None:
+    """Plan all pieces and write, for each task that saved ``rows (_row, length)``, the
+    sequence and offset of its rows in order: one small file for whoever reads them."""
+    part = F.shiftright("_row", TASK_BITS).alias("_part")
+    sizes = rows.groupBy(part, "length").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    before = saved(sizes.select("_part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "lengths")
+    steps = plan(counts, capacity)
+    base = np.cumsum([0, *(counts.get(x, 0) for x in range(capacity + 1))])  # numbers before each length
+    starts = base[steps[:, 0]] + steps[:, 1]
 
-    def run(own: pd.DataFrame) -> pd.DataFrame:
-        table = np.zeros(capacity + 1, dtype="<i8")
-        table[own["length"]] = own["offset"]
-        put_file(root, f"part-{own['_part'].iloc[0]}", table.tobytes())
-        return own[["_part"]].head(1)
+    def run(own: pd.DataFrame, taken: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("_row")
+        offsets = np.zeros(capacity + 1, dtype=np.int64)
+        offsets[taken["length"]] = taken["before"]
+        length = own["length"].to_numpy()
+        number = base[length] + offsets[length] + own.groupby("length").cumcount().to_numpy()
+        k = np.searchsorted(starts, number, side="right") - 1
+        places = np.stack([steps[k, 3] + number - starts[k], steps[k, 4]]).astype("<i8")
+        put_file(root, f"part-{taken['_part'].iloc[0]}", places.tobytes())
+        return taken[["_part"]].head(1)
 
-    offsets.groupBy("_part").applyInPandas(run, "_part long").count()
+    own = rows.select(part, "_row", "length")
+    own.groupBy("_part").cogroup(before.groupBy("_part")).applyInPandas(run, "_part long").count()
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: every row placed, none overlapping.
 
     ``pieces`` has doc_id, piece and length (1 to ``capacity``); other columns pass
-    through. Rows of a length are numbered where they are written; the plan, whose size
-    depends on the capacity and not on the corpus, then says where each number goes. Rows
-    are written once and never shuffled or joined.
+    through. Rows are written once and never shuffled or joined: only their numbers and
+    lengths are, to find their places. The plan's size depends on the capacity and not on
+    the corpus.
     """
-    rows = counted(pieces.drop("sequence_id", "offset"))
+    numbered = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id())
+    rows = saved(numbered, "pieces")
     counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
     if counts and not 1 <= min(counts) <= max(counts) <= capacity:
         raise ValueError(f"lengths from {min(counts)} to {max(counts)} do not fit 1 to {capacity}")
-    root = scratch_path(pieces.sparkSession, "piece-offsets")
-    write_offsets(rows, root, capacity)
-    steps = plan(counts, capacity)
-    base = np.cumsum([0, *(counts.get(x, 0) for x in range(capacity + 1))])  # numbers before each length
-    starts = base[steps[:, 0]] + steps[:, 1]
+    root = scratch_path(pieces.sparkSession, "places")
+    write_places(rows.select("_row", "length"), counts, root, capacity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offsets: dict[int, np.ndarray] = {}
+        known, places = None, None
         for batch in batches:
-            part, nth, length = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_part", "_nth", "length"))
-            number = base[length] + nth
+            row = batch.column("_row").to_numpy()
+            part, place = row >> TASK_BITS, row & ((1 << TASK_BITS) - 1)
+            found = np.empty((2, len(row)), dtype=np.int64)
             for i in np.unique(part):
-                if i not in offsets:
-                    offsets = {i: np.frombuffer(get_file(root, f"part-{i}"), dtype="<i8")}
-                own = part == i
-                number[own] += offsets[i][length[own]]
-            k = np.searchsorted(starts, number, side="right") - 1
-            kept = [c for c in batch.schema.names if c not in ("_part", "_nth")]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in kept], pa.array(steps[k, 3] + number - starts[k], pa.int64()), pa.array(steps[k, 4], pa.int64())],
-                [*kept, "sequence_id", "offset"])
-
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_part", "_nth").schema.fields)
+                if i != known:
+                    known, places = i, np.frombuffer(get_file(root, f"part-{i}"), dtype="<i8").reshape(2, -1)
+                found[:, part == i] = places[:, place[part == i]]
+            kept = [c for c in batch.schema.names if c != "_row"]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *map(pa.array, found)], [*kept, "sequence_id", "offset"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_row").schema.fields)
     return rows.mapInArrow(run, f"{kinds}, sequence_id long, offset long")
 
 
