@@ -49,16 +49,17 @@ def with_words(docs: DataFrame, keep: list[str]) -> DataFrame:
 def with_topic(rows: DataFrame, topics: int = TOPICS) -> DataFrame:
     """``rows`` with ``_topic``, a cluster of all documents by their words.
 
-    Rows are dealt and ordered by their words before clustering, so the same documents
-    give the same topics however they are stored. Fewer kinds of documents than topics
-    give as many topics.
+    Documents with the same words are one row with a weight, dealt and ordered by them, so
+    the same documents give the same topics however they are stored. Fewer kinds of
+    documents than topics give as many topics.
     """
-    shares = rows.select("_shares", F.xxhash64(vector_to_array("_shares")).alias("_hash"))
-    topics = shares.select("_hash").distinct().limit(topics).count()
+    kinds = rows.groupBy(F.xxhash64(vector_to_array("_shares")).alias("_hash")).agg(
+        F.first("_shares").alias("_shares"), F.count(F.lit(1)).alias("_n"))
+    kinds = checkpointed(kinds.sortWithinPartitions("_hash"))
+    topics = kinds.limit(topics).count()
     if topics < 2:
         return rows.withColumn("_topic", F.lit("topic-0")).drop("_shares")
-    ordered = checkpointed(shares.repartition("_hash").sortWithinPartitions("_hash"))
-    clusters = KMeans(k=topics, seed=1, maxIter=10, featuresCol="_shares", predictionCol="_cluster").fit(ordered)
+    clusters = KMeans(k=topics, seed=1, maxIter=10, weightCol="_n", featuresCol="_shares", predictionCol="_cluster").fit(kinds)
     return clusters.transform(rows).withColumn("_topic", F.concat(F.lit("topic-"), "_cluster")).drop("_shares", "_cluster")
 
 
