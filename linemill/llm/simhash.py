@@ -127,6 +127,18 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return ordered.mapInPandas(posting_links(max_bits), "a long, b long")
 
 
+def grouped(docs: DataFrame, words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, fp)`` of every row and ``(fp, component, component_id)`` of every fingerprint."""
+    rows = saved(fingerprints(docs, words), "fingerprints")
+    nodes = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    found = components(fingerprint_links(nodes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    joined = nodes.join(found, "fp")
+    smallest = joined.groupBy("component").agg(F.min("first").alias("smallest"))
+    reached = joined.join(smallest, "component").select("fp", "component", "smallest")
+    return rows, checkpointed(nodes.join(reached, "fp", "left").select(
+        "fp", F.coalesce("component", "fp").alias("component"), F.coalesce("smallest", "first").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fp, component_id)``: the smallest doc_id reachable over links between
     fingerprints at most ``max_bits`` apart.
@@ -134,20 +146,35 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     Copies share a fingerprint and are one node of the graph. Texts without words all
     have fingerprint 0 and are linked like any others. An empty table gives no rows.
     """
-    rows = saved(fingerprints(docs, words), "fingerprints")
-    nodes = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    found = components(fingerprint_links(nodes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    joined = nodes.join(found, "fp")
-    smallest = joined.groupBy("component").agg(F.min("first").alias("smallest"))
-    reached = joined.join(smallest, "component").select("fp", "smallest")
-    owners = checkpointed(nodes.join(reached, "fp", "left").select("fp", F.coalesce("smallest", "first").alias("component_id")))
+    rows, owners = grouped(docs, words, max_bits)
     return rows.join(owners, "fp").select("doc_id", "fp", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group; repeated rows of it all stay."""
-    spare = near_duplicates(docs, words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return sized_join(docs, checkpointed(spare), "doc_id", "left_anti", max_bytes=SPARE_BYTES)
+    """One row of ``docs`` for each group, with its smallest doc_id.
+
+    An id that occurs more than once, or is null, does not tell which row to keep. Such rows
+    are judged by their fingerprints, so repeated rows leave one, and different texts that
+    share an id each stay if they are the first of their group.
+    """
+    rows, owners = grouped(docs, words, max_bits)
+    ids = rows.join(owners, "fp").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("first"))
+    unclear = F.col("doc_id").isNull() | (F.col("n") > 1)
+    others = checkpointed(ids.where(unclear | (F.col("doc_id") != F.col("first"))).select("doc_id", unclear.alias("unclear")))
+    known = docs.where("doc_id IS NOT NULL")
+    kept = sized_join(known, others.select("doc_id"), "doc_id", "left_anti", max_bytes=SPARE_BYTES)
+    repeated = others.where("unclear").select("doc_id")
+    if not repeated.take(1):
+        return kept
+
+    @F.pandas_udf("long")
+    def own_fingerprint(column: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text or "", words) for text in column], dtype="int64")
+
+    again = docs.where("doc_id IS NULL").unionByName(sized_join(known, repeated, "doc_id", "left_semi", max_bytes=SPARE_BYTES))
+    judged = again.select(F.struct("*").alias("row")).withColumn("fp", own_fingerprint("row.text"))
+    first = judged.join(owners, "fp").where(F.col("row.doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["component"])
+    return kept.unionByName(first.select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

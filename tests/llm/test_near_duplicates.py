@@ -47,7 +47,16 @@ def test_groups_match_all_pairs(documents, odd_rows):
     assert {r.doc_id: r.component_id for r in got} == plain_groups(fps)
     kept = simhash.without_near_duplicates(documents(rows))
     assert kept.columns == documents([]).columns
-    assert {r.doc_id for r in kept.collect()} == set(plain_groups(fps).values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(plain_groups(fps).values()))
+
+
+def test_repeated_and_missing_ids_leave_one_row_a_group(documents):
+    rows = [(1, "one two three four"), (1, "one two three four"), (1, "quite another text of its own"), (2, "One two three four"),
+            (3, "quite another text of its own"), (None, "a text without an id"), (None, "a text without an id"),
+            (None, "one two three four"), (4, "a text that occurs only once here")]
+    kept = simhash.without_near_duplicates(documents(rows))
+    found = sorted((r.doc_id or 0, r.text) for r in kept.collect())
+    assert found == [(0, rows[5][1]), (1, rows[0][1]), (1, rows[2][1]), (4, rows[8][1])]
 
 
 def test_links_connect_dense_neighbourhoods(spark):
