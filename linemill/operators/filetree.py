@@ -120,32 +120,28 @@ def is_data_file(path: str = "path"):
     return ~(name.startswith("_") | name.startswith("."))
 
 
-def _decode(path: str, content: bytes, gz: bool) -> str:
-    raw = content
-    if gz and content:
+@pandas_udf(T.BinaryType())
+def unzipped(path: pd.Series, content: pd.Series) -> pd.Series:
+    """Gzip content decompressed; null and empty content stays as it is."""
+    def unzip(name: str, data: bytes | None) -> bytes | None:
         try:
-            raw = gzip.decompress(content)
+            return gzip.decompress(data) if data else data
         except (OSError, EOFError) as err:
-            raise ValueError(f"{path}: not a readable gzip file ({err})") from err
-    return raw.decode("utf-8", errors="replace")
+            raise ValueError(f"{name}: not a readable gzip file ({err})") from err
 
-
-@pandas_udf(T.StringType())
-def decode_text(path: pd.Series, content: pd.Series, gz: pd.Series) -> pd.Series:
-    """Bytes to text: gunzip when flagged, then UTF-8 with U+FFFD per ill-formed
-    maximal subpart."""
-    return pd.Series([_decode(p, c, bool(g)) for p, c, g in zip(path, content, gz)], dtype=object)
+    return pd.Series([unzip(*row) for row in zip(path, content)], dtype=object)
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """``(path, line_no, line)`` for every line of the data files.
 
     ``.gz`` files are decompressed; lines end at LF, CR or CRLF; a final terminator
-    does not start another line and an empty file has no lines. Decoding is the
-    only step that runs in Python; splitting and numbering are Spark expressions.
+    does not start another line, and a file that is empty or has null content has no lines.
+    Bytes that are no UTF-8 become U+FFFD. Only compressed content passes through Python.
     """
+    packed = unzipped("path", F.when(F.col("path").endswith(".gz"), F.col("content")))
     data = files.where(is_data_file()).select(
-        "path", decode_text(F.col("path"), F.col("content"), F.col("path").endswith(".gz")).alias("_text"))
+        "path", F.make_valid_utf8(F.coalesce(packed, "content").cast("string")).alias("_text"))
     parts = F.split(F.col("_text"), "\r\n|\r|\n", -1)
     n = F.size(parts)
     last_empty = F.element_at(parts, -1) == F.lit("")

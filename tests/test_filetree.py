@@ -5,6 +5,7 @@ The files here are made up for the tests, including the corrupted bytes.
 
 import gzip
 import os
+import random
 
 import pytest
 
@@ -220,3 +221,13 @@ def test_packed_files_read_back_from_their_ranges(spark, tmp_path):
     assert {r.path: bytes(r.content) for r in file_io.read_packed_files(index, str(tmp_path / "packs")).collect()} == stored
     assert sum(map(len, _on_disk(tmp_path / "packs").values())) == at
     assert file_io.pack_files(_tree(spark, {"a": b"1"}).limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_ill_formed_bytes_decode_as_python_does(spark):
+    """Random bytes made up for the test; null content has no lines."""
+    rng = random.Random(3)
+    pieces = [b"a", b"\x80", b"\xc3", b"\xa9", b"\xe2\x82", b"\xac", b"\xf0\x9f", b"\x98", b"\xed\xa0", b"\xf4\x90", b"\xc0", b"\xff", b"\xe0\x80"]
+    made = {f"/d/{n}.txt": b"".join(rng.choices(pieces, k=12)) for n in range(400)}
+    files = spark.createDataFrame([*made.items(), ("/d/none.txt", None), ("/d/none.gz", None)], "path string, content binary")
+    got = {r.path: r.line for r in filetree.file_lines(files).collect()}
+    assert got == {path: content.decode("utf-8", errors="replace") for path, content in made.items()}
