@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.session import shared_dir
@@ -21,6 +21,26 @@ def co_order_pairs(memberships: DataFrame, order_col: str = "order_id", item_col
     return pairs.groupBy("p_id_a", "p_id_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def related_items(memberships: DataFrame, k: int = 5, order_col: str = "order_id", item_col: str = "p_id") -> DataFrame:
+    """``(p_id, position, related, orders, similarity)``: the ``k`` products that each product
+    most typically shares orders with.
+
+    The similarity is the share of orders with both products among those with either. Equal
+    ones go by product id. ``memberships`` holds distinct (order, product) rows.
+    """
+    sizes = memberships.groupBy(item_col).agg(F.count(F.lit(1)).alias("n"))
+    pairs = co_order_pairs(memberships, order_col, item_col)
+    pairs = pairs.join(sizes.select(F.col(item_col).alias("p_id_a"), F.col("n").alias("n_a")), "p_id_a")
+    pairs = pairs.join(sizes.select(F.col(item_col).alias("p_id_b"), F.col("n").alias("n_b")), "p_id_b")
+    similarity = F.col("orders") / (F.col("n_a") + F.col("n_b") - F.col("orders"))
+    both = F.inline(F.array(F.struct(F.col("p_id_a").alias(item_col), F.col("p_id_b").alias("related")),
+                            F.struct(F.col("p_id_b").alias(item_col), F.col("p_id_a").alias("related"))))
+    ranked = pairs.select("orders", similarity.alias("similarity"), both)
+    position = F.row_number().over(Window.partitionBy(item_col).orderBy(F.desc("similarity"), "related"))
+    return ranked.withColumn("position", position).where(F.col("position") <= k).select(
+        item_col, "position", "related", "orders", "similarity")
+
+
 def connected_components(memberships: DataFrame, order_col: str = "order_id", item_col: str = "p_id") -> DataFrame:
     """``(p_id, component)``: the smallest product id reachable through shared orders.
 

@@ -12,7 +12,7 @@ the log sends one partial row per task through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions import evaluate_once, field_at, parse_integer, province_of, split_fields
@@ -26,15 +26,17 @@ DAY_MS = 86_400_000
 MAX_EVENT_MS = (2**63 - 1) // 1000 - DAY_MS
 
 
-def classify_flow(log: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:
+def classify_flow(log: DataFrame, keep: list[str] | None = None, line: str = "line",
+                  named: dict[str, Column] | None = None) -> DataFrame:
     """The ``keep`` columns (default: all) plus ``phone, up_flow, down_flow,
     event_ms`` and ``reason`` (NULL when valid).
 
     ``reason`` is ``too_few_fields`` (fewer than three fields), else ``bad_up_flow``,
     else ``bad_down_flow``. Each line is split and parsed once, and only the kept
-    columns are read.
+    columns are read. ``named`` adds columns made from the line's fields, the array ``_f``.
     """
     keep = list(log.columns) if keep is None else list(keep)
+    named = named or {}
     df = evaluate_once(log, split_fields(F.col(line), TAB).alias("_f"), carry=keep)
     df = evaluate_once(
         df,
@@ -43,6 +45,7 @@ def classify_flow(log: DataFrame, keep: list[str] | None = None, line: str = "li
         parse_integer(field_at("_f", -3)).alias("_up"),
         parse_integer(field_at("_f", -2)).alias("_down"),
         parse_integer(field_at("_f", 1)).alias("_event"),
+        *[value.alias(name) for name, value in named.items()],
     )
     n, up, down, event = F.col("_n"), F.col("_up"), F.col("_down"), F.col("_event")
     reason = (
@@ -52,7 +55,7 @@ def classify_flow(log: DataFrame, keep: list[str] | None = None, line: str = "li
     )
     valid = n >= 3
     return df.select(
-        *keep,
+        *keep, *named,
         F.when(valid, F.col("_phone")).alias("phone"),
         F.when(valid, up).alias("up_flow"),
         F.when(valid, down).alias("down_flow"),

@@ -102,6 +102,11 @@ def product_co_order_pairs(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_order_pairs(orders.order_products(parse_orders(spark, root)))
 
 
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five products that each product most typically shares orders with."""
+    return graph.related_items(orders.order_products(parse_orders(spark, root)))
+
+
 def order_line_check(spark: SparkSession, root: str) -> DataFrame:
     """Every order feed line that cannot be parsed, with the reason."""
     cols = ["file_name", "line_no", "line"]
@@ -242,6 +247,21 @@ FROM m a JOIN m b ON a.order_id = b.order_id AND a.p_id < b.p_id
 GROUP BY a.p_id, b.p_id
 """
 
+RELATED_PRODUCTS_SQL = ORDERS_SQL + """
+, m AS (SELECT DISTINCT order_id, p_id FROM valid_orders)
+, sizes AS (SELECT p_id, count(*) AS n FROM m GROUP BY p_id)
+, pairs AS (
+  SELECT a.p_id, b.p_id AS related, count(*) AS orders
+  FROM m a JOIN m b ON a.order_id = b.order_id AND a.p_id <> b.p_id GROUP BY ALL
+), compared AS (
+  SELECT pairs.*, orders / (s.n + t.n - orders) AS similarity
+  FROM pairs JOIN sizes s ON s.p_id = pairs.p_id JOIN sizes t ON t.p_id = related
+)
+SELECT p_id, CAST(row_number() OVER (PARTITION BY p_id ORDER BY similarity DESC, related) AS INTEGER) AS position,
+       related, orders, similarity
+FROM compared QUALIFY position <= 5
+"""
+
 PRODUCT_COMPONENTS_SQL = ORDERS_SQL.replace("WITH of AS", "WITH RECURSIVE of AS", 1) + """
 , m AS (SELECT DISTINCT order_id, p_id FROM valid_orders)
 , edges AS (

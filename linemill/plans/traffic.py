@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import concurrency, models, ordering, quantiles, sketches, traffic
+from linemill.operators import concurrency, events, models, ordering, quantiles, sketches, traffic
 from linemill.sources.tables import read_table
 
 
@@ -74,6 +74,16 @@ def cell_busy_hour(spark: SparkSession, root: str) -> DataFrame:
     return traffic.cell_busy_hour(_log(spark, root))
 
 
+def cell_moves(spark: SparkSession, root: str) -> DataFrame:
+    """How often phones move from each network cell to each other one."""
+    return events.cell_moves(_log(spark, root))
+
+
+def host_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic, phones and failed requests of every web host."""
+    return events.host_traffic(_log(spark, root))
+
+
 def phone_retention(spark: SparkSession, root: str) -> DataFrame:
     """Phones first seen on a day that are active on each later day."""
     return traffic.phone_retention(traffic.timed_flow(_log(spark, root)))
@@ -284,6 +294,26 @@ SELECT cell, hour AS busy_hour, phones, lines, sum_flow,
 FROM hourly QUALIFY row_number() OVER (PARTITION BY cell ORDER BY sum_flow DESC, hour) = 1
 """
 
+CELL_MOVES_SQL = FLOW_SQL + """
+, steps AS (
+  SELECT f[2] AS phone, f[3] AS to_cell, lag(f[3]) OVER (PARTITION BY f[2] ORDER BY ev, source_file, line_no) AS from_cell
+  FROM classified WHERE n >= 3 AND up IS NOT NULL AND down IS NOT NULL AND ev IS NOT NULL
+)
+SELECT from_cell, to_cell, count(*) AS moves, count(DISTINCT phone) AS phones
+FROM steps WHERE from_cell <> to_cell GROUP BY ALL
+"""
+
+HOST_TRAFFIC_SQL = FLOW_SQL + """
+, once AS (
+  SELECT DISTINCT ON (source_file, line_no) CASE WHEN n >= 10 THEN f[5] ELSE '' END AS host, f[2] AS phone, up + down AS flow,
+         regexp_full_match(string_split(line, chr(9))[-1], '[45][0-9][0-9]') AS failed
+  FROM classified WHERE n >= 3 AND up IS NOT NULL AND down IS NOT NULL
+)
+SELECT host, count(*) AS lines, count(DISTINCT phone) AS phones, CAST(sum(flow) AS BIGINT) AS sum_flow,
+       count(*) FILTER (failed) AS failed
+FROM once GROUP BY host
+"""
+
 PHONE_RETENTION_SQL = FLOW_SQL + """
 , active AS (
   SELECT DISTINCT phone, CAST(epoch_ms(event_ms) AS DATE) AS day FROM timed

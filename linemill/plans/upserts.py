@@ -14,7 +14,10 @@ copies change nothing.
 are stored too, so a file that arrives late takes its place among the others, and only
 the products on new lines are worked out again.
 
-All tables are numbered snapshots (see ``linemill.sources.snapshots``).
+These tables are numbered snapshots (see ``linemill.sources.snapshots``).
+
+``run_event_load`` appends typed log lines to one folder per event day. A line is left out if
+its day's folder has it, which also lets a load that died half-way simply run again.
 """
 
 from __future__ import annotations
@@ -22,16 +25,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators import orders, traffic
+from linemill.operators import events, orders, traffic
 from linemill.plans import traffic as _traffic_sql
 from linemill.session import scratch_path, shared_dir
 from linemill.sources import snapshots
+from linemill.sources.fs import is_folder
 from linemill.sources.tables import read_table
 
 CATALOG_SCHEMA = "p_id string, pname string, category_id int, price float, file_name string, line_no int"
 HISTORY_SCHEMA = ("p_id string, version int, pname string, category_id int, price float, file_name string, line_no int, "
                   "current boolean")
 DAILY_SCHEMA = "phone string, day date, up_flow bigint, down_flow bigint, sum_flow bigint"
+EVENT_SCHEMA = ("source_file string, line_no int, event_time timestamp, phone string, cell string, client_ip string, "
+                "host string, site_type string, up_flow bigint, down_flow bigint, day date")
 LEDGER_SCHEMA = "source_file string, line_no int, file_day string"
 
 
@@ -129,6 +135,32 @@ def run_daily_upsert(log: DataFrame, table: str, quarantine: str | None = None)
     return snapshots.read_latest(spark, daily_path, DAILY_SCHEMA)
 
 
+def run_event_load(log: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
+    """Add gateway log lines to the event table at ``table``; returns the new table.
+
+    Only the days that the new lines belong to are read. Days with many lines are written by
+    many tasks and small ones share a task. One load may write to a table at a time.
+    """
+    spark = log.sparkSession
+    if quarantine:
+        _add_quarantined(traffic.untimed_lines(log), quarantine, list(events.LINE))
+    new = events.flow_events(log)
+    if is_folder(table):
+        stored = spark.read.schema(EVENT_SCHEMA).parquet(table)
+        timed = traffic.timed_flow(log)
+        days = [r[0] for r in timed.select(F.unix_date(traffic.event_day())).distinct().collect()]
+        known = stored.where(F.unix_date("day").isin(days)).select(*events.LINE)
+        new = new.join(known, list(events.LINE), "left_anti")
+    new.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(table)
+    return spark.read.schema(EVENT_SCHEMA).parquet(table).select(*new.columns)
+
+
+def flow_event_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The gateway log as a fresh table of typed events by day."""
+    base = scratch_path(spark, "flow_event_table_job")
+    return run_event_load(read_table(spark, root, "traffic_log"), f"{base}/events", f"{base}/quarantine")
+
+
 def product_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The product feed merged into a fresh catalog table."""
     base = scratch_path(spark, "product_catalog_upsert")
@@ -182,6 +214,13 @@ SELECT p_id, CAST(row_number() OVER w AS INTEGER) AS version, v.n AS pname, v.c
 FROM compared WHERE NOT same WINDOW w AS (PARTITION BY p_id ORDER BY file_name, line_no)
 """
 
+FLOW_EVENT_TABLE_JOB_SQL = _traffic_sql.FLOW_SQL + """
+SELECT DISTINCT ON (source_file, line_no) source_file, line_no, epoch_ms(ev) AS event_time, CAST(epoch_ms(ev) AS DATE) AS day,
+       f[2] AS phone, f[3] AS cell, f[4] AS client_ip, CASE WHEN n >= 10 THEN f[5] END AS host,
+       CASE WHEN n >= 10 THEN f[6] END AS site_type, up AS up_flow, down AS down_flow
+FROM classified WHERE n >= 3 AND up IS NOT NULL AND down IS NOT NULL AND ev IS NOT NULL
+"""
+
 FLOW_DAILY_UPSERT_SQL = _traffic_sql.FLOW_SQL + """
 SELECT phone, CAST(epoch_ms(event_ms) AS DATE) AS day, CAST(sum(up_flow) AS BIGINT) AS up_flow,
        CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow

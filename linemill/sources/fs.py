@@ -17,3 +17,10 @@ def open_fs(path: str):
     local = path[len("file://"):] if path.startswith("file://") else path
     local = local[len("file:"):] if local.startswith("file:") else local
     return pafs.LocalFileSystem(), local
+
+
+def is_folder(path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    fs, inner = open_fs(path)
+    return fs.get_file_info(inner).type == pafs.FileType.Directory
