@@ -31,39 +31,44 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0))]) * np.tile(np.sqrt(size), 2)
 
 
-def kernel(k: int):
-    def new(ids: np.ndarray, queries: np.ndarray):
-        levels = [segment_statistics(queries, s) for s in SEGMENTS]
+class SegmentBounds:
+    """Leaves out the rows whose bounds are too low, level by level, and scores the rest."""
+
+    def __init__(self, k: int):
+        self.k = k
+
+    def queries(self, ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        """The vectors, their segments and a score that ``k`` other queries reach."""
         first = np.full(len(ids), -np.inf)
-        if min(len(ids), PROBES) > k:
+        if min(len(ids), PROBES) > self.k:
             for a in range(0, len(ids), 1024):
-                scores = queries[a:a + 1024] @ queries[:PROBES].T
+                scores = vectors[a:a + 1024] @ vectors[:PROBES].T
                 scores[ids[a:a + 1024, None] == ids[:PROBES]] = -np.inf
-                first[a:a + 1024] = np.partition(scores, -k, axis=1)[:, -k]
-
-        def run(vec_ids: np.ndarray, rows: np.ndarray, floor: np.ndarray) -> Pairs:
-            need = np.maximum(floor, first)
-            out = []
-            statistics = [segment_statistics(rows, s) for s in SEGMENTS]
-            for a in range(0, len(ids), 256):
-                asked = slice(a, a + 256)
-                least = need[asked, None] - 1e-9 * np.abs(need[asked, None]) - 1
-                left = np.arange(len(rows))
-                open_pairs = np.ones((len(ids[asked]), len(rows)), dtype=bool)
-                for ours, theirs in zip(levels, statistics):
-                    open_pairs &= ours[asked] @ theirs[left].T >= least
-                    some = open_pairs.any(axis=0)
-                    left, open_pairs = left[some], open_pairs[:, some]
-                for i, line in enumerate(open_pairs):
-                    near = left[line]
-                    scores = rows[near] @ queries[a + i]
-                    good = scores >= need[a + i]
-                    out.append((np.full(good.sum(), a + i), vec_ids[near[good]], scores[good]))
-            return Pairs(*(np.concatenate(x) for x in zip(*out)))
-
-        return run
-
-    return new
+                first[a:a + 1024] = np.partition(scores, -self.k, axis=1)[:, -self.k]
+        return {"vectors": vectors, "first": first} | {f"level{s}": segment_statistics(vectors, s) for s in SEGMENTS}
+
+    def rows(self, ids: np.ndarray, vectors: np.ndarray) -> tuple:
+        return ids, vectors, [segment_statistics(vectors, s) for s in SEGMENTS]
+
+    def match(self, block: dict[str, np.ndarray], rows: tuple, floor: np.ndarray) -> Pairs:
+        vec_ids, vectors, statistics = rows
+        queries, need = block["vectors"], np.maximum(floor, block["first"])
+        out = []
+        for a in range(0, len(queries), 256):
+            asked = slice(a, a + 256)
+            least = need[asked, None] - 1e-9 * np.abs(need[asked, None]) - 1
+            left = np.arange(len(vectors))
+            open_pairs = np.ones((len(queries[asked]), len(vectors)), dtype=bool)
+            for segments, theirs in zip(SEGMENTS, statistics):
+                open_pairs &= block[f"level{segments}"][asked] @ theirs[left].T >= least
+                some = open_pairs.any(axis=0)
+                left, open_pairs = left[some], open_pairs[:, some]
+            for i, line in enumerate(open_pairs):
+                near = left[line]
+                scores = vectors[near] @ queries[a + i]
+                good = scores >= need[a + i]
+                out.append((np.full(good.sum(), a + i), vec_ids[near[good]], scores[good]))
+        return Pairs(*(np.concatenate(x) for x in zip(*out)))
 
 
 def exact_neighbours(vectors: DataFrame, k: int = 10, every: int = 100) -> DataFrame:
@@ -74,7 +79,8 @@ def exact_neighbours(vectors: DataFrame, k: int = 10, every: int = 100) -> DataF
     Sums stay exact below 2**53.
     """
     whole = usable(vectors).withColumn("vector", F.transform("vector", lambda x: F.floor(x * SCALE).cast("double")))
-    return search(whole, whole.where(F.col("vec_id") % every == 0), k, kernel(k), score="long")
+    width = whole.agg(F.max(F.size("vector"))).first()[0] or 0
+    return search(whole, whole.where(F.col("vec_id") % every == 0), k, SegmentBounds(k), width, score="long")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,38 +48,43 @@ def distinct(vec_ids: np.ndarray, rows: np.ndarray, most: int) -> tuple[np.ndarr
     return order[first], copies, np.cumsum(n) - n, n
 
 
-def kernel(pivots: np.ndarray, largest: float, prefix: int, reranked: float, k: int):
-    """``largest`` is the greatest norm. One more component brings all rows to it, so that
-    the nearest rows are those with the largest inner product."""
-    unit = pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
-
-    def new(ids: np.ndarray, queries: np.ndarray):
-        order = nearest_pivots(np.pad(queries, ((0, 0), (0, 1))), unit, min(prefix, len(unit)))
-
-        def run(vec_ids: np.ndarray, rows: np.ndarray, floor: np.ndarray) -> Pairs:
-            take = max(25 * k, int(reranked * len(rows)))
-            # One more copy than asked for, as a query is no neighbour of itself.
-            one, copies, start, n = distinct(vec_ids, rows, k + 1)
-            rows, take = rows[one], min(len(one), take)
-            rest = np.sqrt(np.maximum(largest ** 2 - (rows * rows).sum(axis=1), 0))
-            files = posting_files(np.column_stack([rows, rest]), unit, order.shape[1])
-            places = np.arange(order.shape[1], dtype=np.int8)[:, None]
-            out = []
-            for i, own in enumerate(order):
-                shared = np.maximum(np.int8(order.shape[1]) - np.abs(files[own] - places), 0).sum(axis=0, dtype=np.int16)
-                near = np.argpartition(-shared, take - 1)[:take]
-                # Unlike a matrix product, this gives copies in other chunks the very same score.
-                scores = np.einsum("ij,j->i", rows[near], queries[i])
-                good = scores >= floor[i]
-                near, scores = near[good], scores[good]
-                times = n[near]
-                at = np.repeat(start[near] - np.cumsum(times) + times, times) + np.arange(times.sum())
-                out.append((np.full(len(at), i), vec_ids[copies[at]], np.repeat(scores, times)))
-            return Pairs(*(np.concatenate(x) for x in zip(*out)))
-
-        return run
-
-    return new
+class PermutationIndex:
+    """Posts rows in the files of their pivots and scores those with the least footrule distance.
+
+    ``largest`` is the greatest norm. One more component brings all rows to it, so that the
+    nearest rows are those with the largest inner product.
+    """
+
+    def __init__(self, pivots: np.ndarray, largest: float, prefix: int, reranked: float, k: int):
+        self.pivots = pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
+        self.largest, self.prefix, self.reranked, self.k = largest, min(prefix, len(pivots)), reranked, k
+
+    def queries(self, ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        return {"vectors": vectors, "order": nearest_pivots(np.pad(vectors, ((0, 0), (0, 1))), self.pivots, self.prefix)}
+
+    def rows(self, ids: np.ndarray, vectors: np.ndarray) -> tuple:
+        # One more copy than asked for, as a query is no neighbour of itself.
+        one, copies, start, n = distinct(ids, vectors, self.k + 1)
+        take = min(len(one), max(25 * self.k, int(self.reranked * len(vectors))))
+        vectors = vectors[one]
+        rest = np.sqrt(np.maximum(self.largest ** 2 - (vectors * vectors).sum(axis=1), 0))
+        return vectors, posting_files(np.column_stack([vectors, rest]), self.pivots, self.prefix), take, ids[copies], start, n
+
+    def match(self, block: dict[str, np.ndarray], rows: tuple, floor: np.ndarray) -> Pairs:
+        vectors, files, take, copies, start, n = rows
+        places = np.arange(self.prefix, dtype=np.int8)[:, None]
+        out = []
+        for i, own in enumerate(block["order"]):
+            shared = np.maximum(np.int8(self.prefix) - np.abs(files[own] - places), 0).sum(axis=0, dtype=np.int16)
+            near = np.argpartition(-shared, take - 1)[:take]
+            # Unlike a matrix product, this gives copies in other chunks the very same score.
+            scores = np.einsum("ij,j->i", vectors[near], block["vectors"][i])
+            good = scores >= floor[i]
+            near, scores = near[good], scores[good]
+            times = n[near]
+            at = np.repeat(start[near] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            out.append((np.full(len(at), i), copies[at], np.repeat(scores, times)))
+        return Pairs(*(np.concatenate(x) for x in zip(*out)))
 
 
 def approximate_neighbours(vectors: DataFrame, k: int = 20, every: int = 20, pivots: int = PIVOTS,
@@ -94,14 +99,15 @@ def approximate_neighbours(vectors: DataFrame, k: int = 20, every: int = 20, piv
         raise ValueError("places are kept in 7 bits: at most 64 pivots represent a vector")
     rows = usable(vectors).where(F.exists("vector", lambda x: x != 0))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    largest = rows.agg(F.max(norm)).first()[0] or 0.0
+    largest, width = rows.agg(F.max(norm), F.max(F.size("vector"))).first()
+    largest, width = largest or 0.0, width or 0
     drawn = F.xxhash64("vector")
     last = rows.select(drawn.alias("drawn")).distinct().orderBy("drawn").limit(pivots).agg(F.max("drawn")).first()[0]
     picked = rows.where(drawn <= F.lit(last)).select("vector").distinct().orderBy(drawn).toPandas()
-    points = matrix(picked["vector"])
+    points = matrix(picked["vector"], width)
     rest = np.sqrt(np.maximum(largest ** 2 - (points * points).sum(axis=1), 0))
     return search(rows, rows.where(F.col("vec_id") % every == 0), k,
-                  kernel(np.column_stack([points, rest]), largest, prefix, reranked, k))
+                  PermutationIndex(np.column_stack([points, rest]), largest, prefix, reranked, k), width)
 
 
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,25 +1,31 @@
 """Vector searches: a stated set of queries, in blocks, against all rows of a table.
 
-Each block of queries has a bounded size and is shipped to the tasks. A task goes through
-its share of the rows and keeps the best of each query; the best of all tasks are merged
-at the end. A search method is a kernel that, for a chunk of rows, returns the pairs of
-query and row that may count, with their exact scores.
+The queries are cut into blocks of a bounded size, which tasks prepare and write to the shared
+folder. Each task that holds rows prepares them once, reads one block after the other and
+keeps the best rows of each query; the best of all tasks are merged at the end. No vector
+passes through the driver.
 """
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Queries shipped at a time, and rows that a kernel sees at a time.
+from linemill.llm.frames import get_file, put_file
+from linemill.session import scratch_path
+
+#: Queries in a block, and rows that are matched with a block at a time.
 BLOCK_QUERIES = 8192
 CHUNK_ROWS = 8192
+#: Vectors that a task holds while it goes through all blocks.
+HELD_BYTES = 64 * 1024 * 1024
 
 
 class Pairs(NamedTuple):
@@ -30,6 +36,19 @@ class Pairs(NamedTuple):
     score: np.ndarray
 
 
+class Method(Protocol):
+    """How a search finds the rows that may count for its queries."""
+
+    def queries(self, ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        """What is stored of a block of queries."""
+
+    def rows(self, ids: np.ndarray, vectors: np.ndarray) -> tuple:
+        """What a task keeps of a chunk of rows."""
+
+    def match(self, block: dict[str, np.ndarray], rows: tuple, floor: np.ndarray) -> Pairs:
+        """Pairs with exact scores; a row has to reach the query's ``floor`` to count."""
+
+
 def usable(vectors: DataFrame, id_col: str = "vec_id", col: str = "embedding") -> DataFrame:
     """``(vec_id, vector)`` of the rows with a vector whose components are all finite."""
     finite = F.forall(col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
@@ -53,42 +72,69 @@ def best_pairs(pairs: Pairs, k: int) -> Pairs:
     return Pairs(*(x[order[place < k]] for x in pairs))
 
 
-def search(rows: DataFrame, queries: DataFrame, k: int, new_kernel: Callable, score: str = "double") -> DataFrame:
+def search(rows: DataFrame, queries: DataFrame, k: int, method: Method, width: int, score: str = "double") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best rows of each query but its own.
 
-    ``new_kernel(ids, vectors)`` is called on the driver for each block and returns a
-    function ``(ids, vectors, floor)`` for the tasks, where ``floor`` is the score that a
-    row has to reach for each query. A query id that occurs twice is searched once.
+    Vectors shorter than ``width``, the length of the longest, are filled up with zeros. A query
+    id that occurs twice is searched once.
     """
     queries = queries.dropDuplicates(["vec_id"])
-    blocks = -(-queries.count() // BLOCK_QUERIES)
-    found = None
-    for number in range(blocks):
-        own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toPandas().sort_values("vec_id")
-        ids, vectors = own["vec_id"].to_numpy(), matrix(own["vector"])
-        part = rows.mapInPandas(task(ids, vectors.shape[1], new_kernel(ids, vectors), k), "query_id long, vec_id long, score double")
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = rows.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    folder = scratch_path(rows.sparkSession, "query-blocks")
+    written = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).applyInPandas(
+        write_block(folder, method, width), "block long")
+    numbers = sorted(r.block for r in written.collect())
+    found = rows.mapInPandas(compare(folder, numbers, method, width, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").cast(score))
 
 
-def task(query_ids: np.ndarray, width: int, kernel: Callable, k: int) -> Callable:
+def write_block(folder: str, method: Method, width: int) -> Callable:
+    def run(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("vec_id")
+        ids = own["vec_id"].to_numpy()
+        data = io.BytesIO()
+        np.savez(data, ids=ids, **method.queries(ids, matrix(own["vector"], width)))
+        put_file(folder, f"{key[0]}.npz", data.getvalue())
+        return pd.DataFrame({"block": [key[0]]})
+
+    return run
+
+
+def held_rows(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of as many rows as a task may hold at a time."""
+    held, n = [], 0
+    for batch in batches:
+        if n and (n + len(batch)) * width * 8 > HELD_BYTES:
+            yield tuple(np.concatenate(x) for x in zip(*held))
+            held, n = [], 0
+        held.append((batch["vec_id"].to_numpy(), matrix(batch["vector"], width)))
+        n += len(batch)
+    if n:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
+def compare(folder: str, numbers: list[int], method: Method, width: int, k: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["OMP_NUM_THREADS"] = "1"
-        best = Pairs(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
-        floor = np.full(len(query_ids), -np.inf)
-        for batch in batches:
-            for at in range(0, len(batch), CHUNK_ROWS):
-                part = batch.iloc[at:at + CHUNK_ROWS]
-                ids = part["vec_id"].to_numpy()
-                new = kernel(ids, matrix(part["vector"], width)[:, :width], floor)
-                other = query_ids[new.query] != new.vec_id
-                best = best_pairs(Pairs(*(np.concatenate([a, b[other]]) for a, b in zip(best, new))), k)
-                query, first, n = np.unique(best.query, return_index=True, return_counts=True)
-                full = n == k
-                floor[query[full]] = best.score[first[full] + k - 1]
-        yield pd.DataFrame({"query_id": query_ids[best.query], "vec_id": best.vec_id, "score": best.score})
+        for ids, vectors in held_rows(batches, width):
+            chunks = [method.rows(ids[a:a + CHUNK_ROWS], vectors[a:a + CHUNK_ROWS]) for a in range(0, len(ids), CHUNK_ROWS)]
+            for number in numbers:
+                block = dict(np.load(io.BytesIO(get_file(folder, f"{number}.npz"))))
+                best = best_of_chunks(block, chunks, method, k)
+                yield pd.DataFrame({"query_id": block["ids"][best.query], "vec_id": best.vec_id, "score": best.score})
 
     return run
+
+
+def best_of_chunks(block: dict[str, np.ndarray], chunks: list[tuple], method: Method, k: int) -> Pairs:
+    best = Pairs(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+    floor = np.full(len(block["ids"]), -np.inf)
+    for rows in chunks:
+        new = method.match(block, rows, floor)
+        other = block["ids"][new.query] != new.vec_id
+        best = best_pairs(Pairs(*(np.concatenate([a, b[other]]) for a, b in zip(best, new))), k)
+        query, first, n = np.unique(best.query, return_index=True, return_counts=True)
+        full = n == k
+        floor[query[full]] = best.score[first[full] + k - 1]
+    return best

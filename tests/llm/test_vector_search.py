@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from linemill.llm import exact_search, permutation_index
+from linemill.llm import vectors as vector_search
 
 
 def table(spark, vectors):
@@ -73,3 +74,20 @@ def test_few_rows_and_none(spark, vectors):
     assert permutation_index.approximate_neighbours(few.limit(0)).count() == 0
     zeros = spark.createDataFrame([(0, [0.0, 0.0]), (20, [1.0, 0.0])], "vec_id long, embedding array<float>")
     assert permutation_index.approximate_neighbours(zeros).count() == 0
+
+
+def test_many_blocks_and_small_tasks_change_nothing(spark, vectors, monkeypatch):
+    """Queries in several blocks, rows held a few at a time, and vectors of unequal length."""
+    made = vectors[:900].copy()
+    made[::7, 20:] = 0
+    rows = [(i, (v[:20] if i % 7 == 0 else v).tolist()) for i, v in enumerate(made)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 16)
+    monkeypatch.setattr(vector_search, "HELD_BYTES", 1000 * 24 * 8)
+    held = list(vector_search.held_rows(iter([table.toPandas().rename(columns={"embedding": "vector"})] * 3), 24))
+    assert [v.shape for _, v in held] == [(900, 24)] * 3
+    got = sorted(tuple(r) for r in exact_search.exact_neighbours(table, every=10).collect())
+    assert got == brute(np.floor(made.astype(float) * 1024), 10, 10)
+    found = {(r.query_id, r.vec_id) for r in permutation_index.approximate_neighbours(table, every=10).collect()}
+    expected = brute(made.astype(float), 20, 10)
+    assert sum((q, i) in found for q, _, i, _ in expected) >= 0.9 * len(expected)
