@@ -8,7 +8,7 @@ same rows.
 ``run_daily_upsert`` keeps traffic per (phone, day). Every merged line identity
 (source_file, line_no) is appended to a ledger in the same snapshot, and a line
 already in the ledger never counts again, so reruns, restarts and redelivered
-copies change nothing.
+copies change nothing. A merge reads and writes the days of its new lines only.
 
 ``run_product_history`` keeps every version of each product. The lines behind the versions
 are stored too, so a file that arrives late takes its place among the others, and only
@@ -108,13 +108,13 @@ def run_product_history(product_lines: DataFrame, table: str, quarantine: str |
 
 
 def run_daily_upsert(log: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
-    """Merge gateway log lines into the per-(phone, day) table at ``table``."""
+    """Merge gateway log lines into the per-(phone, day) table at ``table``; returns the new table."""
     spark = log.sparkSession
     shared_dir(spark)
     daily_path, ledger_path = f"{table}/daily", f"{table}/ledger"
     versions = snapshots.committed_versions(daily_path)
     version = versions[-1] if versions else 0
-    current = snapshots.read_latest(spark, daily_path, DAILY_SCHEMA)
+    current = snapshots.read_newest_parts(spark, daily_path, DAILY_SCHEMA, "day")
     days = [r[0] for r in log.select(_file_day().alias("d")).distinct().collect()]
     ledger = snapshots.read_upto(spark, ledger_path, LEDGER_SCHEMA, version).where(F.col("file_day").isin(days))
 
@@ -126,13 +126,17 @@ def run_daily_upsert(log: DataFrame, table: str, quarantine: str | None = None)
         "source_file", "line_no", "phone", "up_flow", "down_flow", "event_ms")
     fresh = fresh.checkpoint(eager=True)
 
+    touched = [r[0] for r in fresh.select(F.unix_date(traffic.event_day())).distinct().collect()]
+    if version and not touched:
+        return current
     delta = traffic.flow_daily(fresh).select("phone", "day", "up_flow", "down_flow", "sum_flow")
-    merged = traffic.flow_totals(current.unionByName(delta).drop("sum_flow"), keys=("phone", "day"))
+    stored = current.where(F.unix_date("day").isin(touched))
+    merged = traffic.flow_totals(stored.unionByName(delta).drop("sum_flow"), keys=("phone", "day"))
     nxt = version + 1
     snapshots.write_next(fresh.select("source_file", "line_no", _file_day().alias("file_day")), ledger_path, nxt,
                          partition_by="file_day")
-    snapshots.write_next(merged.select("phone", "day", "up_flow", "down_flow", "sum_flow"), daily_path, nxt)
-    return snapshots.read_latest(spark, daily_path, DAILY_SCHEMA)
+    snapshots.write_next(merged.hint("rebalance", F.col("day")), daily_path, nxt, partition_by="day")
+    return snapshots.read_newest_parts(spark, daily_path, DAILY_SCHEMA, "day")
 
 
 def run_event_load(log: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:

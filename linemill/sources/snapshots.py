@@ -51,6 +51,25 @@ def read_upto(spark: SparkSession, path: str, schema: str, version: int) -> Data
     return spark.read.schema(schema).option("basePath", path).parquet(*paths).drop("v")
 
 
+def read_newest_parts(spark: SparkSession, path: str, schema: str, part: str) -> DataFrame:
+    """For each value of ``part``, the rows of the newest committed snapshot with a folder of it.
+
+    Snapshots partitioned by ``part`` so only have to hold the parts that changed.
+    """
+    from pyarrow import fs as pafs
+    newest = {}
+    for version in committed_versions(path):
+        fs, folder = open_fs(version_path(path, version))
+        for entry in fs.get_file_info(pafs.FileSelector(folder)):
+            name = posixpath.basename(entry.path)
+            if name.startswith(f"{part}="):
+                newest[name] = f"{version_path(path, version)}/{name}"
+    empty = spark.createDataFrame([], schema)
+    if not newest:
+        return empty
+    return spark.read.schema(schema).option("basePath", path).parquet(*newest.values()).select(*empty.columns)
+
+
 def write_next(df: DataFrame, path: str, version: int, partition_by: str | None = None) -> str:
     """Write ``df`` as snapshot ``version`` (replacing any uncommitted attempt)."""
     target = version_path(path, version)

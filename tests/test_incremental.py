@@ -46,6 +46,18 @@ def test_daily_upsert_idempotent_in_batches(spark, tmp_dir):
     assert _sorted(once) == _sorted(expected.select("phone", "day", "up_flow", "down_flow", "sum_flow"))
 
 
+def test_daily_upsert_writes_only_the_days_it_touches(spark, tmp_dir):
+    rows, table = _log_rows(), os.path.join(tmp_dir, "t")
+    upserts.run_daily_upsert(_log(spark, rows), table)
+    late = [("gw/late.dat", 1, datetime(2026, 3, 9), f"{BASE_MS}\t13600000001\tcell\t5\t6\t200")]
+    got = upserts.run_daily_upsert(_log(spark, late + rows), table)
+    assert _sorted(got) == _sorted(upserts.run_daily_upsert(_log(spark, rows + late), os.path.join(tmp_dir, "u")))
+    days = [{name for name in os.listdir(f"{table}/daily/v={v:06d}") if name.startswith("day=")} for v in (1, 2)]
+    assert days[1] == {"day=2026-03-02"} and len(days[0]) > 1
+    upserts.run_daily_upsert(_log(spark, late), table)
+    assert len([name for name in os.listdir(f"{table}/daily") if name.startswith("v=")]) == 2
+
+
 def test_catalog_upsert_later_lines_win(spark, tmp_dir):
     schema = "file_name string, line_no int, line string"
     first = spark.createDataFrame([("catalog_1.txt", 1, "P1\told\t1\t2.5"), ("catalog_1.txt", 2, "P2\tx\t2\t3")], schema)
