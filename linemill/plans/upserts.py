@@ -126,12 +126,13 @@ def run_daily_upsert(log: DataFrame, table: str, quarantine: str | None = None)
         "source_file", "line_no", "phone", "up_flow", "down_flow", "event_ms")
     fresh = fresh.checkpoint(eager=True)
 
-    touched = [r[0] for r in fresh.select(F.unix_date(traffic.event_day())).distinct().collect()]
-    if version and not touched:
-        return current
-    delta = traffic.flow_daily(fresh).select("phone", "day", "up_flow", "down_flow", "sum_flow")
-    stored = current.where(F.unix_date("day").isin(touched))
-    merged = traffic.flow_totals(stored.unionByName(delta).drop("sum_flow"), keys=("phone", "day"))
+    merged = traffic.flow_daily(fresh)
+    if version:
+        touched = [r[0] for r in fresh.select(F.unix_date(traffic.event_day())).distinct().collect()]
+        if not touched:
+            return current
+        stored = current.where(F.unix_date("day").isin(touched))
+        merged = traffic.flow_totals(stored.unionByName(merged).drop("sum_flow"), keys=("phone", "day"))
     nxt = version + 1
     snapshots.write_next(fresh.select("source_file", "line_no", _file_day().alias("file_day")), ledger_path, nxt,
                          partition_by="file_day")
