@@ -333,5 +333,5 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's personal data: counts by kind and the places of all spans."""
     docs = read_table(spark, sf_dir, "documents")
     found = find_personal_data(docs, fitted(docs))
-    counts = [F.size(F.filter(F.split("base", ","), lambda s, k=k: s.startswith(f"{k}:"))).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")

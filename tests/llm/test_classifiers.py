@@ -1,5 +1,6 @@
 """Toxicity, line quality and personal data on made-up texts, held out from training."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -156,6 +157,17 @@ def test_network_adds_other_spellings_only(documents, odd_rows):
     assert pii.redacted(documents([]), weights).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(documents, spark, tmp_path):
+    """The addresses and numbers are made up for the test."""
+    text = "bo@x.example, al@y.example or +1 555 010 0199; host 10.0.0.7, card 4111 1111 1111 1111"
+    documents([(1, text), (2, None), (3, "nothing here"), (4, "10.0.0.8 10.0.0.9")]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in pii.personal_data(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in found.items()} == {
+        1: (2, 1, 1, 1), 2: (0, 0, 0, 0), 3: (0, 0, 0, 0), 4: (0, 2, 0, 0)}
+    base = ",".join(f"{kind}:{start}:{end}" for start, end, kind in plain_spans(text))
+    assert found[1].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+
+
 def test_runs_without_spaces_are_read_in_parts():
     """Memory stays bounded for one very long word, and no character sequence is lost."""
     words, ids, counts = toxicity.windows(["x" * 100_000 + "abcdefgh" + "y" * 100_000, "short", "z" * 64])
