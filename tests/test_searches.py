@@ -2,6 +2,7 @@
 brute force. All rows are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -96,6 +97,18 @@ def test_phrases_are_found_from_the_index_alone(spark, tmp_path):
     assert _rows(found) == sorted(((*key, n, *first[key]) for key, n in hits.items()), key=repr)
 
 
+def test_places_meet_only_phrases_that_stand_there(spark, tmp_path, capsys):
+    """A common word in many phrases must not multiply its places by those phrases."""
+    lines = [("f", i, f"the w{i} the w{i + 1}") for i in range(3000)]
+    index = phrases.write_position_index(spark.createDataFrame(lines, "file_name string, line_no int, line string"), str(tmp_path / "index"))
+    found = phrases.find_phrases(index, spark.createDataFrame([(["the", f"w{i}"],) for i in range(3000)], "words array<string>"))
+    found.explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert re.findall(r"Join Inner, \(+(\w+)#", plan) == ["words"]
+    assert {r.phrase: (r.hits, r.line_no, r.position) for r in found.collect()} == {
+        f"the w{i}": (2, i - 1, 3) if i else (1, 0, 1) for i in range(3000)}
+
+
 def test_parts_are_found_again_after_an_insertion(spark):
     draw = random.Random(6)
     content = draw.randbytes(20_000)
