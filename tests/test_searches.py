@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from linemill.operators import concurrency, fileparts, orders, phrases, prefixes, quantiles, traffic
@@ -137,3 +138,21 @@ def test_late_sessions_extend_and_join_stored_ones(spark):
     got = traffic.merge_sessions(old, sessions(("x", 40, 40), ("x", 190, 195), ("z", 1, 1)))
     minutes = [(r.phone, r.session_start.hour * 60 + r.session_start.minute, r.replaced, r.lines) for r in got.collect()]
     assert sorted(minutes) == [("x", 0, False, 3), ("x", 60, True, None), ("x", 190, False, 2), ("x", 200, True, None), ("z", 1, False, 1)]
+
+
+@pytest.mark.parametrize("gap, split", [(30, 10), (30, 30), (7, 10)])
+def test_sessions_need_one_pass_over_the_lines(spark, capsys, gap, split):
+    """Lines are summed by slice where they are read, and never joined to anything."""
+    draw = random.Random(8)
+    lines = [(draw.choice("xyz"), draw.randint(-900, 900), draw.randint(0, 9), 1) for _ in range(300)]
+    found = traffic.phone_sessions(spark.createDataFrame(lines, "phone string, event_ms long, up_flow long, down_flow long"), gap, split)
+    expected, last = [], {}
+    for phone, at, up, down in sorted(lines):
+        if phone not in last or at - last[phone][2] > gap:
+            last[phone] = [phone, at, at, 0, 0]
+            expected.append(last[phone])
+        last[phone][2:] = [at, last[phone][3] + 1, last[phone][4] + up + down]
+    got = found.select("phone", F.unix_millis("session_start"), F.unix_millis("session_end"), "lines", "sum_flow")
+    assert sorted(map(list, got.collect())) == sorted(expected)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
